@@ -83,10 +83,11 @@ def sink_upsert_set(base: DataFrame | None, incoming: DataFrame, keys: list[str]
 
 
 def to_cells(df: DataFrame, row_key: str, mapping: dict[str, tuple[str, str]], seq: str | None = None) -> DataFrame:
-    """Rows to cells ``(row_key, family, qualifier, value[, seq])``.
+    """Rows to cells ``(row_key, family, qualifier, value, seq)``.
 
-    ``mapping`` names, for each column, its ``(family, qualifier)``; values become text. NULL
-    values write no cell.
+    ``mapping`` names, for each column, its ``(family, qualifier)``; values become text. ``seq``
+    is the write order, any orderable column (a later write is larger). NULL values write no
+    cell.
     """
     structs = [
         F.struct(
@@ -94,7 +95,7 @@ def to_cells(df: DataFrame, row_key: str, mapping: dict[str, tuple[str, str]], s
             F.lit(fam).alias("family"),
             F.lit(qual).alias("qualifier"),
             F.col(c).cast("string").alias("value"),
-            (F.col(seq) if seq else F.lit(0)).cast("long").alias("seq"),
+            (F.col(seq) if seq else F.lit(0).cast("long")).alias("seq"),
         )
         for c, (fam, qual) in mapping.items()
     ]
@@ -118,6 +119,7 @@ def sink_wide_column(
     and over earlier writes in ``df``; return the cells read back."""
     cells = to_cells(df, row_key, mapping, seq)
     if existing is not None:
-        cells = existing.select(*CELL_COLUMNS, F.lit(None).cast("long").alias("seq")).unionByName(cells)
+        older = F.lit(None).cast(cells.schema["seq"].dataType)
+        cells = existing.select(*CELL_COLUMNS, older.alias("seq")).unionByName(cells)
     last_write_per_cell(cells).write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
