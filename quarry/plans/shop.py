@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from quarry.operators import shop as ops
 from quarry.plans.common import derived_dir, is_complete, read_table
 from quarry.session import new_output_dir
+from quarry.sinks.tables import sink_table
+from quarry.sources.catalog import register_default_names_table, register_shop_events_table
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
 
 SHOP_TABLE = "shop_lines"
@@ -150,6 +152,21 @@ def category_totals_sharded(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_category_totals_sharded(spark, shop_lines(spark, data_dir), new_output_dir(spark, "category_totals_sharded"))
 
 
+def run_category_totals_table(spark: SparkSession, location: str, source_table: str, result_table: str) -> DataFrame:
+    """Table form of the totals: register the shop files at ``location`` as catalog table
+    ``source_table`` with columns ``_c0.._c8``, total them with NULL handling, and save the
+    result as managed Parquet table ``result_table``, replacing an earlier one. Returns the saved
+    table in key order, NULL first."""
+    raw = register_default_names_table(spark, source_table, location)
+    sink_table(ops.category_totals_table(raw), result_table)
+    return spark.table(result_table).orderBy(F.col("key").asc_nulls_first())
+
+
+def load_shop_events_table(spark: SparkSession, location: str, name: str) -> DataFrame:
+    """Define the typed nine-column table over the shop files at ``location`` and read it."""
+    return register_shop_events_table(spark, name, location)
+
+
 def run_category_weighted_counts(spark: SparkSession, lines: DataFrame, out_dir: str, weight: float = 49995000 / 199990000) -> DataFrame:
     """Constant-weight counts written as ``key<TAB>value`` lines; returns them read back."""
     sink_text_tsv(ops.category_weighted_counts(lines, weight), "key", "value", out_dir)
