@@ -10,6 +10,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.operators.relational import filter_contains
 
@@ -35,7 +36,10 @@ def _spans(body: str | None) -> list[tuple[int, str]]:
     return out
 
 
-@pandas_udf("array<struct<offset: bigint, line: string>>")
+LINE_SPAN = ArrayType(StructType([StructField("offset", LongType()), StructField("line", StringType())]))
+
+
+@pandas_udf(LINE_SPAN)
 def line_spans(bodies: pd.Series) -> pd.Series:
     """Lines of each text with the UTF-8 byte offset where they start.
 
