@@ -18,7 +18,7 @@ from quarry.operators import shop as ops
 from quarry.plans.common import derived_dir, is_complete, read_table
 from quarry.session import new_output_dir
 from quarry.sinks.tables import sink_table
-from quarry.sources.catalog import register_default_names_table, register_shop_events_table
+from quarry.sources.catalog import register_default_names_table, register_delimited_table, register_shop_events_table
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
 
 SHOP_TABLE = "shop_lines"
@@ -222,42 +222,41 @@ ENRICHED_COLUMNS_DDL = (
 )
 
 
+# Space-delimited text options of the partitioned table. Every field is quoted on write: with a
+# space delimiter, Spark's CSV reader mis-splits a quoted field that starts with spaces when it
+# reads only some columns, and quoting all fields avoids that. NULL is written as \N so that it
+# differs from an empty string.
+ENRICHED_TEXT_OPTIONS = {
+    "sep": " ",
+    "quote": '"',
+    "escape": '"',
+    "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+}
+ENRICHED_PARTITIONS = ["event_type", "date_key"]
+
+
 def write_enriched_partitioned(lines: DataFrame, location: str, mode: str = "overwrite") -> None:
     """Write enriched events as space-delimited text in ``event_type=/date_key=`` folders.
 
     Rows are clustered by the partition columns first, so each task writes few folders.
-    Values are quoted when they hold the delimiter; NULL is written as ``\\N`` so it differs
-    from an empty string.
     """
     rows = ops.enriched_for_table(lines)
     (
-        rows.repartition("event_type", "date_key")
+        rows.repartition(*ENRICHED_PARTITIONS)
         .write.mode(mode)
-        .partitionBy("event_type", "date_key")
-        .options(sep=" ", quote='"', escape='"', nullValue="\\N", emptyValue='""',
-                 ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-                 timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+        .partitionBy(*ENRICHED_PARTITIONS)
+        .options(quoteAll="true", emptyValue='""', **ENRICHED_TEXT_OPTIONS)
         .csv(location)
     )
 
 
 def register_enriched_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Register an external partitioned table over the folders and discover its partitions.
-
-    Without the discovery step a new partitioned table reads no rows.
-    """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(
-        f"""CREATE TABLE {name} ({ENRICHED_COLUMNS_DDL})
-        USING csv
-        OPTIONS (sep ' ', quote '"', escape '"', nullValue '\\\\N', emptyValue '',
-                 ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false',
-                 timestampFormat "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", mode 'PERMISSIVE')
-        PARTITIONED BY (event_type, date_key)
-        LOCATION '{location}'"""
-    )
-    spark.catalog.recoverPartitions(name)
-    return spark.table(name)
+    """Register an external partitioned table over the folders and discover its partitions."""
+    options = {**ENRICHED_TEXT_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
+    return register_delimited_table(spark, name, location, ENRICHED_COLUMNS_DDL, options, ENRICHED_PARTITIONS)
 
 
 def _table_name(prefix: str, location: str) -> str:
