@@ -13,7 +13,7 @@ from quarry.sources.generated import read_pairs_sequence_file, write_pairs_seque
 
 
 @pytest.mark.parametrize(
-    "name", ["generate_sample_points", "estimate_pi", "unit_inside_counts", "add_uniform_columns", "count_by_predicate", "estimate_ratio"]
+    "name", ["generate_sample_points", "add_uniform_columns", "count_by_predicate", "estimate_ratio"]
 )
 def test_against_reference_sql(spark, sf001, name):
     sql = getattr(sampling, name.upper() + "_SQL", None)
@@ -24,14 +24,17 @@ def test_against_reference_sql(spark, sf001, name):
     assert rows_of(getattr(sampling, name)(spark, sf001)) == duck_rows(sf001, sql)
 
 
-def test_points_do_not_depend_on_partitioning(spark):
+@pytest.mark.parametrize("method", ["md5", "xxhash64"])
+def test_points_do_not_depend_on_partitioning(spark, method):
     units = spark.createDataFrame([(0, 0, 70000), (1, 70000, 0), (2, 70000, 5)], "unit_id long, offset long, size long")
-    a = ops.sample_points(units, 7, chunk=1000, partitions=3)
-    b = ops.sample_points(units, 7, chunk=50000, partitions=11)
+    a = ops.sample_points(units, 7, chunk=1000, partitions=3, method=method)
+    b = ops.sample_points(units, 7, chunk=50000, partitions=11, method=method)
     assert a.count() == 70005
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     counts = {r.unit_id: (r.inside, r.outside) for r in ops.inside_counts_per_unit(units, a).collect()}
     assert counts[1] == (0, 0) and sum(counts[0]) == 70000 and sum(counts[2]) == 5
+    xs = [r.x for r in a.collect()]
+    assert min(xs) >= -1 and max(xs) < 1 and abs(sum(xs) / len(xs)) < 0.02
 
 
 def test_estimates_are_within_tolerance(spark, sf001):
@@ -39,6 +42,12 @@ def test_estimates_are_within_tolerance(spark, sf001):
     assert abs(pi.inside - pi.n * math.pi / 4) <= 6 * math.sqrt(pi.n * 0.1686)
     dec = sampling.estimate_pi_decimal(spark, sf001).first()
     assert dec.inside + dec.outside == pi.n and dec.inside == pi.inside
+    units = {r.unit_id: (r.inside, r.outside) for r in sampling.unit_inside_counts(spark, sf001).collect()}
+    sizes = {r.unit_id: r.size for r in spark.read.parquet(f"{sf001}/sample_units.parquet").collect()}
+    assert {u: i + o for u, (i, o) in units.items()} == sizes
+    assert sum(i for i, _ in units.values()) == pi.inside
+    for u, (i, o) in units.items():
+        assert abs(i - sizes[u] * math.pi / 4) <= 6 * math.sqrt(sizes[u] * 0.1686)
     assert str(dec.estimate).startswith("3.1") and len(str(dec.estimate).split(".")[1]) == 20
     share = sampling.sampled_share_estimate(spark, sf001).first()
     ratio = sampling.estimate_ratio(spark, sf001).first()
