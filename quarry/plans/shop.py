@@ -88,6 +88,52 @@ SELECT path, line_no, reason FROM (
 ) WHERE reason IS NOT NULL
 """
 
+# DuckDB: the enriched record of every valid non-empty line.
+ENRICH_SHOP_EVENTS_SQL = rf"""
+SELECT path, line_no, coalesce(p[1], '') AS event_time, upper(coalesce(p[2], '')) AS event_type,
+       coalesce(p[3], '') AS product_id, coalesce(p[4], '') AS category_id, coalesce(p[5], '') AS category_code,
+       nullif(upper(coalesce(lv[1], '')), '') AS category_general, upper(lv[2]) AS subcategory,
+       coalesce(p[6], '') AS brand,
+       CAST(CASE WHEN trim(coalesce(p[7], '')) = '' THEN CAST(0 AS DECIMAL(30,8))
+                 ELSE CAST(trim(p[7]) AS DECIMAL(30,8)) END AS DOUBLE) AS price,
+       coalesce(p[8], '') AS user_id
+FROM (SELECT path, line_no, p, string_split(regexp_replace(coalesce(p[5], ''), '\.+$', ''), '.') AS lv
+      FROM (SELECT path, line_no, line, string_split(line, ',') AS p FROM shop_lines WHERE line <> ''))
+WHERE trim(coalesce(p[7], '')) = '' OR regexp_matches(trim(coalesce(p[7], '')), {_DECIMAL_RE})
+"""
+
+CATEGORY_SUBCATEGORY_TOTALS_SQL = f"""
+SELECT category_general, subcategory, CAST(COUNT(*) AS BIGINT) AS n_events,
+       CAST(SUM(CAST(price AS DECIMAL(30,8))) AS DOUBLE) AS total
+FROM ({ENRICH_SHOP_EVENTS_SQL})
+GROUP BY 1, 2
+"""
+
+
+def _event_time_sql(text: str) -> str:
+    """DuckDB expression: the UTC event time of a text, NULL when it does not parse."""
+    pattern = "'^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})( UTC)?$'"
+    return (
+        f"try_strptime(regexp_extract({text}, {pattern}, 1) || ' ' || regexp_extract({text}, {pattern}, 2), "
+        "'%Y-%m-%d %H:%M:%S')"
+    )
+
+
+LATE_SHOP_LINES_SQL = f"""
+SELECT path, line_no, ts AS event_time, file_month FROM (
+  SELECT path, line_no, {_event_time_sql("coalesce(p[1], '')")} AS ts,
+         regexp_extract(path, '(^|/)shop/([^/]+)/', 2) AS file_month
+  FROM (SELECT path, line_no, string_split(line, ',') AS p FROM shop_lines))
+WHERE ts IS NOT NULL AND strftime(ts, '%Y-%m') IS DISTINCT FROM strftime(strptime(file_month || '-01', '%Y-%b-%d'), '%Y-%m')
+"""
+
+DAILY_EVENT_COUNTS_SQL = f"""
+SELECT CAST(strftime({_event_time_sql("event_time")}, '%Y%m%d') AS INTEGER) AS date_key,
+       event_type, CAST(COUNT(*) AS BIGINT) AS n_events, CAST(SUM(CAST(price AS DECIMAL(30,8))) AS DOUBLE) AS total
+FROM ({ENRICH_SHOP_EVENTS_SQL})
+GROUP BY 1, 2
+"""
+
 COUNT_BY_PREDICATE_SQL = """
 SELECT CAST(count_if(coalesce(string_split(line, ',')[7], '') = '') AS BIGINT) AS inside,
        CAST(count_if(coalesce(string_split(line, ',')[7], '') <> '') AS BIGINT) AS outside

@@ -80,6 +80,10 @@ def test_enrich_and_late_lines(lines):
         "category_weighted_counts",
         "top_category_keys",
         "shop_line_quarantine",
+        "enrich_shop_events",
+        "category_subcategory_totals",
+        "late_shop_lines",
+        "daily_event_counts",
     ],
 )
 def test_against_reference_sql(spark, sf001, name):
