@@ -229,6 +229,33 @@ def dataset_overlap(records: DataFrame) -> DataFrame:
     )
 
 
+def landing_timeline(lines: DataFrame, naming: str = "directory") -> DataFrame:
+    """``(landed_day, database_name, n_files, n_records)``: leaked files and records per UTC
+    landing day and dataset, from line positions alone (no parsing)."""
+    # the landing time as UTC wall-clock, whatever the session time zone
+    utc = F.to_utc_timestamp(F.col("landed_at"), F.current_timezone())
+    rows = lines.select(
+        F.to_date(utc).alias("landed_day"),
+        dataset_name(F.col("path"), naming).alias("database_name"),
+        "path",
+        (F.col("line_no") > 1).alias("is_record"),
+    )
+    return rows.groupBy("landed_day", "database_name").agg(
+        F.countDistinct("path").alias("n_files"), F.count_if("is_record").alias("n_records")
+    )
+
+
+def password_reuse(records: DataFrame, min_datasets: int = 2) -> DataFrame:
+    """``(email, password, n_datasets, n_records)``: an email and password found together in
+    at least ``min_datasets`` datasets, the pairs most useful to credential stuffing."""
+    pairs = records.where(F.col("email").isNotNull() & F.col("password").isNotNull())
+    per_dataset = pairs.groupBy("email", "password", "database_name").agg(F.count(F.lit(1)).alias("c"))
+    per_pair = per_dataset.groupBy("email", "password").agg(
+        F.count(F.lit(1)).alias("n_datasets"), F.sum("c").cast("bigint").alias("n_records")
+    )
+    return per_pair.where(F.col("n_datasets") >= min_datasets)
+
+
 DUMP_REASONS = ["header_repeat", "field_count", "empty_email", "bad_email"]
 
 

@@ -68,6 +68,16 @@ def category_totals_by_month(lines: DataFrame) -> DataFrame:
     return accepted.groupBy("month", "key").agg(F.sum("price").cast("double").alias("value"))
 
 
+def category_totals_by_event_type(lines: DataFrame) -> DataFrame:
+    """``(event_type, key, n_events, value)``: the flagship totals split by upper-cased event
+    type, a funnel view from views to purchases."""
+    p = _parsed(lines).withColumn("event_type", F.upper(F.trim(_field("event_type"))))
+    accepted, _ = priced_keys(p.drop("_f"))
+    return accepted.groupBy("event_type", "key").agg(
+        F.count(F.lit(1)).alias("n_events"), F.sum("price").cast("double").alias("value")
+    )
+
+
 def purchase_totals_by_category(lines: DataFrame) -> DataFrame:
     """``(key, revenue, n_purchases)`` over purchase lines only (event type, any case)."""
     p = _parsed(lines)

@@ -31,6 +31,16 @@ def count_words_by(df: DataFrame, group_cols: list[str], text_col: str, tokenize
     return tokens.groupBy(*group_cols, "word").agg(F.count(F.lit(1)).alias("n"))
 
 
+def document_frequency(files: DataFrame, id_col: str = "path", text_col: str = "body", tokenizer: str = "split") -> DataFrame:
+    """``(word, n_files, n)``: how many files hold each token, and its total occurrences.
+
+    Counts per file first (partial aggregates), then per word, so a common word costs one row
+    per file and task, never one per occurrence.
+    """
+    per_file = count_words_by(files, [id_col], text_col, tokenizer)
+    return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").cast("bigint").alias("n"))
+
+
 def token_occurrences(files: DataFrame, id_col: str = "book_id", text_col: str = "body", tokenizer: str = "split") -> DataFrame:
     """``(id, token_no, word)``: every token with its 1-based place in its file's text."""
     tokens = files.select(id_col, F.posexplode(get_tokenizer(tokenizer)(F.col(text_col))).alias("pos", "word"))

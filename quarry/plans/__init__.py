@@ -14,6 +14,7 @@ JOBS = {
     "category_weighted_counts": shop.category_weighted_counts,
     "category_totals_by_month": shop.category_totals_by_month,
     "purchase_totals_by_category": shop.purchase_totals_by_category,
+    "category_totals_by_event_type": shop.category_totals_by_event_type,
     "top_category_keys": shop.top_category_keys,
     "enrich_shop_events": shop.enrich_shop_events,
     "category_subcategory_totals": shop.category_subcategory_totals,
@@ -28,6 +29,7 @@ JOBS = {
     "word_count_keep_ellipsis": words.word_count_keep_ellipsis,
     "word_count_per_file": words.word_count_per_file,
     "word_frequency_ranking": words.word_frequency_ranking,
+    "document_frequency": words.document_frequency,
     "token_occurrences": words.token_occurrences,
     "line_offsets": words.line_offsets,
     "word_count_to_keyed_table": words.word_count_to_keyed_table,
@@ -53,6 +55,8 @@ JOBS = {
     "most_exposed_emails": exposure.most_exposed_emails,
     "common_passwords": exposure.common_passwords,
     "dataset_overlap": exposure.dataset_overlap,
+    "dataset_landing_timeline": exposure.dataset_landing_timeline,
+    "password_reuse": exposure.password_reuse,
     # key/value store
     "kv_upsert": keyvalue.kv_upsert,
     "kv_table_summary": keyvalue.kv_table_summary,

@@ -40,6 +40,14 @@ SELECT value, database_name FROM (
 WHERE value = '{DEFAULT_VALUE}'
 """
 
+DATASET_LANDING_TIMELINE_SQL = """
+SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_day, string_split(path, '/')[-2] AS database_name,
+       CAST(COUNT(DISTINCT path) AS BIGINT) AS n_files, CAST(count_if(line_no > 1) AS BIGINT) AS n_records
+FROM dump_lines
+GROUP BY 1, 2
+"""
+
+
 def dump_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DUMP_TABLE)
 
@@ -322,3 +330,13 @@ def common_passwords(spark: SparkSession, data_dir: str) -> DataFrame:
 def dataset_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct shared emails for each pair of datasets."""
     return ops.dataset_overlap(ops.account_records(dump_lines(spark, data_dir), "directory"))
+
+
+def dataset_landing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaked files and records per landing day and dataset folder."""
+    return ops.landing_timeline(dump_lines(spark, data_dir), "directory")
+
+
+def password_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email and password pairs found together in two or more dataset folders."""
+    return ops.password_reuse(ops.account_records(dump_lines(spark, data_dir), "directory"))

@@ -134,6 +134,12 @@ FROM ({ENRICH_SHOP_EVENTS_SQL})
 GROUP BY 1, 2
 """
 
+CATEGORY_TOTALS_BY_EVENT_TYPE_SQL = f"""
+SELECT upper(trim(event_type)) AS event_type, key, CAST(COUNT(*) AS BIGINT) AS n_events, CAST(SUM(price) AS DOUBLE) AS value
+FROM ({_SHOP_PRICED_SQL}) WHERE key <> ''
+GROUP BY 1, 2
+"""
+
 COUNT_BY_PREDICATE_SQL = """
 SELECT CAST(count_if(coalesce(string_split(line, ',')[7], '') = '') AS BIGINT) AS inside,
        CAST(count_if(coalesce(string_split(line, ',')[7], '') <> '') AS BIGINT) AS outside
@@ -230,6 +236,11 @@ def category_totals_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.category_totals_by_month(shop_lines(spark, data_dir))
 
 
+def category_totals_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category-or-brand totals and event counts per event type."""
+    return ops.category_totals_by_event_type(shop_lines(spark, data_dir))
+
+
 def purchase_totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and number of purchases per category-or-brand key."""
     return ops.purchase_totals_by_category(shop_lines(spark, data_dir))

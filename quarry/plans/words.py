@@ -85,6 +85,11 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.count_words_by(book_texts(spark, data_dir), ["path"], "body", "split")
 
 
+def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each word, the number of files holding it and its total count."""
+    return wc.document_frequency(book_texts(spark, data_dir), "path", "body", "split")
+
+
 def word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word counts from the rarest word to the most common, with their position."""
     return wc.frequency_ranking(wc.count_words(book_texts(spark, data_dir), "body", "split"))

@@ -96,3 +96,17 @@ def test_indexes_and_reports_match_brute_force(spark, sf001):
             for j in range(i + 1, len(s)):
                 pairs[(s[i], s[j])] = pairs.get((s[i], s[j]), 0) + 1
     assert {(r.dataset_a, r.dataset_b): r.shared_emails for r in exposure.dataset_overlap(spark, sf001).collect()} == pairs
+
+
+def test_password_reuse_and_timeline(spark, sf001, edge_lines):
+    recs = _records(sf001)
+    seen: dict = {}
+    for r in recs:
+        if r["email"] is not None and r["password"] is not None:
+            s, n = seen.get((r["email"], r["password"]), (set(), 0))
+            seen[(r["email"], r["password"])] = (s | {r["folder"]}, n + 1)
+    expected = {k: (len(s), n) for k, (s, n) in seen.items() if len(s) >= 2}
+    got = {(r.email, r.password): (r.n_datasets, r.n_records) for r in exposure.password_reuse(spark, sf001).collect()}
+    assert got == expected
+    timeline = {(str(r.landed_day), r.database_name): (r.n_files, r.n_records) for r in ops.landing_timeline(edge_lines).collect()}
+    assert timeline == {("1970-01-01", "alpha"): (1, 2), ("1970-01-01", "beta.v2"): (1, 2)}

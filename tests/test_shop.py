@@ -84,6 +84,7 @@ def test_enrich_and_late_lines(lines):
         "category_subcategory_totals",
         "late_shop_lines",
         "daily_event_counts",
+        "category_totals_by_event_type",
     ],
 )
 def test_against_reference_sql(spark, sf001, name):

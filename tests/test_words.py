@@ -97,3 +97,10 @@ def test_keyed_and_wide_column_stores(spark, sf001, bodies):
     stripped = words.word_count_stripped_to_wide_column(spark, sf001).collect()
     assert {r.row_key: r.value for r in stripped} == {w: str(n) for w, n in counts(brute_strip, bodies.body).items()}
     assert {r.qualifier for r in stripped} == {""}
+
+
+def test_document_frequency(spark, sf001, bodies):
+    got = {r.word: (r.n_files, r.n) for r in words.document_frequency(spark, sf001).collect()}
+    per_file = [counts(brute_split, [b]) for b in bodies.body]
+    total = counts(brute_split, bodies.body)
+    assert got == {w: (sum(1 for c in per_file if w in c), n) for w, n in total.items()}
