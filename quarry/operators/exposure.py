@@ -72,7 +72,8 @@ def text_index_rows(lines: DataFrame) -> DataFrame:
         F.struct(F.lit("email").alias("field"), F.coalesce(F.get(parts, 1), F.lit("")).alias("value")),
         F.struct(F.lit("password").alias("field"), F.coalesce(F.get(parts, 3), F.lit("")).alias("value")),
     )
-    return lines.select(F.inline(pairs), dataset_name(F.col("path"), "prefix").alias("database_name"))
+    keep = [c for c in ("path", "line_no") if c in lines.columns]
+    return lines.select(*keep, F.inline(pairs), dataset_name(F.col("path"), "prefix").alias("database_name"))
 
 
 def keyed_pairs(records: DataFrame, field: str) -> DataFrame:

@@ -75,7 +75,9 @@ def run_build_exposure_index(
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         for field, folder in INDEX_FIELDS.items():
-            sink_compacted(ops.field_index(records, field), f"{out_dir}/{folder}", n_files, fmt=fmt, sort_by=[field])
+            sink_compacted(
+                ops.field_index(records, field), f"{out_dir}/{folder}", n_files, fmt=fmt, sort_by=[field, "database_name"]
+            )
     finally:
         records.unpersist()
     return read_index(spark, out_dir, fmt)
@@ -138,10 +140,12 @@ def build_exposure_index_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_exposure_index_text(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Positional text indexer: ``value<TAB>dataset`` lines sorted by value, emails and
     passwords in separate folders. Header lines are indexed like any other line."""
-    rows = ops.text_index_rows(lines)
+    rows = ops.text_index_rows(lines.select("path", "line_no", "line"))
     for field, folder in INDEX_FIELDS.items():
-        one = rows.where(F.col("field") == field).select("value", "database_name").orderBy("value")
-        sink_text_tsv(one, "value", "database_name", f"{out_dir}/{folder}")
+        # the dataset and line position break ties, so the range partitioner can spread a value
+        # held by a large share of all lines over several sort tasks
+        one = rows.where(F.col("field") == field).orderBy("value", "database_name", "path", "line_no")
+        sink_text_tsv(one.select("value", "database_name"), "value", "database_name", f"{out_dir}/{folder}")
     return read_text_index(spark, out_dir)
 
 

@@ -298,11 +298,13 @@ ENRICHED_PARTITIONS = ["event_type", "date_key"]
 def write_enriched_partitioned(lines: DataFrame, location: str, mode: str = "overwrite") -> None:
     """Write enriched events as space-delimited text in ``event_type=/date_key=`` folders.
 
-    Rows are clustered by the partition columns first, so each task writes few folders.
+    Rows are rebalanced on the partition columns first, so each task writes few folders;
+    adaptive execution splits a folder that holds a large share of all rows (a peak day) over
+    several tasks instead of one.
     """
     rows = ops.enriched_for_table(lines)
     (
-        rows.repartition(*ENRICHED_PARTITIONS)
+        rows.hint("rebalance", *ENRICHED_PARTITIONS)
         .write.mode(mode)
         .partitionBy(*ENRICHED_PARTITIONS)
         .options(quoteAll="true", emptyValue='""', **ENRICHED_TEXT_OPTIONS)
