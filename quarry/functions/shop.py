@@ -69,6 +69,21 @@ def price_decimal(price_text: Column) -> Column:
     )
 
 
+def parse_price(price_text: Column, strict: bool = False) -> Column:
+    """Exact price of a text field: '' (spaces around ignored) is 0, otherwise the number.
+
+    ``strict`` makes text that is not a number fail the query, as a job that must not silently
+    skip input would; otherwise such text gives NULL.
+    """
+    if not strict:
+        return price_decimal(price_text)
+    trimmed = F.trim(price_text)
+    checked = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed).otherwise(
+        F.raise_error(F.concat(F.lit("not a price: "), price_text))
+    )
+    return F.when(trimmed == "", F.lit(0).cast(PRICE_TYPE)).otherwise(checked.cast(PRICE_TYPE))
+
+
 def price_or_null(price_text: Column) -> Column:
     """Price as a table column reads it: NULL when absent or not a number."""
     trimmed = F.trim(price_text)

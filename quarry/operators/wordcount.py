@@ -47,6 +47,11 @@ def token_occurrences(files: DataFrame, id_col: str = "book_id", text_col: str =
     return tokens.select(id_col, (F.col("pos") + 1).cast("bigint").alias("token_no"), "word")
 
 
+def sort_by_count(counts: DataFrame) -> DataFrame:
+    """Word counts in ascending count order, ties by word (a range-partitioned global sort)."""
+    return counts.orderBy(F.col("n").asc(), F.col("word").asc())
+
+
 def frequency_ranking(counts: DataFrame) -> DataFrame:
     """``(word, n, position)``: words from the rarest to the most common, ties by word."""
     ranked = number_rows(counts, [F.col("n").asc(), F.col("word").asc()], "position")

@@ -113,3 +113,15 @@ def test_uniform_is_md5_of_seed_name_and_id(spark):
     for i, r in enumerate(got):
         h = int(hashlib.md5(f"42:x:{i}".encode()).hexdigest()[:8], 16)
         assert r[0] == h / 2**32 * 2 - 1
+
+
+def test_case_and_strict_price(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    assert one(spark, T.normalize_case(F.col("s"), "upper"), "straße") == "STRASSE"
+    assert one(spark, T.normalize_case(F.col("s"), "lower"), "İ") == "i̇"
+    assert one(spark, S.parse_price(F.col("s"), strict=True), " 1e3") == Decimal("1000")
+    assert one(spark, S.parse_price(F.col("s")), "abc") is None
+    with pytest.raises(PySparkException):
+        one(spark, S.parse_price(F.col("s"), strict=True), "abc")

@@ -65,3 +65,26 @@ def test_catalog_tables_over_shop_files(spark, tmp_dir):
     got = {r.key: r.value for r in shop_ops.category_totals_table(raw).collect()}
     # the empty code is NULL so the brand (spaces kept) is the key; '.misc' gives the key ''
     assert got == {"ELECTRONICS": 100.5, "  zeta": 9.99, "CATEGORY_CODE": None, "": None}
+
+
+def test_delimited_csv_and_small_file_readers(spark, tmp_dir):
+    from quarry.sources.delimited import scan_csv, scan_csv_nested, scan_delimited, scan_parquet
+    from quarry.sources.files import scan_small_files
+
+    write(f"{tmp_dir}/d/a.txt", "x,,y\nshort\n")
+    got = sorted(map(tuple, scan_delimited(spark, f"{tmp_dir}/d", ["a", "b", "c"]).collect()), key=repr)
+    assert got == sorted([("x", "", "y"), ("short", None, None)], key=repr)
+    header = "name,email\n"
+    # made-up account files in a flat folder and in per-dataset folders
+    write(f"{tmp_dir}/flat/alpha.v2.csv", header + '"Doe, Ann",ann@x.test\n')
+    write(f"{tmp_dir}/nested/beta/part-1.csv", header + "Bo,\n")
+    flat = scan_csv(spark, f"{tmp_dir}/flat", "name STRING, email STRING").collect()
+    assert [(r.name, r.email, r.path) for r in flat] == [("Doe, Ann", "ann@x.test", "alpha.v2.csv")]
+    nested = scan_csv_nested(spark, f"{tmp_dir}/nested", "name STRING, email STRING").collect()
+    assert [(r.name, r.email, r.path) for r in nested] == [("Bo", None, "beta/part-1.csv")]
+    spark.createDataFrame([(1,)], "a int").write.parquet(f"{tmp_dir}/pq")
+    assert scan_parquet(spark, f"{tmp_dir}/pq", "a INT, b STRING").collect()[0].b is None
+    write(f"{tmp_dir}/small/one.txt", "ab\r\nż\n\nlast")
+    assert sorted((r.offset, r.line) for r in scan_small_files(spark, f"{tmp_dir}/small").collect()) == [
+        (0, "ab"), (4, "ż"), (7, ""), (8, "last")
+    ]
