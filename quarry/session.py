@@ -8,17 +8,32 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def get_session(app_name: str = "quarry", master: str | None = None) -> SparkSession:
-    """Return the active session, or build one with adaptive execution and UTC time."""
+# Session settings for large inputs. Adaptive execution re-plans every shuffle from measured
+# sizes: it merges small partitions up to the advisory size, splits skewed join and rebalance
+# partitions, and switches a join to broadcast only when the measured side is small.
+CLUSTER_DEFAULTS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+
+def get_session(app_name: str = "quarry", master: str | None = None, **conf: str) -> SparkSession:
+    """Return the active session, or build one with :data:`CLUSTER_DEFAULTS` and ``conf``.
+
+    On a cluster also size ``spark.sql.shuffle.partitions`` (or
+    ``spark.sql.adaptive.coalescePartitions.initialPartitionNum``) to about the shuffled bytes
+    divided by 128 MiB, and set ``spark.checkpoint.dir`` to a shared folder.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return (
-        builder.config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.session.timeZone", "UTC")
-        .getOrCreate()
-    )
+    for key, value in {**CLUSTER_DEFAULTS, **conf}.items():
+        builder = builder.config(key, value)
+    return builder.getOrCreate()
 
 
 def work_root(spark: SparkSession) -> str:
