@@ -34,7 +34,8 @@ DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 PRICE_TYPE = DecimalType(30, 8)
 
 # Event times: date, a space or 'T', time, optional ' UTC'. The strict form drops the 'T' option
-# and requires the zone.
+# and requires the zone. The first group of EVENT_TIME_CORE is the date and time part.
+EVENT_TIME_CORE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2})(?: UTC)?$"
 EVENT_TIME_LOOSE = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})( UTC)?$"
 EVENT_TIME_STRICT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} UTC$"
 
@@ -118,25 +119,34 @@ def category_levels(code: Column) -> tuple[Column, Column]:
     return F.when(general != "", general), F.upper(F.get(parts, 1))
 
 
+def _event_time_part(text: Column, start: int, length: int) -> Column:
+    return F.substring(F.regexp_extract(text, EVENT_TIME_CORE, 1), start, length).try_cast("int")
+
+
 def parse_event_time(text: Column) -> Column:
     """UTC TIMESTAMP from 'YYYY-MM-DD HH:MM:SS', with a space or 'T', optional ' UTC'.
 
-    Any other text, or an impossible date, gives NULL. The offset is written into the pattern
-    so the result does not depend on the session time zone.
+    Any other text, or an impossible date or time, gives NULL. One regex match finds the fields
+    and the timestamp is built from them in UTC, so the result does not depend on the session
+    time zone and no text pattern is parsed per row.
     """
-    date = F.regexp_extract(text, EVENT_TIME_LOOSE, 1)
-    time = F.regexp_extract(text, EVENT_TIME_LOOSE, 2)
-    stamp = F.concat(date, F.lit(" "), time, F.lit(" +0000"))
-    return F.when(
-        text.rlike(EVENT_TIME_LOOSE),
-        F.try_to_timestamp(stamp, F.lit("yyyy-MM-dd HH:mm:ss Z")),
+    second = _event_time_part(text, 18, 2)
+    built = F.try_make_timestamp(
+        _event_time_part(text, 1, 4),
+        _event_time_part(text, 6, 2),
+        _event_time_part(text, 9, 2),
+        _event_time_part(text, 12, 2),
+        _event_time_part(text, 15, 2),
+        second,
+        F.lit("UTC"),
     )
+    return F.when(second < 60, built)
 
 
 def date_key(text: Column, parsed: Column) -> Column:
     """yyyymmdd of a UTC event time as INT, taken from its text; NULL when it does not parse."""
-    digits = F.regexp_replace(F.regexp_extract(text, EVENT_TIME_LOOSE, 1), "-", "")
-    return F.when(parsed.isNotNull(), digits.cast("int"))
+    value = _event_time_part(text, 1, 4) * 10000 + _event_time_part(text, 6, 2) * 100 + _event_time_part(text, 9, 2)
+    return F.when(parsed.isNotNull(), value)
 
 
 def is_strict_event_time(text: Column) -> Column:

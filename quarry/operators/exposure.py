@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.accounts import (
-    ACCOUNT_FIELDS,
     HEADER_LINE,
     INDEX_FIELDS,
     csv_field_count,
@@ -39,13 +38,16 @@ def check_field(field: str) -> str:
 
 
 def account_records(lines: DataFrame, naming: str = "stem") -> DataFrame:
-    """One row per record: ``path, line_no, [landed_at,] <nine fields>, database_name``."""
+    """One row per record: ``path, line_no, [landed_at,] <nine fields>, database_name``.
+
+    The parsed record is emitted through a generator (``inline`` of a one-element array).
+    Filters on its fields, such as ``email IS NOT NULL``, cannot be pushed below a generator, so
+    each line is parsed once; pushed below a plain projection they would parse it again.
+    """
     extra = [c for c in ("landed_at",) if c in lines.columns]
-    parsed = lines.where(F.col("line_no") > 1).select(
-        "path", "line_no", *extra, parse_account(F.col("line")).alias("r")
-    )
-    return parsed.select(
-        "path", "line_no", *extra, *[F.col(f"r.{f}").alias(f) for f in ACCOUNT_FIELDS],
+    body = lines.where(F.col("line_no") > 1)
+    return body.select(
+        "path", "line_no", *extra, F.inline(F.array(parse_account(F.col("line")))),
         dataset_name(F.col("path"), naming).alias("database_name"),
     )
 

@@ -29,26 +29,40 @@ def _field_or_null(name: str):
     return F.nullif(_field(name), F.lit(""))
 
 
-def priced_keys(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(accepted, rejected)`` lines of the flagship rules.
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` of lines whose price is not empty and not a decimal number."""
+    p = _parsed(lines)
+    return p.where(S.price_decimal(_field("price")).isNull()).select("path", "line_no", "line")
+
+
+def keyed_prices(lines: DataFrame, keep: list = (), condition=None) -> DataFrame:
+    """``(keep..., key, price)`` with the flagship rules, one parse per line.
 
-    accepted: ``key, price`` (exact decimal, 0 for empty) for lines with a valid price and a
-    non-empty category-or-brand key; extra columns of the input are kept. rejected: ``path,
-    line_no, line`` of lines whose price is not a decimal number.
+    ``key`` is NULL for lines that are not counted: a price that is not a number, an empty
+    category-or-brand key, or ``condition`` (a Column over the split fields) failing.
     """
     p = _parsed(lines)
-    price_text = _field("price")
-    valid = S.price_is_valid(price_text)
-    rejected = p.where(~valid).select("path", "line_no", "line")
+    price = S.price_decimal(_field("price"))
     key = S.key_category_or_brand(_field("category_code"), _field("brand"))
-    accepted = (
-        p.where(valid)
-        .withColumn("key", key)
-        .withColumn("price", S.price_decimal(price_text))
-        .where(F.col("key") != "")
-        .drop("_f")
-    )
-    return accepted, rejected
+    counted = price.isNotNull() & (key != "")
+    if condition is not None:
+        counted = counted & condition
+    return p.select(*keep, F.when(counted, key).alias("key"), price.alias("price"))
+
+
+def counted_groups(keyed: DataFrame, group_cols: list[str], *aggs) -> DataFrame:
+    """Aggregate per ``group_cols`` and ``key``, dropping the group of uncounted lines.
+
+    Uncounted lines share the NULL key and are dropped after the aggregate by a count of keys.
+    A condition on an aggregate result stays above the aggregate; a row filter on the parsed
+    key would be pushed below the parsing projection, and every line would be split again.
+    """
+    grouped = keyed.groupBy(*group_cols, "key").agg(*aggs, F.count("key").alias("_counted"))
+    return grouped.where(F.col("_counted") > 0)
+
+
+def _exact_total(col: str = "price"):
+    return F.sum(col).cast("double")
 
 
 def category_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -57,35 +71,29 @@ def category_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Every event type adds its price; duplicates count each time. Totals are exact decimal sums,
     turned into DOUBLE at the end.
     """
-    accepted, rejected = priced_keys(lines)
-    totals = accepted.groupBy("key").agg(F.sum("price").cast("double").alias("value"))
-    return totals, rejected
+    totals = counted_groups(keyed_prices(lines), [], _exact_total().alias("value"))
+    return totals.select("key", "value"), rejected_lines(lines)
 
 
 def category_totals_by_month(lines: DataFrame) -> DataFrame:
     """``(month, key, value)``: the totals kept apart per monthly input folder."""
-    accepted, _ = priced_keys(lines.withColumn("month", S.month_folder(F.col("path"))))
-    return accepted.groupBy("month", "key").agg(F.sum("price").cast("double").alias("value"))
+    keyed = keyed_prices(lines, [S.month_folder(F.col("path")).alias("month")])
+    return counted_groups(keyed, ["month"], _exact_total().alias("value")).select("month", "key", "value")
 
 
 def category_totals_by_event_type(lines: DataFrame) -> DataFrame:
     """``(event_type, key, n_events, value)``: the flagship totals split by upper-cased event
     type, a funnel view from views to purchases."""
-    p = _parsed(lines).withColumn("event_type", F.upper(F.trim(_field("event_type"))))
-    accepted, _ = priced_keys(p.drop("_f"))
-    return accepted.groupBy("event_type", "key").agg(
-        F.count(F.lit(1)).alias("n_events"), F.sum("price").cast("double").alias("value")
-    )
+    keyed = keyed_prices(lines, [F.upper(F.trim(_field("event_type"))).alias("event_type")])
+    grouped = counted_groups(keyed, ["event_type"], _exact_total().alias("value"))
+    return grouped.select("event_type", "key", F.col("_counted").alias("n_events"), "value")
 
 
 def purchase_totals_by_category(lines: DataFrame) -> DataFrame:
     """``(key, revenue, n_purchases)`` over purchase lines only (event type, any case)."""
-    p = _parsed(lines)
     is_purchase = F.lower(F.trim(_field("event_type"))) == "purchase"
-    accepted, _ = priced_keys(p.where(is_purchase).drop("_f"))
-    return accepted.groupBy("key").agg(
-        F.sum("price").cast("double").alias("revenue"), F.count("*").alias("n_purchases")
-    )
+    grouped = counted_groups(keyed_prices(lines, condition=is_purchase), [], _exact_total().alias("revenue"))
+    return grouped.select("key", "revenue", F.col("_counted").alias("n_purchases"))
 
 
 def category_weighted_counts(lines: DataFrame, weight: float = 49995000 / 199990000) -> DataFrame:
@@ -95,13 +103,9 @@ def category_weighted_counts(lines: DataFrame, weight: float = 49995000 / 199990
     """
     p = _parsed(lines)
     key = S.key_category_or_brand(_field("category_code"), _field("brand"))
-    priced = _field("price") != ""
-    return (
-        p.select(key.alias("key"), priced.alias("priced"))
-        .where(F.col("key") != "")
-        .groupBy("key")
-        .agg((F.count_if("priced").cast("double") * F.lit(float(weight))).alias("value"))
-    )
+    keyed = p.select(F.when(key != "", key).alias("key"), (_field("price") != "").alias("priced"))
+    grouped = counted_groups(keyed, [], F.count_if("priced").alias("_priced"))
+    return grouped.select("key", (F.col("_priced").cast("double") * F.lit(float(weight))).alias("value"))
 
 
 def category_totals_table(raw: DataFrame) -> DataFrame:
@@ -139,14 +143,22 @@ def enrich_shop_events(lines: DataFrame) -> DataFrame:
 
 
 def category_subcategory_totals(lines: DataFrame) -> DataFrame:
-    """``(category_general, subcategory, n_events, total)`` over the enriched records."""
-    p = _parsed(lines).where(F.col("line") != "")
+    """``(category_general, subcategory, n_events, total)`` over the enriched records.
+
+    Either level may be NULL, a value of its own, so uncounted lines (empty, or a price that is
+    not a number) are grouped under a NULL pair instead and that group is dropped after the
+    aggregate, as in :func:`counted_groups`.
+    """
+    p = _parsed(lines)
     general, sub = S.category_levels(_field("category_code"))
-    return (
-        p.where(S.price_is_valid(_field("price")))
-        .select(general.alias("category_general"), sub.alias("subcategory"), S.price_decimal(_field("price")).alias("price"))
-        .groupBy("category_general", "subcategory")
-        .agg(F.count("*").alias("n_events"), F.sum("price").cast("double").alias("total"))
+    price = S.price_decimal(_field("price"))
+    counted = (F.col("line") != "") & price.isNotNull()
+    pair = F.when(counted, F.struct(general.alias("category_general"), sub.alias("subcategory")))
+    grouped = p.select(pair.alias("pair"), price.alias("price")).groupBy("pair").agg(
+        F.count("pair").alias("n_events"), _exact_total().alias("total")
+    )
+    return grouped.where(F.col("n_events") > 0).select(
+        "pair.category_general", "pair.subcategory", "n_events", "total"
     )
 
 
