@@ -128,19 +128,19 @@ def parse_event_time(text: Column) -> Column:
 
     Any other text, or an impossible date or time, gives NULL. One regex match finds the fields
     and the timestamp is built from them in UTC, so the result does not depend on the session
-    time zone and no text pattern is parsed per row.
+    time zone and no text pattern is parsed per row. The fields are extracted outside any
+    conditional branch, so Spark evaluates the shared regex match once per row.
     """
     second = _event_time_part(text, 18, 2)
-    built = F.try_make_timestamp(
+    return F.try_make_timestamp(
         _event_time_part(text, 1, 4),
         _event_time_part(text, 6, 2),
         _event_time_part(text, 9, 2),
         _event_time_part(text, 12, 2),
         _event_time_part(text, 15, 2),
-        second,
+        F.when(second < 60, second),
         F.lit("UTC"),
     )
-    return F.when(second < 60, built)
 
 
 def date_key(text: Column, parsed: Column) -> Column:

@@ -32,7 +32,7 @@ def _field_or_null(name: str):
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """``(path, line_no, line)`` of lines whose price is not empty and not a decimal number."""
     p = _parsed(lines)
-    return p.where(S.price_decimal(_field("price")).isNull()).select("path", "line_no", "line")
+    return p.where(~S.price_is_valid(_field("price"))).select("path", "line_no", "line")
 
 
 def keyed_prices(lines: DataFrame, keep: list = (), condition=None) -> DataFrame:
