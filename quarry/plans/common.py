@@ -6,7 +6,6 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
 from quarry.session import work_root
@@ -34,8 +33,3 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     except AnalysisException:
         return False
     return True
-
-
-def double_value(col: str = "value"):
-    """A number written as text, read back as DOUBLE."""
-    return F.col(col).cast("double")
