@@ -19,6 +19,7 @@ from quarry.session import new_output_dir
 from quarry.sinks.keyed import sink_upsert, sink_wide_column
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_compacted
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
+from quarry.sources.files import scan_files
 
 BOOK_TABLE = "book_texts"
 
@@ -54,12 +55,19 @@ def word_count_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_word_count_stripped(spark, book_texts(spark, data_dir), new_output_dir(spark, "word_count_stripped"))
 
 
-def word_count_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stripped word count over many small files, each read whole.
+def run_word_count_small_files(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """The stripped word count over the small files under ``root``, each read whole.
 
-    On files, :func:`quarry.sources.files.scan_files` packs many files into each task up to
-    ``spark.sql.files.maxPartitionBytes``; here the files already are rows.
+    Spark's whole-file reader packs many files into each task, up to
+    ``spark.sql.files.maxPartitionBytes`` (128 MiB by default), so thousands of small files cost
+    a few tasks instead of one task each. Names starting with '_' or '.' are skipped by the file
+    source.
     """
+    return run_word_count_stripped(spark, spread(scan_files(spark, root)), out_dir)
+
+
+def word_count_small_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stripped word count over the text files given as whole-file rows."""
     files = read_table(spark, data_dir, BOOK_TABLE)
     return run_word_count_stripped(spark, spread(files), new_output_dir(spark, "word_count_small_files"))
 
