@@ -1,4 +1,4 @@
-"""Exposure indexes and lookups on the edge rows of the design notes and on sf0.01."""
+"""Exposure indexes and lookups on hand-built edge rows and on sf0.01."""
 
 from __future__ import annotations
 
