@@ -1,11 +1,12 @@
 """Streaming exposure index: keep the email and password indexes current as leaked-account
 files arrive.
 
-Each arriving file is read whole, split into numbered lines and parsed exactly as the batch
-indexer does (first line skipped, CSV records, dataset named by file stem). Two queries run at
-the same time, one per index, each appending Parquet with its own checkpoint. The Parquet file
-sink commits files through its own log, so readers see each file's rows once, and a restart
-picks up only files that no committed batch took.
+Arriving files are read by Spark's CSV source with a header per file (its first line is
+dropped, whatever it holds) and the same quoting rules as the batch indexer; the source splits
+large files over several tasks. Datasets are named by file stem. Two queries run at the same
+time, one per index, each appending Parquet with its own checkpoint. The Parquet file sink
+commits files through its own log, so readers see each file's rows once, and a restart picks up
+only files that no committed batch took.
 """
 
 from __future__ import annotations
@@ -14,19 +15,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.accounts import INDEX_FIELDS
-from quarry.operators.exposure import account_records
-from quarry.sources.files import lines_of_files
-from quarry.streaming.wordcount import stream_text_files
+from quarry.functions.accounts import ACCOUNT_SCHEMA_DDL, CSV_OPTIONS, INDEX_FIELDS, dataset_name
+from quarry.sources.files import source_path
 
 
 def stream_account_records(
     spark: SparkSession, in_dir: str, max_files_per_trigger: int | None = None, root: str | None = None
 ) -> DataFrame:
-    """Streaming account records of files arriving under ``in_dir`` (a folder or a glob such as
-    ``leaks/*``), datasets named by file stem."""
-    files = stream_text_files(spark, in_dir, max_files_per_trigger, root)
-    return account_records(lines_of_files(files), "stem")
+    """Streaming account records of CSV files arriving under ``in_dir`` (a folder or a glob such
+    as ``leaks/*``): the nine fields, ``path`` relative to ``root`` and ``database_name`` by file
+    stem."""
+    reader = spark.readStream.schema(ACCOUNT_SCHEMA_DDL).options(**CSV_OPTIONS, header="true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    path = source_path(root or in_dir)
+    return reader.csv(in_dir).select("*", path.alias("path")).withColumn(
+        "database_name", dataset_name(F.col("path"), "stem")
+    )
 
 
 def start_exposure_index_streams(
