@@ -1,0 +1 @@
+"""Writers: text layouts, CSV, Parquet, managed tables, keyed upserts and wide-column cells."""
