@@ -44,7 +44,9 @@ def line_spans(bodies: pd.Series) -> pd.Series:
     """Lines of each text with the UTF-8 byte offset where they start.
 
     Spark SQL has no running sum over an array, and a window over exploded lines would shuffle
-    every line; this Arrow-batched helper does the per-file scan inside the task instead.
+    every line; this Arrow-batched helper does the per-file scan inside the task instead. Arrow
+    batches are capped by rows and by bytes (``spark.sql.execution.arrow.maxBytesPerBatch``),
+    so a batch of large files stays bounded in memory.
     """
     return pd.Series([[{"offset": o, "line": t} for o, t in _spans(b)] for b in bodies])
 
