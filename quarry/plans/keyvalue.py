@@ -29,10 +29,20 @@ SELECT b.key, b.value FROM kv_base b WHERE b.key NOT IN (SELECT key FROM acc)
 """
 
 
-def run_kv_upsert(spark: SparkSession, base: DataFrame, incoming: DataFrame, out_dir: str) -> DataFrame:
+def run_kv_upsert(
+    spark: SparkSession, base: DataFrame, incoming: DataFrame, out_dir: str,
+    buckets: int | None = None, table: str | None = None,
+) -> DataFrame:
     """Merge incoming ``(key, value, seq)`` writes into a ``(key, value)`` table written to a
-    new location; NULL-key writes go to ``out_dir``_rejected. Returns the table read back."""
-    return sink_upsert(base.select("key", "value"), incoming.select("key", "value", "seq"), ["key"], "seq", ["value"], out_dir)
+    new location; NULL-key writes go to ``out_dir``_rejected. Returns the table read back.
+
+    With ``buckets`` and ``table`` the store is kept as a bucketed catalog table, so the next
+    merge joins it without shuffling it.
+    """
+    return sink_upsert(
+        base.select("key", "value"), incoming.select("key", "value", "seq"), ["key"], "seq", ["value"], out_dir,
+        buckets=buckets, table=table,
+    )
 
 
 def kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,14 +54,34 @@ def upsert(
 
 
 def sink_upsert(
-    base: DataFrame, incoming: DataFrame, keys: list[str], seq: str, values: list[str], path: str
+    base: DataFrame, incoming: DataFrame, keys: list[str], seq: str, values: list[str], path: str,
+    buckets: int | None = None, table: str | None = None,
 ) -> DataFrame:
     """Write the upserted table to ``path`` and the rejected rows to ``path``_rejected; return
-    the table read back."""
+    the table read back.
+
+    With ``buckets`` the table is saved as catalog table ``table`` at ``path``, bucketed and
+    sorted by the keys. A later upsert that reads it as its base joins without shuffling the
+    base: only the incoming winners are hashed into the same buckets. Spark keeps the bucketed
+    layout only when ``buckets`` is at least ``spark.sql.shuffle.partitions``.
+    """
     merged, rejected = upsert(base, incoming, keys, seq, values)
-    merged.write.mode("errorifexists").parquet(path)
+    spark = base.sparkSession
     rejected.write.mode("errorifexists").parquet(path + "_rejected")
-    return base.sparkSession.read.parquet(path)
+    if buckets:
+        if not table:
+            raise ValueError("a bucketed store needs a table name")
+        (
+            merged.write.mode("errorifexists")
+            .format("parquet")
+            .option("path", path)
+            .bucketBy(buckets, *keys)
+            .sortBy(*keys)
+            .saveAsTable(table)
+        )
+        return spark.table(table)
+    merged.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def upsert_set(base: DataFrame | None, incoming: DataFrame, keys: list[str]) -> DataFrame:

@@ -49,3 +49,27 @@ def test_cells_last_write_wins_and_read_back(spark, tmp_dir):
 def test_kv_jobs_against_reference_sql(spark, sf001):
     assert rows_of(keyvalue.kv_upsert(spark, sf001)) == duck_rows(sf001, keyvalue.KV_UPSERT_SQL)
     assert rows_of(keyvalue.kv_table_summary(spark, sf001)) == duck_rows(sf001, keyvalue.KV_TABLE_SUMMARY_SQL)
+
+
+def test_bucketed_store_is_joined_without_shuffling_the_base(spark, tmp_dir):
+    import contextlib
+    import io
+
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * partitions
+    base = spark.createDataFrame([(f"k{i}", i) for i in range(200)], "key string, value int")
+    first = spark.createDataFrame([("k1", 100, 1), ("new", 7, 1)], "key string, value int, seq long")
+    store = sink_upsert(base, first, ["key"], "seq", ["value"], f"{tmp_dir}/s1", buckets=buckets, table="kv_store_test_1")
+    second = spark.createDataFrame([("k2", 200, 2), ("k1", None, 2), (None, 1, 2)], "key string, value int, seq long")
+    merged, _ = upsert(store, second, ["key"], "seq", ["value"])
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        merged.explain()
+    plan = out.getvalue()
+    # the store is read bucketed; the only exchanges are the incoming writes' aggregate shuffle
+    # and the hashing of the winners into the store's buckets
+    assert "Bucketed: true" in plan
+    assert plan.count("Exchange hashpartitioning(") == 2
+    assert f", {buckets}), ENSURE_REQUIREMENTS" in plan
+    got = {r.key: r.value for r in merged.collect()}
+    assert got["k1"] is None and got["k2"] == 200 and got["new"] == 7 and len(got) == 201
