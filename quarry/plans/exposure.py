@@ -9,7 +9,10 @@ both indexes (emails and passwords) under an output folder and return them read
 
 from __future__ import annotations
 
+import os
+
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -193,32 +196,48 @@ def build_exposure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # Indexes kept per input folder, for the lookups
 
 
-def parquet_index_dir(spark: SparkSession, data_dir: str) -> str:
-    location = derived_dir(spark, data_dir, "exposure_index")
-    if not all(is_complete(spark, f"{location}/{f}") for f in INDEX_FIELDS.values()):
-        run_build_exposure_index(spark, dump_lines(spark, data_dir), location)
+# Finished index folders, by application, input folder and index kind.
+_BUILT: dict[tuple[str, str, str], str] = {}
+
+
+def _derived_index(spark: SparkSession, data_dir: str, name: str, build) -> str:
+    """Folder of an index derived from ``data_dir``, built once per application.
+
+    The index goes to a stable folder under the work root; if an earlier build there was cut
+    short and left part of its output, the index is built again in a fresh folder instead.
+    """
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    if key in _BUILT:
+        return _BUILT[key]
+    location = derived_dir(spark, data_dir, name)
+    if not all(is_complete(spark, f"{location}/{folder}") for folder in INDEX_FIELDS.values()):
+        try:
+            build(spark, dump_lines(spark, data_dir), location)
+        except AnalysisException:
+            location = new_output_dir(spark, name)
+            build(spark, dump_lines(spark, data_dir), location)
+    _BUILT[key] = location
     return location
 
 
+def parquet_index_dir(spark: SparkSession, data_dir: str) -> str:
+    """The Parquet email and password indexes of an input folder."""
+    return _derived_index(spark, data_dir, "exposure_index", run_build_exposure_index)
+
+
 def keyed_index_dir(spark: SparkSession, data_dir: str) -> str:
-    location = derived_dir(spark, data_dir, "exposure_keyed")
-    if not all(is_complete(spark, f"{location}/{f}") for f in INDEX_FIELDS.values()):
-        run_build_exposure_index_keyed(spark, dump_lines(spark, data_dir), location)
-    return location
+    """The keyed email and password tables of an input folder."""
+    return _derived_index(spark, data_dir, "exposure_keyed", run_build_exposure_index_keyed)
 
 
 def cells_dir(spark: SparkSession, data_dir: str) -> str:
-    location = derived_dir(spark, data_dir, "exposure_cells")
-    if not all(is_complete(spark, f"{location}/{f}") for f in INDEX_FIELDS.values()):
-        run_build_exposure_cells(spark, dump_lines(spark, data_dir), location)
-    return location
+    """The wide-column email and password cells of an input folder."""
+    return _derived_index(spark, data_dir, "exposure_cells", run_build_exposure_cells)
 
 
 def text_index_dir(spark: SparkSession, data_dir: str) -> str:
-    location = derived_dir(spark, data_dir, "exposure_text")
-    if not all(is_complete(spark, f"{location}/{f}") for f in INDEX_FIELDS.values()):
-        run_build_exposure_index_text(spark, dump_lines(spark, data_dir), location)
-    return location
+    """The text email and password indexes of an input folder."""
+    return _derived_index(spark, data_dir, "exposure_text", run_build_exposure_index_text)
 
 
 # ---------------------------------------------------------------------------------------------
