@@ -110,3 +110,20 @@ def test_password_reuse_and_timeline(spark, sf001, edge_lines):
     assert got == expected
     timeline = {(str(r.landed_day), r.database_name): (r.n_files, r.n_records) for r in ops.landing_timeline(edge_lines).collect()}
     assert timeline == {("1970-01-01", "alpha"): (1, 2), ("1970-01-01", "beta.v2"): (1, 2)}
+
+
+def test_lookup_recovers_from_a_cut_short_index_build(spark, edge_lines, tmp_dir):
+    import os
+
+    from quarry.plans.common import derived_dir
+
+    data_dir = f"{tmp_dir}/tables"
+    edge_lines.write.parquet(f"{data_dir}/dump_lines.parquet")
+    stable = derived_dir(spark, data_dir, "exposure_keyed")
+    # a build that stopped after leaving part of the emails table behind
+    os.makedirs(f"{stable.removeprefix('file:')}/emails", exist_ok=True)
+    with open(f"{stable.removeprefix('file:')}/emails/part-00000.parquet", "w") as f:
+        f.write("partial")
+    got = sorted(r.database_name for r in exposure.lookup_exposure_distinct(spark, data_dir, "email", "ann@example.test").collect())
+    assert got == ["alpha", "beta.v2"]
+    assert exposure.keyed_index_dir(spark, data_dir) != stable
