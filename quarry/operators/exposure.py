@@ -154,6 +154,35 @@ def batch_check(requests: DataFrame, keyed_index: DataFrame) -> DataFrame:
     )
 
 
+def report_batch(requests: DataFrame, record_index: DataFrame) -> DataFrame:
+    """``(check_id, valid, exposed, n_breaches, breaches)``: the record-counting verdict for
+    every request at once.
+
+    ``record_index`` is ``(field, value, database_name)`` with one row per record (repeats
+    kept). Only the distinct requested values are joined with it, matches are counted per
+    dataset before their names are joined (a list bounded by the number of datasets), and the
+    per-value verdicts are joined back to every request.
+    """
+    valid = F.col("field").isin(*FIELDS) & F.col("value").isNotNull()
+    req = requests.select("check_id", "field", "value", F.coalesce(valid, F.lit(False)).alias("valid"))
+    wanted = req.where("valid").select("field", "value").distinct()
+    per_dataset = record_index.join(wanted, ["field", "value"]).groupBy("field", "value", "database_name").agg(
+        F.count(F.lit(1)).alias("c")
+    )
+    per_value = per_dataset.groupBy("field", "value").agg(
+        F.sum("c").cast("bigint").alias("n_breaches"), joined_names("database_name", "c").alias("breaches")
+    )
+    joined = req.join(per_value, ["field", "value"], "left")
+    n = F.when(F.col("valid"), F.coalesce(F.col("n_breaches"), F.lit(0))).otherwise(0).cast("bigint")
+    return joined.select(
+        "check_id",
+        "valid",
+        (n > 0).alias("exposed"),
+        n.alias("n_breaches"),
+        F.when(F.col("valid"), F.coalesce(F.col("breaches"), F.lit(""))).otherwise("").alias("breaches"),
+    )
+
+
 def counts_by_dataset(lines: DataFrame, naming: str = "directory") -> DataFrame:
     """``(database_name, n_files, n_records, n_emails, n_passwords)`` in one pass over lines.
 

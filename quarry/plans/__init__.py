@@ -51,6 +51,7 @@ JOBS = {
     "exposure_report": exposure.exposure_report,
     "search_dumps_first_match": exposure.search_dumps_first_match,
     "exposure_batch_check": exposure.exposure_batch_check,
+    "exposure_report_batch": exposure.exposure_report_batch,
     "exposure_counts_by_dataset": exposure.exposure_counts_by_dataset,
     "most_exposed_emails": exposure.most_exposed_emails,
     "common_passwords": exposure.common_passwords,

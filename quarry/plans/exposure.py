@@ -308,6 +308,12 @@ def exposure_batch_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.batch_check(requests, read_keyed_index(spark, keyed_index_dir(spark, data_dir)))
 
 
+def exposure_report_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exposure verdict (records, not datasets) for every row of ``exposure_checks``."""
+    requests = read_table(spark, data_dir, "exposure_checks")
+    return ops.report_batch(requests, read_index(spark, parquet_index_dir(spark, data_dir)))
+
+
 # ---------------------------------------------------------------------------------------------
 # Whole-corpus reports
 

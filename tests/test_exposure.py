@@ -127,3 +127,20 @@ def test_lookup_recovers_from_a_cut_short_index_build(spark, edge_lines, tmp_dir
     got = sorted(r.database_name for r in exposure.lookup_exposure_distinct(spark, data_dir, "email", "ann@example.test").collect())
     assert got == ["alpha", "beta.v2"]
     assert exposure.keyed_index_dir(spark, data_dir) != stable
+
+
+def test_report_batch_matches_brute_force(spark, sf001):
+    recs = _records(sf001)
+    by_value: dict = {}
+    for r in recs:
+        for f in ("email", "password"):
+            if r[f] is not None:
+                by_value.setdefault((f, r[f]), []).append(r["stem"])
+    checks = pq.read_table(f"{sf001}/exposure_checks.parquet").to_pandas()
+    expected = {}
+    for cid, f, v in zip(checks.check_id, checks.field, checks.value):
+        valid = f in ("email", "password") and v is not None
+        names = sorted(by_value.get((f, v), [])) if valid else []
+        expected[cid] = (valid, len(names) > 0, len(names), ",".join(names))
+    got = {r.check_id: (r.valid, r.exposed, r.n_breaches, r.breaches) for r in exposure.exposure_report_batch(spark, sf001).collect()}
+    assert got == expected
