@@ -8,7 +8,7 @@ large share of all lines): each task sends one row per key, not one per line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import shop as S
@@ -229,6 +229,22 @@ def late_shop_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def top_products_by_events(lines: DataFrame, k: int = 20) -> DataFrame:
+    """``(month, rank, product_id, n_events)``: per monthly input, the ``k`` products with the
+    most non-empty lines, ties by product id; these are the hot keys that skew category totals.
+
+    Lines are counted per month and product with a partial aggregate; the rank filter lets
+    Spark keep only the top ``k`` per month in each task before the month shuffle.
+    """
+    p = _parsed(lines).where(F.col("line") != "")
+    counts = p.select(S.month_folder(F.col("path")).alias("month"), _field("product_id").alias("product_id")).groupBy(
+        "month", "product_id"
+    ).agg(F.count(F.lit(1)).alias("n_events"))
+    order = Window.partitionBy("month").orderBy(F.col("n_events").desc(), F.col("product_id").asc())
+    ranked = counts.select("*", F.row_number().over(order).alias("rank")).where(F.col("rank") <= k)
+    return ranked.select("month", F.col("rank").cast("int").alias("rank"), "product_id", "n_events")
+
+
 SHOP_REASONS = ["empty", "header", "short", "long", "bad_price", "bad_time"]
 
 

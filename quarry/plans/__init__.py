@@ -16,6 +16,7 @@ JOBS = {
     "purchase_totals_by_category": shop.purchase_totals_by_category,
     "category_totals_by_event_type": shop.category_totals_by_event_type,
     "top_category_keys": shop.top_category_keys,
+    "top_products_by_events": shop.top_products_by_events,
     "enrich_shop_events": shop.enrich_shop_events,
     "category_subcategory_totals": shop.category_subcategory_totals,
     "load_enriched_events_partitioned": shop.load_enriched_events_partitioned,

@@ -246,6 +246,22 @@ def purchase_totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.purchase_totals_by_category(shop_lines(spark, data_dir))
 
 
+TOP_PRODUCTS_BY_EVENTS_SQL = """
+SELECT month, CAST(rank AS INTEGER) AS rank, product_id, n_events FROM (
+  SELECT month, product_id, n_events,
+         row_number() OVER (PARTITION BY month ORDER BY n_events DESC, product_id) AS rank
+  FROM (SELECT regexp_extract(path, '(^|/)shop/([^/]+)/', 2) AS month,
+               coalesce(string_split(line, ',')[3], '') AS product_id, CAST(COUNT(*) AS BIGINT) AS n_events
+        FROM shop_lines WHERE line <> '' GROUP BY 1, 2))
+WHERE rank <= 20
+"""
+
+
+def top_products_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 products with the most event lines in each monthly input."""
+    return ops.top_products_by_events(shop_lines(spark, data_dir), 20)
+
+
 def top_category_keys(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` keys with the highest totals, ranked from 1.
 

@@ -85,6 +85,7 @@ def test_enrich_and_late_lines(lines):
         "late_shop_lines",
         "daily_event_counts",
         "category_totals_by_event_type",
+        "top_products_by_events",
     ],
 )
 def test_against_reference_sql(spark, sf001, name):
