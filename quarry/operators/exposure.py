@@ -64,7 +64,8 @@ def field_index(records: DataFrame, field: str) -> DataFrame:
 
 
 def text_index_rows(lines: DataFrame) -> DataFrame:
-    """``(field, value, database_name)`` of the positional text indexer.
+    """``(field, value, database_name)`` of the positional text indexer, after ``path`` and
+    ``line_no`` when the input has them.
 
     Every line counts, headers included; the line is split on every comma with quotes ignored;
     email is piece 1 and password piece 3 ('' when absent); datasets are named by file prefix.
