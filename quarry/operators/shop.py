@@ -1,9 +1,10 @@
 """Shop-event jobs over lines ``(path, line_no, line)`` of comma-separated event files.
 
-Every transform is a narrow projection and filter followed by at most one hash aggregate, so
-Spark plans scan -> project -> filter -> partial aggregate -> exchange -> final aggregate. The
-partial aggregate runs before the shuffle, which also absorbs hot keys (one product can hold a
-large share of all lines): each task sends one row per key, not one per line.
+Each aggregate is planned as scan -> one projection that splits and parses every line once ->
+partial aggregate -> exchange -> final aggregate. Lines that do not count are grouped under a
+NULL key and that group is dropped after the aggregate (see :func:`counted_groups`). The partial
+aggregate runs before the shuffle, which also absorbs hot keys (one product can hold a large
+share of all lines): each task sends one row per key, not one per line.
 """
 
 from __future__ import annotations
