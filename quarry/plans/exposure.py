@@ -23,6 +23,7 @@ from quarry.session import new_output_dir
 from quarry.sinks.keyed import CELL_COLUMNS, last_write_per_cell, sink_upsert_set, to_cells
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_compacted
 from quarry.sinks.text import read_text_tsv, sink_text_tsv
+from quarry.sources.delimited import scan_account_files
 from quarry.sources.keyed import cells_to_rows
 
 DUMP_TABLE = "dump_lines"
@@ -86,6 +87,23 @@ def run_build_exposure_index(
     return read_index(spark, out_dir, fmt)
 
 
+def run_build_exposure_index_from_files(
+    spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet", n_files: int = INDEX_FILES,
+    naming: str = "stem", pattern: str = "*/*.csv",
+) -> DataFrame:
+    """The email and password indexes built straight from leaked CSV files under ``root``.
+
+    The CSV reader splits large files over tasks (no line numbers are needed for an index), and
+    each index is written as in :func:`run_build_exposure_index`.
+    """
+    records = scan_account_files(spark, root, pattern, naming).select(*INDEX_FIELDS, "database_name")
+    for field, folder in INDEX_FIELDS.items():
+        sink_compacted(
+            ops.field_index(records, field), f"{out_dir}/{folder}", n_files, fmt=fmt, sort_by=[field, "database_name"]
+        )
+    return read_index(spark, out_dir, fmt)
+
+
 def read_index(spark: SparkSession, out_dir: str, fmt: str = "parquet") -> DataFrame:
     """Both indexes of a build as ``(field, value, database_name)``."""
     parts = []

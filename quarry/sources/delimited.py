@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.functions.accounts import ACCOUNT_SCHEMA_DDL, CSV_OPTIONS, dataset_name
 from quarry.sinks.tables import CSV_READ_OPTIONS
 from quarry.sources.files import source_path
 
@@ -44,3 +45,15 @@ def scan_parquet(spark: SparkSession, path: str, schema: StructType | str | None
     """Parquet read with a schema supplied by the caller (columns not in the files are NULL)."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
+
+
+def scan_account_files(spark: SparkSession, root: str, pattern: str = "*/*.csv", naming: str = "stem") -> DataFrame:
+    """Leaked-account records of the CSV files under ``root`` (``<dataset>/<file>.csv`` by
+    default): the nine fields, ``path`` and ``database_name``.
+
+    Spark's CSV reader drops the first line of every file as its header and splits large files
+    over several tasks, so this path scales with the data, not with the size of one file.
+    """
+    reader = spark.read.schema(ACCOUNT_SCHEMA_DDL).options(**CSV_OPTIONS, header="true")
+    records = reader.csv(f"{root.rstrip('/')}/{pattern}").select("*", source_path(root).alias("path"))
+    return records.withColumn("database_name", dataset_name(F.col("path"), naming))

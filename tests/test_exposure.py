@@ -144,3 +144,16 @@ def test_report_batch_matches_brute_force(spark, sf001):
         expected[cid] = (valid, len(names) > 0, len(names), ",".join(names))
     got = {r.check_id: (r.valid, r.exposed, r.n_breaches, r.breaches) for r in exposure.exposure_report_batch(spark, sf001).collect()}
     assert got == expected
+
+
+def test_index_from_files_equals_index_from_lines(spark, edge_lines, tmp_dir):
+    import os
+
+    for r in edge_lines.orderBy("path", "line_no").collect():
+        target = f"{tmp_dir}/files/{r.path}"
+        os.makedirs(os.path.dirname(target), exist_ok=True)
+        with open(target, "a", encoding="utf-8", newline="") as f:
+            f.write(r.line + "\n")
+    from_lines = exposure.run_build_exposure_index(spark, edge_lines, f"{tmp_dir}/a")
+    from_files = exposure.run_build_exposure_index_from_files(spark, f"{tmp_dir}/files/leaks", f"{tmp_dir}/b")
+    assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
