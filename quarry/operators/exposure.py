@@ -278,6 +278,21 @@ def landing_timeline(lines: DataFrame, naming: str = "directory") -> DataFrame:
     )
 
 
+def exposed_domains(records: DataFrame) -> DataFrame:
+    """``(domain, database_name, n_records, n_emails)``: records and distinct emails per
+    lower-cased email domain (the text after the last '@', spaces around the email ignored) and
+    dataset. Emails without an '@' or with nothing after it are left out."""
+    email = F.trim(F.col("email"))
+    domain = F.lower(F.substring_index(email, "@", -1))
+    rows = records.select(
+        F.when(email.contains("@") & (domain != ""), domain).alias("domain"), "database_name", "email"
+    )
+    grouped = rows.groupBy("domain", "database_name").agg(
+        F.count("domain").alias("n_records"), F.countDistinct("email").alias("n_emails")
+    )
+    return grouped.where(F.col("n_records") > 0)
+
+
 def password_reuse(records: DataFrame, min_datasets: int = 2) -> DataFrame:
     """``(email, password, n_datasets, n_records)``: an email and password found together in
     at least ``min_datasets`` datasets, the pairs most useful to credential stuffing."""

@@ -230,6 +230,36 @@ def late_shop_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def session_funnel(lines: DataFrame) -> DataFrame:
+    """``(month, n_sessions, n_viewed, n_carted, n_purchased)``: per monthly input, the user
+    sessions seen and how many of them had a view, a cart and a purchase event (event type in
+    any case, spaces around ignored). Lines without a session are left out.
+
+    Sessions are reduced to one row each with three flags (a partial aggregate), then counted
+    per month.
+    """
+    p = _parsed(lines)
+    event = F.lower(F.trim(_field("event_type")))
+    session = _field("user_session")
+    rows = p.select(
+        S.month_folder(F.col("path")).alias("month"),
+        F.when(session != "", session).alias("session"),
+        (event == "view").alias("is_view"),
+        (event == "cart").alias("is_cart"),
+        (event == "purchase").alias("is_purchase"),
+    )
+    sessions = rows.groupBy("month", "session").agg(
+        F.max("is_view").alias("viewed"), F.max("is_cart").alias("carted"), F.max("is_purchase").alias("purchased")
+    )
+    per_month = sessions.groupBy("month").agg(
+        F.count("session").alias("n_sessions"),
+        F.count_if(F.col("session").isNotNull() & F.col("viewed")).alias("n_viewed"),
+        F.count_if(F.col("session").isNotNull() & F.col("carted")).alias("n_carted"),
+        F.count_if(F.col("session").isNotNull() & F.col("purchased")).alias("n_purchased"),
+    )
+    return per_month.where(F.col("n_sessions") > 0)
+
+
 def top_products_by_events(lines: DataFrame, k: int = 20) -> DataFrame:
     """``(month, rank, product_id, n_events)``: per monthly input, the ``k`` products with the
     most non-empty lines, ties by product id; these are the hot keys that skew category totals.

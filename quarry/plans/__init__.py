@@ -17,6 +17,7 @@ JOBS = {
     "category_totals_by_event_type": shop.category_totals_by_event_type,
     "top_category_keys": shop.top_category_keys,
     "top_products_by_events": shop.top_products_by_events,
+    "shop_session_funnel": shop.shop_session_funnel,
     "enrich_shop_events": shop.enrich_shop_events,
     "category_subcategory_totals": shop.category_subcategory_totals,
     "load_enriched_events_partitioned": shop.load_enriched_events_partitioned,
@@ -59,6 +60,7 @@ JOBS = {
     "dataset_overlap": exposure.dataset_overlap,
     "dataset_landing_timeline": exposure.dataset_landing_timeline,
     "password_reuse": exposure.password_reuse,
+    "exposed_domains": exposure.exposed_domains,
     # key/value store
     "kv_upsert": keyvalue.kv_upsert,
     "kv_table_summary": keyvalue.kv_table_summary,

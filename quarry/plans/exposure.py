@@ -384,6 +384,11 @@ def dataset_landing_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.landing_timeline(dump_lines(spark, data_dir), "directory")
 
 
+def exposed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and distinct emails per email domain and dataset folder."""
+    return ops.exposed_domains(ops.account_records(dump_lines(spark, data_dir), "directory"))
+
+
 def password_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email and password pairs found together in two or more dataset folders."""
     return ops.password_reuse(ops.account_records(dump_lines(spark, data_dir), "directory"))

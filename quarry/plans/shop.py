@@ -246,6 +246,20 @@ def purchase_totals_by_category(spark: SparkSession, data_dir: str) -> DataFrame
     return ops.purchase_totals_by_category(shop_lines(spark, data_dir))
 
 
+SHOP_SESSION_FUNNEL_SQL = """
+SELECT month, CAST(COUNT(*) AS BIGINT) AS n_sessions, CAST(count_if(v) AS BIGINT) AS n_viewed,
+       CAST(count_if(c) AS BIGINT) AS n_carted, CAST(count_if(pu) AS BIGINT) AS n_purchased
+FROM (
+  SELECT month, session, bool_or(ev = 'view') AS v, bool_or(ev = 'cart') AS c, bool_or(ev = 'purchase') AS pu
+  FROM (SELECT regexp_extract(path, '(^|/)shop/([^/]+)/', 2) AS month,
+               coalesce(string_split(line, ',')[9], '') AS session,
+               lower(trim(coalesce(string_split(line, ',')[2], ''))) AS ev
+        FROM shop_lines)
+  WHERE session <> ''
+  GROUP BY 1, 2)
+GROUP BY month
+"""
+
 TOP_PRODUCTS_BY_EVENTS_SQL = """
 SELECT month, CAST(rank AS INTEGER) AS rank, product_id, n_events FROM (
   SELECT month, product_id, n_events,
@@ -257,6 +271,11 @@ WHERE rank <= 20
 """
 
 
+def shop_session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User sessions per monthly input and how many viewed, carted and purchased."""
+    return ops.session_funnel(shop_lines(spark, data_dir))
+
+
 def top_products_by_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 products with the most event lines in each monthly input."""
     return ops.top_products_by_events(shop_lines(spark, data_dir), 20)

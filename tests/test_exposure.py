@@ -157,3 +157,16 @@ def test_index_from_files_equals_index_from_lines(spark, edge_lines, tmp_dir):
     from_lines = exposure.run_build_exposure_index(spark, edge_lines, f"{tmp_dir}/a")
     from_files = exposure.run_build_exposure_index_from_files(spark, f"{tmp_dir}/files/leaks", f"{tmp_dir}/b")
     assert sorted(map(tuple, from_files.collect()), key=repr) == sorted(map(tuple, from_lines.collect()), key=repr)
+
+
+def test_exposed_domains_matches_brute_force(spark, sf001):
+    expected: dict = {}
+    for r in _records(sf001):
+        email = (r["email"] or "").strip(" ")
+        if "@" not in email or email.rsplit("@", 1)[1] == "":
+            continue
+        key = (email.rsplit("@", 1)[1].lower(), r["folder"])
+        n, emails = expected.get(key, (0, set()))
+        expected[key] = (n + 1, emails | {r["email"]})
+    got = {(r.domain, r.database_name): (r.n_records, r.n_emails) for r in exposure.exposed_domains(spark, sf001).collect()}
+    assert got == {k: (n, len(e)) for k, (n, e) in expected.items()}

@@ -86,6 +86,7 @@ def test_enrich_and_late_lines(lines):
         "daily_event_counts",
         "category_totals_by_event_type",
         "top_products_by_events",
+        "shop_session_funnel",
     ],
 )
 def test_against_reference_sql(spark, sf001, name):
