@@ -9,6 +9,7 @@ forms write under the session's shared work folder and return what they read bac
 from __future__ import annotations
 
 import hashlib
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -358,12 +359,23 @@ def _table_name(prefix: str, location: str) -> str:
     return f"{prefix}_{hashlib.sha1(location.encode('utf-8')).hexdigest()[:10]}"
 
 
+# Registered enriched tables, by application and input folder.
+_ENRICHED: dict[tuple[str, str], str] = {}
+
+
 def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The partitioned enriched table of an input folder, written once and then reused."""
+    """The partitioned enriched table of an input folder, written and registered once per
+    application and then reused."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    if key in _ENRICHED and spark.catalog.tableExists(_ENRICHED[key]):
+        return spark.table(_ENRICHED[key])
     location = derived_dir(spark, data_dir, "enriched_events")
     if not is_complete(spark, location):
         write_enriched_partitioned(shop_lines(spark, data_dir), location)
-    return register_enriched_table(spark, _table_name("enriched_events", location), location)
+    name = _table_name("enriched_events", location)
+    table = register_enriched_table(spark, name, location)
+    _ENRICHED[key] = name
+    return table
 
 
 def load_enriched_events_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
