@@ -170,3 +170,90 @@ def test_exposed_domains_matches_brute_force(spark, sf001):
         expected[key] = (n + 1, emails | {r["email"]})
     got = {(r.domain, r.database_name): (r.n_records, r.n_emails) for r in exposure.exposed_domains(spark, sf001).collect()}
     assert got == {k: (n, len(e)) for k, (n, e) in expected.items()}
+
+
+def test_remaining_exposure_jobs_match_brute_force(spark, sf001):
+    import collections
+
+    dl = pq.read_table(f"{sf001}/dump_lines.parquet").to_pandas().sort_values(["path", "line_no"])
+    names = HEADER.split(",")
+    recs = []
+    for path, no, line, landed in zip(dl.path, dl.line_no, dl.line, dl.landed_at):
+        if no == 1:
+            continue
+        row = (next(csv.reader([line])) if line else []) + [""] * 9
+        fields = {f: (v or None) for f, v in zip(names, row[:9])}
+        recs.append({**fields, "path": path, "line_no": no, "landed": landed,
+                     "stem": path.split("/")[-1].rsplit(".", 1)[0], "folder": path.split("/")[-2]})
+
+    def same(df, expected):
+        assert sorted(map(tuple, df.collect()), key=repr) == sorted(expected, key=repr)
+
+    last = {}
+    for r in sorted(recs, key=lambda r: (r["landed"], r["path"], r["line_no"])):
+        for f, t in (("email", "emails"), ("password", "passwords")):
+            if r[f] is not None:
+                last[(t, r[f])] = r["stem"]
+    same(exposure.build_exposure_cells(spark, sf001), [(t, k, "data", "database", v) for (t, k), v in last.items()])
+    same(exposure.wide_column_to_rows(spark, sf001), [(k, v) for (t, k), v in last.items() if t == "emails"])
+    value = exposure.DEFAULT_VALUE
+    same(exposure.lookup_exposure_latest(spark, sf001), [(last[("emails", value)],)] if ("emails", value) in last else [])
+    text = []
+    for path, line in zip(dl.path, dl.line):
+        p, prefix = line.split(","), path.split("/")[-1].split(".")[0]
+        text += [("email", p[1] if len(p) > 1 else "", prefix), ("password", p[3] if len(p) > 3 else "", prefix)]
+    same(exposure.build_exposure_index_text(spark, sf001), text)
+    same(exposure.union_tagged_datasets(spark, sf001), [tuple(r[f] for f in names) + (r["folder"],) for r in recs])
+    matches = sorted(r["stem"] for r in recs if r["email"] == value)
+    same(exposure.exposure_report(spark, sf001), [(len(matches) > 0, len(matches), ",".join(matches))])
+
+    keyed = collections.defaultdict(set)
+    for r in recs:
+        for f in ("email", "password"):
+            if r[f] is not None:
+                keyed[(f, r[f])].add(r["folder"])
+    checks = pq.read_table(f"{sf001}/exposure_checks.parquet").to_pandas()
+    batch = []
+    for cid, f, v in zip(checks.check_id, checks.field, checks.value):
+        valid = f in ("email", "password") and v is not None
+        ds = sorted(keyed.get((f, v), ())) if valid else []
+        batch.append((cid, valid, len(ds) > 0, len(ds), ",".join(ds)))
+    same(exposure.exposure_batch_check(spark, sf001), batch)
+
+    per = collections.defaultdict(lambda: [set(), 0, set(), set()])
+    for path in set(dl.path):
+        per[path.split("/")[-2]][0].add(path)
+    emails = collections.defaultdict(lambda: [set(), 0])
+    passwords = collections.defaultdict(lambda: [set(), 0])
+    for r in recs:
+        d = per[r["folder"]]
+        d[1] += 1
+        if r["email"] is not None:
+            d[2].add(r["email"])
+            emails[r["email"]][0].add(r["folder"])
+            emails[r["email"]][1] += 1
+        if r["password"] is not None:
+            d[3].add(r["password"])
+            passwords[r["password"]][0].add(r["folder"])
+            passwords[r["password"]][1] += 1
+    same(exposure.exposure_counts_by_dataset(spark, sf001), [(k, len(a), n, len(e), len(p)) for k, (a, n, e, p) in per.items()])
+    top = sorted(emails.items(), key=lambda kv: (-len(kv[1][0]), -kv[1][1], kv[0].encode()))[:100]
+    same(exposure.most_exposed_emails(spark, sf001), [(i + 1, k, len(s), n) for i, (k, (s, n)) in enumerate(top)])
+    top = sorted(passwords.items(), key=lambda kv: (-kv[1][1], kv[0].encode()))[:100]
+    same(exposure.common_passwords(spark, sf001), [(i + 1, k, n, len(s)) for i, (k, (s, n)) in enumerate(top)])
+
+    def reason(line):
+        if line == HEADER:
+            return "header_repeat"
+        row = next(csv.reader([line])) if line else [""]
+        if len(row) != 9:
+            return "field_count"
+        e = row[1].strip(" ")
+        if e == "":
+            return "empty_email"
+        if e.count("@") != 1 or e.startswith("@") or e.endswith("@"):
+            return "bad_email"
+        return None
+
+    same(exposure.dump_line_quarantine(spark, sf001),
+         [(p, n, reason(x)) for p, n, x in zip(dl.path, dl.line_no, dl.line) if n > 1 and reason(x)])
