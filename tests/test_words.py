@@ -104,3 +104,9 @@ def test_document_frequency(spark, sf001, bodies):
     per_file = [counts(brute_split, [b]) for b in bodies.body]
     total = counts(brute_split, bodies.body)
     assert got == {w: (sum(1 for c in per_file if w in c), n) for w, n in total.items()}
+
+
+def test_token_occurrences_match_brute_force(spark, sf001, bodies):
+    got = sorted((r.book_id, r.token_no, r.word) for r in words.token_occurrences(spark, sf001).collect())
+    expected = sorted((b, i + 1, w) for b, t in zip(bodies.book_id, bodies.body) for i, w in enumerate(brute_split(t)))
+    assert got == expected
