@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import new_output_dir
@@ -32,3 +32,9 @@ def join_counted(large: DataFrame, keys: DataFrame, on: str | list[str], how: st
     if keys.count() <= BROADCAST_ROWS:
         return large.join(F.broadcast(keys), on, how)
     return large.join(keys, on, how)
+
+
+def held_out(id_col: str, folds: int, fold: int) -> Column:
+    """Whether a row is kept from training: the CRC-32 of its id as text falls into ``fold`` of ``folds``.
+    A row without an id is kept from training too."""
+    return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(True))
