@@ -51,7 +51,15 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def word_hashes(
     data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = ASCII_SPACE
 ) -> tuple[np.ndarray, np.ndarray]:
-    """``(hashes, bounds)``: the words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``.
+    """``(hashes, bounds)``: the words of text ``i`` are ``hashes[bounds[i]:bounds[i + 1]]``."""
+    hashes, starts = placed_words(data, offsets, separators)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def placed_words(
+    data: np.ndarray, offsets: np.ndarray, separators: tuple[int, ...] = ASCII_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """``(hashes, starts)`` of all words, in order, with the byte where each starts.
 
     Words are runs of bytes outside ``separators``, with A-Z lower-cased; none crosses a text.
     """
@@ -85,7 +93,7 @@ def word_hashes(
         hashes.append(mix((sums[stop] - before) * down[begin] + (stop - begin).astype(np.uint64)))
         starts_at.append(begin + at)
         at = end
-    return np.concatenate(hashes), np.searchsorted(np.concatenate(starts_at), offsets)
+    return np.concatenate(hashes), np.concatenate(starts_at)
 
 
 def shingle_hashes(words: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
