@@ -18,7 +18,8 @@ ASCII_SPACE = (9, 10, 11, 12, 13, 32)
 _BYTE_VALUES = np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
 
 
-def _powers(base: int, n: int) -> np.ndarray:
+def powers(base: int, n: int) -> np.ndarray:
+    """``base**0`` to ``base**(n - 1)`` modulo 2**64."""
     steps = np.full(n, base, dtype=np.uint64)
     steps[:1] = 1
     return np.cumprod(steps, dtype=np.uint64)
@@ -66,7 +67,7 @@ def placed_words(
     is_separator = np.zeros(256, bool)
     is_separator[list(separators)] = True
     hashes, starts_at = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-    up, down = _powers(MULTIPLIER, SEGMENT), _powers(INVERSE, SEGMENT)
+    up, down = powers(MULTIPLIER, SEGMENT), powers(INVERSE, SEGMENT)
     at = 0
     while at < len(data):
         end = min(at + SEGMENT, len(data))
@@ -78,7 +79,7 @@ def placed_words(
                 rest = is_separator[data[at:]]
                 stop = int(np.argmax(rest)) if rest.any() else len(rest)
                 end = min(at + stop, int(offsets[np.searchsorted(offsets, at, side="right")]))
-                up, down = _powers(MULTIPLIER, end - at), _powers(INVERSE, end - at)
+                up, down = powers(MULTIPLIER, end - at), powers(INVERSE, end - at)
         part = data[at:end]
         word = ~is_separator[part]
         first = word.copy()
