@@ -3,6 +3,8 @@ the file-based jobs over folders of files.
 
     python -m quarry list
     python -m quarry run category_totals /data/tables [--show 20] [--save out/ --format parquet]
+    python -m quarry run lookup_exposure /data/tables --field email --value someone@example.test
+    python -m quarry build-index /data/leaks /out/exposure
     python -m quarry shop-table /data/shop_files [--show 20]
     python -m quarry stream-words /incoming/books /out/word_batches /checkpoints/words [--once]
     python -m quarry stream-exposure "/incoming/leaks/*" /out/exposure /checkpoints/exposure [--once]
@@ -19,7 +21,7 @@ import argparse
 import sys
 import uuid
 
-from quarry.plans import JOBS, shop
+from quarry.plans import JOBS, exposure, shop
 from quarry.session import get_session
 from quarry.streaming import exposure as exposure_stream
 from quarry.streaming import wordcount as wordcount_stream
@@ -36,6 +38,12 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=20, help="rows to print (0: none)")
     run.add_argument("--save", default=None, help="folder to write the result to")
     run.add_argument("--format", default="parquet", help="format of --save (parquet, csv, json)")
+    run.add_argument("--field", default=None, help="for lookups: email or password")
+    run.add_argument("--value", default=None, help="for lookups: the value to look up")
+    index = sub.add_parser("build-index", help="email and password indexes from the leaked CSV files under a folder")
+    index.add_argument("input", help="folder holding <dataset>/<file>.csv")
+    index.add_argument("output")
+    index.add_argument("--master", default=None)
     table = sub.add_parser("shop-table", help="category totals of the shop files under a folder, via catalog tables")
     table.add_argument("location")
     table.add_argument("--master", default=None)
@@ -57,6 +65,11 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name:40s} {doc[0] if doc else ''}")
         return 0
 
+    if args.command == "build-index":
+        spark = get_session("quarry-build-index", args.master)
+        exposure.run_build_exposure_index_from_files(spark, args.input, args.output)
+        return 0
+
     if args.command == "shop-table":
         spark = get_session("quarry-shop-table", args.master)
         suffix = uuid.uuid4().hex[:10]
@@ -78,7 +91,8 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = get_session(f"quarry-{args.job}", args.master)
-    result = JOBS[args.job](spark, args.data_dir)
+    wanted = {"field": args.field, "value": args.value}
+    result = JOBS[args.job](spark, args.data_dir, **{k: v for k, v in wanted.items() if v is not None})
     if args.save:
         result.write.mode("errorifexists").format(args.format).save(args.save)
     if args.show:

@@ -45,8 +45,9 @@ def parse_account(line: Column) -> Column:
 
 
 def csv_field_count(line: Column) -> Column:
-    """Number of fields of a CSV line: commas outside quoted parts, plus one."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
+    """Number of fields of a CSV line: commas outside quoted fields, plus one. A quote opens only at
+    the start of a field."""
+    unquoted = F.regexp_replace(line, r'(^|,)"(?:[^"]|"")*"', "$1")
     return F.size(F.split(unquoted, ",", -1))
 
 

@@ -51,44 +51,51 @@ def field(parts: Column, name_or_pos: str | int) -> Column:
     return F.coalesce(F.get(parts, pos), F.lit(""))
 
 
+def _trimmed(text: Column) -> Column:
+    return F.btrim(text, F.lit(" \t\n\r\f\v"))
+
+
 def is_decimal_text(text: Column) -> Column:
-    """True when the text, spaces around ignored, is a decimal number."""
-    return F.trim(text).rlike(DECIMAL_NUMBER)
+    """True when the text, white space around ignored, is a decimal number."""
+    return _trimmed(text).rlike(DECIMAL_NUMBER)
 
 
 def price_is_valid(price_text: Column) -> Column:
     """An empty price is valid (it counts 0); otherwise it must be a decimal number."""
-    return (F.trim(price_text) == "") | is_decimal_text(price_text)
+    return (_trimmed(price_text) == "") | is_decimal_text(price_text)
 
 
-def price_decimal(price_text: Column) -> Column:
-    """Exact price: 0 when empty, else the number; NULL when it is not a number."""
-    trimmed = F.trim(price_text)
-    return (
-        F.when(trimmed == "", F.lit(0).cast(PRICE_TYPE))
-        .when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast(PRICE_TYPE))
-    )
+def price_parts(price_text: Column, empty: str | None = "0") -> Column:
+    """A price as struct<exact, rest>, or NULL when the text is not a number.
+
+    ``exact`` holds the price as a decimal. A price that :data:`PRICE_TYPE` can't hold exactly (very
+    large, or with more than eight fraction digits) is a DOUBLE in ``rest`` instead, so that no
+    price is lost or rounded away. An empty text counts as ``empty``.
+    """
+    trimmed = _trimmed(price_text)
+    number = F.when(trimmed == "", F.lit(empty)).otherwise(trimmed)
+    return F.when(number.rlike(DECIMAL_NUMBER), split_price(number))
 
 
-def parse_price(price_text: Column, strict: bool = False) -> Column:
-    """Exact price of a text field: '' (spaces around ignored) is 0, otherwise the number.
+def split_price(number: Column) -> Column:
+    """struct<exact, rest> of a number, given as text or DOUBLE."""
+    exact, double = number.try_cast(PRICE_TYPE), number.try_cast("double")
+    fits = F.coalesce(exact.cast("double") == double, F.lit(False))
+    return F.struct(F.when(fits, exact).alias("exact"), F.when(~fits, double).alias("rest"))
 
-    ``strict`` makes text that is not a number fail the query, as a job that must not silently
-    skip input would; otherwise such text gives NULL.
-    """
-    if not strict:
-        return price_decimal(price_text)
-    trimmed = F.trim(price_text)
-    checked = F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed).otherwise(
-        F.raise_error(F.concat(F.lit("not a price: "), price_text))
-    )
-    return F.when(trimmed == "", F.lit(0).cast(PRICE_TYPE)).otherwise(checked.cast(PRICE_TYPE))
+
+def price_total(parts: str = "price") -> Column:
+    """DOUBLE sum of :func:`price_parts`: NULL when there is no price. The exact part doesn't
+    depend on the order of rows."""
+    exact, rest = F.sum(f"{parts}.exact").cast("double"), F.sum(f"{parts}.rest")
+    return F.coalesce(exact + rest, exact, rest)
 
 
-def price_or_null(price_text: Column) -> Column:
-    """Price as a table column reads it: NULL when absent or not a number."""
-    trimmed = F.trim(price_text)
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast(PRICE_TYPE))
+def price_number(price_text: Column, empty: str | None = "0") -> Column:
+    """A price as DOUBLE; NULL when the text is not a number. An empty text counts as ``empty``."""
+    trimmed = _trimmed(price_text)
+    number = F.when(trimmed == "", F.lit(empty)).otherwise(trimmed)
+    return F.when(number.rlike(DECIMAL_NUMBER), number.try_cast("double"))
 
 
 def category_first_part(code: Column) -> Column:

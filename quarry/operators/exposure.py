@@ -145,13 +145,17 @@ def batch_check(requests: DataFrame, keyed_index: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_datasets"),
         F.array_join(F.array_sort(F.collect_list("database_name")), ",").alias("datasets"),
     )
-    joined = req.join(per_value, ["field", "value"], "left")
-    return joined.select(
-        "check_id",
-        "valid",
-        (F.col("valid") & (F.coalesce(F.col("n_datasets"), F.lit(0)) > 0)).alias("exposed"),
-        F.when(F.col("valid"), F.coalesce(F.col("n_datasets"), F.lit(0))).otherwise(0).cast("bigint").alias("n_datasets"),
-        F.when(F.col("valid"), F.coalesce(F.col("datasets"), F.lit(""))).otherwise("").alias("datasets"),
+    return _answered(req, per_value, "n_datasets", "datasets")
+
+
+def _answered(requests: DataFrame, per_value: DataFrame, count: str, names: str) -> DataFrame:
+    """``(check_id, valid, exposed, <count>, <names>)`` of every request. Only valid requests are joined, so the
+    invalid ones and those without a value don't meet in one task."""
+    found = requests.where("valid").join(per_value, ["field", "value"], "left")
+    none = requests.where("not valid").select("*", F.lit(None).cast("bigint").alias(count), F.lit(None).cast("string").alias(names))
+    n = F.coalesce(F.col(count), F.lit(0)).cast("bigint")
+    return found.unionByName(none).select(
+        "check_id", "valid", (n > 0).alias("exposed"), n.alias(count), F.coalesce(F.col(names), F.lit("")).alias(names)
     )
 
 
@@ -160,9 +164,8 @@ def report_batch(requests: DataFrame, record_index: DataFrame) -> DataFrame:
     every request at once.
 
     ``record_index`` is ``(field, value, database_name)`` with one row per record (repeats
-    kept). Only the distinct requested values are joined with it, matches are counted per
-    dataset before their names are joined (a list bounded by the number of datasets), and the
-    per-value verdicts are joined back to every request.
+    kept). Only the distinct requested values are joined with it, and ``breaches`` lists each dataset
+    once with its number of records (``name=n``), so its length is bounded by the number of datasets.
     """
     valid = F.col("field").isin(*FIELDS) & F.col("value").isNotNull()
     req = requests.select("check_id", "field", "value", F.coalesce(valid, F.lit(False)).alias("valid"))
@@ -171,17 +174,10 @@ def report_batch(requests: DataFrame, record_index: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("c")
     )
     per_value = per_dataset.groupBy("field", "value").agg(
-        F.sum("c").cast("bigint").alias("n_breaches"), joined_names("database_name", "c").alias("breaches")
-    )
-    joined = req.join(per_value, ["field", "value"], "left")
-    n = F.when(F.col("valid"), F.coalesce(F.col("n_breaches"), F.lit(0))).otherwise(0).cast("bigint")
-    return joined.select(
-        "check_id",
-        "valid",
-        (n > 0).alias("exposed"),
-        n.alias("n_breaches"),
-        F.when(F.col("valid"), F.coalesce(F.col("breaches"), F.lit(""))).otherwise("").alias("breaches"),
+        F.sum("c").cast("bigint").alias("n_breaches"),
+        F.array_join(F.array_sort(F.collect_list(F.struct("database_name", F.concat_ws("=", "database_name", "c").alias("s"))))["s"], ",").alias("breaches"),
     )
+    return _answered(req, per_value, "n_breaches", "breaches")
 
 
 def counts_by_dataset(lines: DataFrame, naming: str = "directory") -> DataFrame:
@@ -295,8 +291,10 @@ def exposed_domains(records: DataFrame) -> DataFrame:
 
 def password_reuse(records: DataFrame, min_datasets: int = 2) -> DataFrame:
     """``(email, password, n_datasets, n_records)``: an email and password found together in
-    at least ``min_datasets`` datasets, the pairs most useful to credential stuffing."""
-    pairs = records.where(F.col("email").isNotNull() & F.col("password").isNotNull())
+    at least ``min_datasets`` datasets, the pairs most useful to credential stuffing. Header
+    lines repeated inside a file are left out."""
+    is_header = (F.col("email") == "email") & (F.col("password") == "password")
+    pairs = records.where(F.col("email").isNotNull() & F.col("password").isNotNull() & ~is_header)
     per_dataset = pairs.groupBy("email", "password", "database_name").agg(F.count(F.lit(1)).alias("c"))
     per_pair = per_dataset.groupBy("email", "password").agg(
         F.count(F.lit(1)).alias("n_datasets"), F.sum("c").cast("bigint").alias("n_records")

@@ -43,7 +43,7 @@ def keyed_prices(lines: DataFrame, keep: list = (), condition=None) -> DataFrame
     category-or-brand key, or ``condition`` (a Column over the split fields) failing.
     """
     p = _parsed(lines)
-    price = S.price_decimal(_field("price"))
+    price = S.price_parts(_field("price"))
     key = S.key_category_or_brand(_field("category_code"), _field("brand"))
     counted = price.isNotNull() & (key != "")
     if condition is not None:
@@ -62,38 +62,34 @@ def counted_groups(keyed: DataFrame, group_cols: list[str], *aggs) -> DataFrame:
     return grouped.where(F.col("_counted") > 0)
 
 
-def _exact_total(col: str = "price"):
-    return F.sum(col).cast("double")
-
-
 def category_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Sum of price per category-or-brand key: ``(key, value DOUBLE)``, and the rejected lines.
 
     Every event type adds its price; duplicates count each time. Totals are exact decimal sums,
     turned into DOUBLE at the end.
     """
-    totals = counted_groups(keyed_prices(lines), [], _exact_total().alias("value"))
+    totals = counted_groups(keyed_prices(lines), [], S.price_total().alias("value"))
     return totals.select("key", "value"), rejected_lines(lines)
 
 
 def category_totals_by_month(lines: DataFrame) -> DataFrame:
     """``(month, key, value)``: the totals kept apart per monthly input folder."""
     keyed = keyed_prices(lines, [S.month_folder(F.col("path")).alias("month")])
-    return counted_groups(keyed, ["month"], _exact_total().alias("value")).select("month", "key", "value")
+    return counted_groups(keyed, ["month"], S.price_total().alias("value")).select("month", "key", "value")
 
 
 def category_totals_by_event_type(lines: DataFrame) -> DataFrame:
     """``(event_type, key, n_events, value)``: the flagship totals split by upper-cased event
     type, a funnel view from views to purchases."""
     keyed = keyed_prices(lines, [F.upper(F.trim(_field("event_type"))).alias("event_type")])
-    grouped = counted_groups(keyed, ["event_type"], _exact_total().alias("value"))
+    grouped = counted_groups(keyed, ["event_type"], S.price_total().alias("value"))
     return grouped.select("event_type", "key", F.col("_counted").alias("n_events"), "value")
 
 
 def purchase_totals_by_category(lines: DataFrame) -> DataFrame:
     """``(key, revenue, n_purchases)`` over purchase lines only (event type, any case)."""
     is_purchase = F.lower(F.trim(_field("event_type"))) == "purchase"
-    grouped = counted_groups(keyed_prices(lines, condition=is_purchase), [], _exact_total().alias("revenue"))
+    grouped = counted_groups(keyed_prices(lines, condition=is_purchase), [], S.price_total().alias("revenue"))
     return grouped.select("key", "revenue", F.col("_counted").alias("n_purchases"))
 
 
@@ -117,9 +113,9 @@ def category_totals_table(raw: DataFrame) -> DataFrame:
     """
     key = S.key_category_or_brand_nullable(F.col("_c4"), F.col("_c5"))
     return (
-        raw.select(key.alias("key"), S.price_or_null(F.col("_c6")).alias("price"))
+        raw.select(key.alias("key"), S.price_parts(F.col("_c6"), empty=None).alias("price"))
         .groupBy("key")
-        .agg(F.sum("price").cast("double").alias("value"))
+        .agg(S.price_total().alias("value"))
     )
 
 
@@ -138,7 +134,7 @@ def enrich_shop_events(lines: DataFrame) -> DataFrame:
         general.alias("category_general"),
         sub.alias("subcategory"),
         _field("brand").alias("brand"),
-        S.price_decimal(_field("price")).cast("double").alias("price"),
+        S.price_number(_field("price")).alias("price"),
         _field("user_id").alias("user_id"),
     )
 
@@ -152,11 +148,11 @@ def category_subcategory_totals(lines: DataFrame) -> DataFrame:
     """
     p = _parsed(lines)
     general, sub = S.category_levels(_field("category_code"))
-    price = S.price_decimal(_field("price"))
+    price = S.price_parts(_field("price"))
     counted = (F.col("line") != "") & price.isNotNull()
     pair = F.when(counted, F.struct(general.alias("category_general"), sub.alias("subcategory")))
     grouped = p.select(pair.alias("pair"), price.alias("price")).groupBy("pair").agg(
-        F.count("pair").alias("n_events"), _exact_total().alias("total")
+        F.count("pair").alias("n_events"), S.price_total().alias("total")
     )
     return grouped.where(F.col("n_events") > 0).select(
         "pair.category_general", "pair.subcategory", "n_events", "total"
@@ -188,9 +184,8 @@ def daily_event_counts(enriched_table: DataFrame) -> DataFrame:
 
     Grouping on the partition columns reads only them and ``price``.
     """
-    return enriched_table.groupBy("date_key", "event_type").agg(
-        F.count("*").alias("n_events"), F.sum(F.col("price").cast(S.PRICE_TYPE)).cast("double").alias("total")
-    )
+    rows = enriched_table.select("date_key", "event_type", S.split_price(F.col("price")).alias("price"))
+    return rows.groupBy("date_key", "event_type").agg(F.count(F.lit(1)).alias("n_events"), S.price_total().alias("total"))
 
 
 def typed_shop_events(lines: DataFrame) -> DataFrame:
@@ -203,7 +198,7 @@ def typed_shop_events(lines: DataFrame) -> DataFrame:
         _field_or_null("category_id").alias("category_id"),
         _field_or_null("category_code").alias("category_code"),
         _field_or_null("brand").alias("brand"),
-        S.price_or_null(_field("price")).cast("double").alias("price"),
+        S.price_number(_field("price"), empty=None).alias("price"),
         _field_or_null("user_id").alias("user_id"),
         _field_or_null("user_session").alias("user_session"),
     )
@@ -233,7 +228,8 @@ def late_shop_lines(lines: DataFrame) -> DataFrame:
 def session_funnel(lines: DataFrame) -> DataFrame:
     """``(month, n_sessions, n_viewed, n_carted, n_purchased)``: per monthly input, the user
     sessions seen and how many of them had a view, a cart and a purchase event (event type in
-    any case, spaces around ignored). Lines without a session are left out.
+    any case, spaces around ignored). Header lines and lines without exactly nine fields are left out,
+    and so are lines without a session.
 
     Sessions are reduced to one row each with three flags (a partial aggregate), then counted
     per month.
@@ -241,9 +237,10 @@ def session_funnel(lines: DataFrame) -> DataFrame:
     p = _parsed(lines)
     event = F.lower(F.trim(_field("event_type")))
     session = _field("user_session")
+    is_event = (F.size("_f") == len(S.SHOP_FIELDS)) & (_field("event_time") != "event_time")
     rows = p.select(
         S.month_folder(F.col("path")).alias("month"),
-        F.when(session != "", session).alias("session"),
+        F.when((session != "") & is_event, session).alias("session"),
         (event == "view").alias("is_view"),
         (event == "cart").alias("is_cart"),
         (event == "purchase").alias("is_purchase"),
@@ -262,12 +259,12 @@ def session_funnel(lines: DataFrame) -> DataFrame:
 
 def top_products_by_events(lines: DataFrame, k: int = 20) -> DataFrame:
     """``(month, rank, product_id, n_events)``: per monthly input, the ``k`` products with the
-    most non-empty lines, ties by product id; these are the hot keys that skew category totals.
+    most lines, empty and header lines left out, ties by product id; these are the hot keys that skew category totals.
 
     Lines are counted per month and product with a partial aggregate; the rank filter lets
     Spark keep only the top ``k`` per month in each task before the month shuffle.
     """
-    p = _parsed(lines).where(F.col("line") != "")
+    p = _parsed(lines).where((F.col("line") != "") & ~F.col("line").startswith("event_time,"))
     counts = p.select(S.month_folder(F.col("path")).alias("month"), _field("product_id").alias("product_id")).groupBy(
         "month", "product_id"
     ).agg(F.count(F.lit(1)).alias("n_events"))

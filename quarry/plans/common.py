@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from quarry.session import work_root
 
@@ -16,13 +16,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def derived_dir(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Stable folder for a table derived from an input folder, under the shared work root.
+def derived_dir(spark: SparkSession, data_dir: str, table: str, name: str) -> str:
+    """Stable folder for what a job derives from a table of an input folder, under the shared work
+    root.
 
-    The folder name carries a digest of the input folder, so each input gets its own copy and
-    a job that needs the derived table can reuse one that an earlier job finished.
+    The folder name carries a digest of the table's files, their sizes and times. A job can reuse
+    what an earlier one finished, and a table that was replaced or extended gets a new folder.
     """
-    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:16]
+    files = read_table(spark, data_dir, table).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    state = files.distinct().agg(F.count(F.lit(1)), F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()
+    digest = hashlib.sha1(f"{data_dir.rstrip('/')} {table} {state[0]} {state[1]}".encode()).hexdigest()[:16]
     return f"{work_root(spark)}/derived/{digest}/{name}"
 
 

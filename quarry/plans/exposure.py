@@ -9,7 +9,6 @@ both indexes (emails and passwords) under an output folder and return them read
 
 from __future__ import annotations
 
-import os
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -214,20 +213,20 @@ def build_exposure_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 # Indexes kept per input folder, for the lookups
 
 
-# Finished index folders, by application, input folder and index kind.
-_BUILT: dict[tuple[str, str, str], str] = {}
+# Finished index folders, by application and the folder they belong in.
+_BUILT: dict[tuple[str, str], str] = {}
 
 
 def _derived_index(spark: SparkSession, data_dir: str, name: str, build) -> str:
-    """Folder of an index derived from ``data_dir``, built once per application.
+    """Folder of an index derived from ``data_dir``, built once per application and state of its input.
 
     The index goes to a stable folder under the work root; if an earlier build there was cut
     short and left part of its output, the index is built again in a fresh folder instead.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), name)
+    location = derived_dir(spark, data_dir, DUMP_TABLE, name)
+    key = (spark.sparkContext.applicationId, location)
     if key in _BUILT:
         return _BUILT[key]
-    location = derived_dir(spark, data_dir, name)
     if not all(is_complete(spark, f"{location}/{folder}") for folder in INDEX_FIELDS.values()):
         try:
             build(spark, dump_lines(spark, data_dir), location)
@@ -290,8 +289,16 @@ def lookup_exposure_latest(spark: SparkSession, data_dir: str, field: str = "ema
 def find_in_text_index(
     spark: SparkSession, index_dir: str, value: str, sep: str = "\t", value_pos: int = 0, dataset_pos: int = 1
 ) -> DataFrame:
-    """Exact-match search over text index lines; separator and positions are arguments."""
+    """Exact-match search over text index lines; separator and positions are arguments.
+
+    In the layout that the indexer writes, value first and dataset last, the last separator divides the
+    two, since a value may hold separators itself.
+    """
     lines = spark.read.text(index_dir)
+    if (value_pos, dataset_pos) == (0, 1):
+        dataset = F.substring_index("value", sep, -1)
+        held = F.col("value") == F.concat(F.lit(value + sep), dataset)
+        return lines.where(held).select(F.lit(value).alias("value"), dataset.alias("database_name"))
     parts = F.split(F.col("value"), "\\Q" + sep + "\\E", -1)
     rows = lines.select(
         F.coalesce(F.get(parts, value_pos), F.lit("")).alias("value"),

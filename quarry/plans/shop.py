@@ -9,7 +9,6 @@ forms write under the session's shared work folder and return what they read bac
 from __future__ import annotations
 
 import hashlib
-import os
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -255,7 +254,8 @@ FROM (
   FROM (SELECT regexp_extract(path, '(^|/)shop/([^/]+)/', 2) AS month,
                coalesce(string_split(line, ',')[9], '') AS session,
                lower(trim(coalesce(string_split(line, ',')[2], ''))) AS ev
-        FROM shop_lines)
+        FROM shop_lines
+        WHERE len(string_split(line, ',')) = 9 AND string_split(line, ',')[1] <> 'event_time')
   WHERE session <> ''
   GROUP BY 1, 2)
 GROUP BY month
@@ -267,7 +267,7 @@ SELECT month, CAST(rank AS INTEGER) AS rank, product_id, n_events FROM (
          row_number() OVER (PARTITION BY month ORDER BY n_events DESC, product_id) AS rank
   FROM (SELECT regexp_extract(path, '(^|/)shop/([^/]+)/', 2) AS month,
                coalesce(string_split(line, ',')[3], '') AS product_id, CAST(COUNT(*) AS BIGINT) AS n_events
-        FROM shop_lines WHERE line <> '' GROUP BY 1, 2))
+        FROM shop_lines WHERE line <> '' AND NOT starts_with(line, 'event_time,') GROUP BY 1, 2))
 WHERE rank <= 20
 """
 
@@ -317,13 +317,13 @@ ENRICHED_COLUMNS_DDL = (
 
 # Space-delimited text options of the partitioned table. Every field is quoted on write: with a
 # space delimiter, Spark's CSV reader mis-splits a quoted field that starts with spaces when it
-# reads only some columns, and quoting all fields avoids that. NULL is written as \N so that it
-# differs from an empty string.
+# reads only some columns, and quoting all fields avoids that. NULL is written as a comma, which no
+# field can hold.
 ENRICHED_TEXT_OPTIONS = {
     "sep": " ",
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": ",",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -351,7 +351,14 @@ def write_enriched_partitioned(lines: DataFrame, location: str, mode: str = "ove
 def register_enriched_table(spark: SparkSession, name: str, location: str) -> DataFrame:
     """Register an external partitioned table over the folders and discover its partitions."""
     options = {**ENRICHED_TEXT_OPTIONS, "emptyValue": "", "mode": "PERMISSIVE"}
-    return register_delimited_table(spark, name, location, ENRICHED_COLUMNS_DDL, options, ENRICHED_PARTITIONS)
+    register_delimited_table(spark, name, location, ENRICHED_COLUMNS_DDL, options, ENRICHED_PARTITIONS)
+    return read_enriched_table(spark, name)
+
+
+def read_enriched_table(spark: SparkSession, name: str) -> DataFrame:
+    """The registered table as it was written: a partition folder can't be named by an empty event
+    type, which no event lacks, so NULL stands for it there."""
+    return spark.table(name).withColumn("event_type", F.coalesce("event_type", F.lit("")))
 
 
 def _table_name(prefix: str, location: str) -> str:
@@ -359,17 +366,17 @@ def _table_name(prefix: str, location: str) -> str:
     return f"{prefix}_{hashlib.sha1(location.encode('utf-8')).hexdigest()[:10]}"
 
 
-# Registered enriched tables, by application and input folder.
+# Registered enriched tables, by application and location.
 _ENRICHED: dict[tuple[str, str], str] = {}
 
 
 def enriched_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The partitioned enriched table of an input folder, written and registered once per
     application and then reused."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir))
+    location = derived_dir(spark, data_dir, SHOP_TABLE, "enriched_events")
+    key = (spark.sparkContext.applicationId, location)
     if key in _ENRICHED and spark.catalog.tableExists(_ENRICHED[key]):
-        return spark.table(_ENRICHED[key])
-    location = derived_dir(spark, data_dir, "enriched_events")
+        return read_enriched_table(spark, _ENRICHED[key])
     if not is_complete(spark, location):
         write_enriched_partitioned(shop_lines(spark, data_dir), location)
     name = _table_name("enriched_events", location)

@@ -40,8 +40,8 @@ def work_root(spark: SparkSession) -> str:
     """Shared folder for job outputs and lineage cuts.
 
     On a cluster this is the folder named by ``spark.checkpoint.dir`` (every executor can reach
-    it). Only when the session names none, as in local runs and tests, a fresh local folder is
-    created and registered as the checkpoint folder.
+    it), and a session without one is refused. In local runs and tests a fresh local folder is
+    created instead and registered as the checkpoint folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +50,8 @@ def work_root(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-"))
     return sc.getCheckpointDir().rstrip("/")

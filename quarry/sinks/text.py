@@ -30,15 +30,15 @@ def read_text_tsv(spark: SparkSession, path: str, key: str = "key", value: str =
     """Read ``key<TAB>value`` lines back; the value is the text after the last tab."""
     lines = spark.read.text(path)
     return lines.select(
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1).alias(key),
-        F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2).alias(value),
+        F.regexp_extract("value", r"(?s)\A(.*)\t([^\t]*)\z", 1).alias(key),
+        F.regexp_extract("value", r"(?s)\A(.*)\t([^\t]*)\z", 2).alias(value),
         F.col("_metadata.file_name").alias("_file"),
     )
 
 
 def read_text_tuple(spark: SparkSession, path: str, key: str = "key", value: str = "value") -> DataFrame:
     """Read ``(key,value)`` lines back; the value is the text after the last comma."""
-    pattern = r"^\((.*),([^,]*)\)$"
+    pattern = r"(?s)\A\((.*),([^,]*)\)\z"
     return spark.read.text(path).select(
         F.regexp_extract("value", pattern, 1).alias(key),
         F.regexp_extract("value", pattern, 2).alias(value),

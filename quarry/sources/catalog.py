@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.functions.shop import SHOP_FIELDS
+from quarry.operators.shop import typed_shop_events
 
-# Typed columns of the raw nine-field shop table.
-SHOP_EVENTS_DDL = (
-    "event_time TIMESTAMP, event_type STRING, product_id STRING, category_id STRING, category_code STRING, "
-    "brand STRING, price DOUBLE, user_id STRING, user_session STRING"
-)
-# The same nine fields with the default names of a headerless CSV.
+# The nine fields of a shop file with the default names of a headerless CSV.
 DEFAULT_NAMES_DDL = ", ".join(f"_c{i} STRING" for i in range(len(SHOP_FIELDS)))
 
 
@@ -44,24 +40,16 @@ def register_delimited_table(
 
 
 def register_shop_events_table(spark: SparkSession, name: str, location: str) -> DataFrame:
-    """Typed nine-column table over comma-separated shop files at any depth under
-    ``location``, split on every comma.
+    """Typed nine-column view ``name`` over comma-separated shop files at any depth under
+    ``location``, one row per non-empty line, split on every comma.
 
-    Quoting is off; absent or empty fields are NULL; extra fields are ignored; event times with
-    a space or 'T' and an optional ' UTC' are read as UTC; prices that are not numbers are NULL.
+    Absent or empty fields are NULL; extra fields are ignored; event times with a space or 'T' and an
+    optional ' UTC' are read as UTC; prices that are not numbers are NULL. These are the library's own
+    rules: a typed file table would also take texts such as '12d' for numbers.
     """
-    options = {
-        "sep": ",",
-        "quote": "",
-        "recursiveFileLookup": "true",
-        "header": "false",
-        "mode": "PERMISSIVE",
-        "timestampFormat": "yyyy-MM-dd[' ']['T']HH:mm:ss[' UTC']",
-        "timeZone": "UTC",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-    }
-    return register_delimited_table(spark, name, location, SHOP_EVENTS_DDL, options)
+    lines = spark.read.option("recursiveFileLookup", "true").text(location)
+    typed_shop_events(lines.withColumnRenamed("value", "line")).createOrReplaceTempView(name)
+    return spark.table(name)
 
 
 def register_default_names_table(spark: SparkSession, name: str, location: str) -> DataFrame:

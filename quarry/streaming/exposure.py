@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.accounts import ACCOUNT_SCHEMA_DDL, CSV_OPTIONS, INDEX_FIELDS, dataset_name
 from quarry.sources.files import source_path
+from quarry.streaming.wordcount import MAX_FILE_AGE
 
 
 def stream_account_records(
@@ -25,7 +26,7 @@ def stream_account_records(
     """Streaming account records of CSV files arriving under ``in_dir`` (a folder or a glob such
     as ``leaks/*``): the nine fields, ``path`` relative to ``root`` and ``database_name`` by file
     stem."""
-    reader = spark.readStream.schema(ACCOUNT_SCHEMA_DDL).options(**CSV_OPTIONS, header="true")
+    reader = spark.readStream.schema(ACCOUNT_SCHEMA_DDL).options(**CSV_OPTIONS, header="true", maxFileAge=MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = source_path(root or in_dir)

@@ -7,6 +7,7 @@ import csv
 import pyarrow.parquet as pq
 import pytest
 from conftest import duck_rows, rows_of
+from pyspark.sql import functions as F
 
 from quarry.operators import exposure as ops
 from quarry.plans import exposure
@@ -105,6 +106,7 @@ def test_password_reuse_and_timeline(spark, sf001, edge_lines):
         if r["email"] is not None and r["password"] is not None:
             s, n = seen.get((r["email"], r["password"]), (set(), 0))
             seen[(r["email"], r["password"])] = (s | {r["folder"]}, n + 1)
+    assert seen.pop(("email", "password"))  # header lines repeated inside files
     expected = {k: (len(s), n) for k, (s, n) in seen.items() if len(s) >= 2}
     got = {(r.email, r.password): (r.n_datasets, r.n_records) for r in exposure.password_reuse(spark, sf001).collect()}
     assert got == expected
@@ -119,7 +121,7 @@ def test_lookup_recovers_from_a_cut_short_index_build(spark, edge_lines, tmp_dir
 
     data_dir = f"{tmp_dir}/tables"
     edge_lines.write.parquet(f"{data_dir}/dump_lines.parquet")
-    stable = derived_dir(spark, data_dir, "exposure_keyed")
+    stable = derived_dir(spark, data_dir, "dump_lines", "exposure_keyed")
     # a build that stopped after leaving part of the emails table behind
     os.makedirs(f"{stable.removeprefix('file:')}/emails", exist_ok=True)
     with open(f"{stable.removeprefix('file:')}/emails/part-00000.parquet", "w") as f:
@@ -141,7 +143,7 @@ def test_report_batch_matches_brute_force(spark, sf001):
     for cid, f, v in zip(checks.check_id, checks.field, checks.value):
         valid = f in ("email", "password") and v is not None
         names = sorted(by_value.get((f, v), [])) if valid else []
-        expected[cid] = (valid, len(names) > 0, len(names), ",".join(names))
+        expected[cid] = (valid, len(names) > 0, len(names), ",".join(f"{n}={names.count(n)}" for n in sorted(set(names))))
     got = {r.check_id: (r.valid, r.exposed, r.n_breaches, r.breaches) for r in exposure.exposure_report_batch(spark, sf001).collect()}
     assert got == expected
 
@@ -257,3 +259,19 @@ def test_remaining_exposure_jobs_match_brute_force(spark, sf001):
 
     same(exposure.dump_line_quarantine(spark, sf001),
          [(p, n, reason(x)) for p, n, x in zip(dl.path, dl.line_no, dl.line) if n > 1 and reason(x)])
+
+
+def test_lookups_follow_a_replaced_table(spark, edge_lines, tmp_dir):
+    data_dir = f"{tmp_dir}/tables"
+    edge_lines.write.parquet(f"{data_dir}/dump_lines.parquet")
+    find = lambda value: exposure.lookup_exposure(spark, data_dir, "email", value).count()
+    assert find("ann@example.test") > 0 and find("new@example.test") == 0
+    changed = edge_lines.withColumn("line", F.replace("line", F.lit("ann@"), F.lit("new@"))).checkpoint()
+    changed.write.mode("overwrite").parquet(f"{data_dir}/dump_lines.parquet")
+    assert find("ann@example.test") == 0 and find("new@example.test") > 0
+
+
+def test_text_lookup_matches_the_whole_value(spark, tmp_dir):
+    spark.createDataFrame([("a@x\ty\tset1",), ("a@x\tset2",)], "value string").write.text(f"{tmp_dir}/index")
+    found = lambda value: [r.database_name for r in exposure.find_in_text_index(spark, f"{tmp_dir}/index", value).collect()]
+    assert found("a@x") == ["set2"] and found("a@x\ty") == ["set1"]

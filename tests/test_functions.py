@@ -58,12 +58,18 @@ def test_category_key_and_levels(spark):
 
 
 def test_price_rules(spark):
-    texts = ["", " 9.99", "1e3", "12", "abc", "N/A", "-", "5.", ".5", "+2.50"]
+    texts = ["", " 9.99", "1e3", "12", "abc", "N/A", "-", "5.", ".5", "+2.50", "\t7", "12d", "NaN", "1e25", "0.000000001"]
     df = spark.createDataFrame([(t,) for t in texts], "p string")
-    got = df.select(S.price_is_valid(F.col("p")), S.price_decimal(F.col("p"))).collect()
+    price = S.price_parts(F.col("p"))
+    got = df.select(S.price_is_valid(F.col("p")), price["exact"], price["rest"], S.price_number(F.col("p"), empty=None)).collect()
     valid = [r[0] for r in got]
-    assert valid == [True, True, True, True, False, False, False, True, True, True]
-    assert got[1][1] == Decimal("9.99") and got[2][1] == Decimal("1000") and got[0][1] == 0
+    assert valid == [True, True, True, True, False, False, False, True, True, True, True, False, False, True, True]
+    assert [r[1] for r in got[:4]] == [0, Decimal("9.99"), 1000, 12] and got[10][1] == 7 and all(r[2] is None for r in got[:13])
+    # prices that the decimal type can't hold are kept as DOUBLE
+    assert [tuple(r)[1:] for r in got[13:]] == [(None, 1e25, 1e25), (None, 1e-9, 1e-9)]
+    assert [r[3] for r in got[:5]] == [None, 9.99, 1000, 12, None]
+    total = df.select(price.alias("price")).agg(S.price_total()).first()[0]
+    assert total == 1e25 + 2031.99
 
 
 def test_event_time_parsing(spark):
@@ -115,13 +121,13 @@ def test_uniform_is_md5_of_seed_name_and_id(spark):
         assert r[0] == h / 2**32 * 2 - 1
 
 
-def test_case_and_strict_price(spark):
-    import pytest
-    from pyspark.errors import PySparkException
-
+def test_case(spark):
     assert one(spark, T.normalize_case(F.col("s"), "upper"), "straße") == "STRASSE"
     assert one(spark, T.normalize_case(F.col("s"), "lower"), "İ") == "i̇"
-    assert one(spark, S.parse_price(F.col("s"), strict=True), " 1e3") == Decimal("1000")
-    assert one(spark, S.parse_price(F.col("s")), "abc") is None
-    with pytest.raises(PySparkException):
-        one(spark, S.parse_price(F.col("s"), strict=True), "abc")
+
+
+def test_quotes_open_at_the_start_of_a_field(spark):
+    from quarry.functions.accounts import csv_field_count
+
+    for line, n in (('a,"b, c",d', 3), ('5" x,b,6" y,d', 4), ('"a ""b"", c",d', 2), ('"",,"x"', 3)):
+        assert one(spark, csv_field_count(F.col("s")), line) == n, line

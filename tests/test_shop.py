@@ -117,3 +117,11 @@ def test_subcategory_totals_match_enriched_rows(spark, sf001):
     counts = {(r.category_general, r.subcategory): r.n_events for r in shop.category_subcategory_totals(spark, sf001).collect()}
     direct = enriched.groupBy("category_general", "subcategory").count().collect()
     assert counts == {(r.category_general, r.subcategory): r["count"] for r in direct}
+
+
+def test_header_lines_are_no_sessions_or_products(spark):
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    rows = [header, "t,view,1,2,a.b,x,1,u,s1", "t,CART,1,2,a.b,x,1,u,s1", "t,view,3,2,a.b,x,12,50,u,s2", "t,view,3,2,a.b,x,1,u,", ""]
+    lines = spark.createDataFrame([("shop/2026-Oct/e.csv", i + 1, r) for i, r in enumerate(rows)], "path string, line_no long, line string")
+    assert [tuple(r) for r in ops.session_funnel(lines).collect()] == [("2026-Oct", 1, 1, 1, 0)]
+    assert [tuple(r) for r in ops.top_products_by_events(lines).collect()] == [("2026-Oct", 1, "1", 2), ("2026-Oct", 2, "3", 2)]

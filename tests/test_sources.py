@@ -88,3 +88,13 @@ def test_delimited_csv_and_small_file_readers(spark, tmp_dir):
     assert sorted((r.offset, r.line) for r in scan_small_files(spark, f"{tmp_dir}/small").collect()) == [
         (0, "ab"), (4, "ż"), (7, ""), (8, "last")
     ]
+
+
+def test_text_pairs_read_back_unchanged(spark, tmp_dir):
+    from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
+
+    keys = ["a\x85b", "a\u2028b", "\u2029", "a\tb", "a,b", "(a)", ""]
+    df = spark.createDataFrame([(k, i) for i, k in enumerate(keys)], "k string, v int")
+    for name, sink, read in (("tsv", sink_text_tsv, read_text_tsv), ("tuple", sink_text_tuple, read_text_tuple)):
+        sink(df, "k", "v", f"{tmp_dir}/{name}")
+        assert {(r.key, r.value) for r in read(spark, f"{tmp_dir}/{name}").collect()} == {(k, str(i)) for i, k in enumerate(keys)}
