@@ -35,7 +35,9 @@ from pyspark.sql import functions as F
 from quarry.llm.common import read_table, stored
 from quarry.session import new_output_dir
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 1_000_000
+SENTENCE_MARKS = ".,!?;:"
+WORDS_AT_ONCE = 500
 NO_ID = -(1 << 63)
 SHARDS = "shard bigint, path string, width int, n_docs bigint, n_tokens bigint"
 
@@ -43,8 +45,9 @@ SHARDS = "shard bigint, path string, width int, n_docs bigint, n_tokens bigint"
 class Encoder:
     """A tokenizer's ids for batches of texts.
 
-    With ``by_word``, texts are cut at ASCII white space and each distinct word is encoded once. That gives
-    the same ids if the tokenizer drops white space and never joins words across it.
+    With ``by_word``, texts are cut at ASCII white space and each distinct word is encoded once, whatever its
+    case and the marks behind it. That gives the same ids if the tokenizer drops white space, lower-cases, and keeps
+    letters and digits apart from other characters.
     """
 
     def __init__(self, path: str, by_word: bool):
@@ -54,12 +57,39 @@ class Encoder:
         self.width = 2 if self.tokenizer.get_vocab_size() <= 1 << 16 else 4
         self.by_word = by_word
         self.known: dict[str, bytes] = {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self.tokenizer.get_vocab().items() if suffix else ()
+        self.word_ends = {i for token, i in vocabulary if token.endswith(suffix)}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         code = "H" if self.width == 2 else "I"
         for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield array(code, found.ids).tobytes()
 
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word with its ids. Words of letters alone are encoded many at a time and told apart by
+        the ids that end a word, if the vocabulary marks them."""
+        code = "H" if self.width == 2 else "I"
+        letters = [w for w in words if self.word_ends and w.isalpha()]
+        groups = [letters[at : at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
+        rest = [w for w in words if not (self.word_ends and w.isalpha())]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False), strict=True):
+            ids = array(code, found.ids)
+            ends = [0, *(k for k, i in enumerate(ids, 1) if i in self.word_ends)]
+            if len(ends) == len(group) + 1:
+                yield from zip(group, [ids[a:b].tobytes() for a, b in itertools.pairwise(ends)], strict=True)
+            else:
+                rest += group
+        yield from zip(rest, self._encode(rest), strict=True)
+
+    @staticmethod
+    def _parted(word: str) -> tuple[str, str]:
+        """The word and the marks behind it. A '<' may start a special token, whose case counts."""
+        if word.isascii() and "<" not in word:
+            word = word.lower()
+        stem = word.rstrip(SENTENCE_MARKS)
+        return (stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, "")
+
     def __call__(self, texts: pa.Array) -> list[bytes]:
         texts = texts.fill_null("")
         if not self.by_word:
@@ -69,9 +99,10 @@ class Encoder:
         distinct = words.dictionary.to_pylist()
         if len(self.known) > CACHED_WORDS:
             self.known = {}
-        new = [w for w in distinct if w not in self.known]
-        self.known.update(zip(new, self._encode(new), strict=True))
-        ids = [self.known[w] for w in distinct]
+        parted = [self._parted(w) for w in distinct]
+        new = list({w for pair in parted for w in pair} - self.known.keys())
+        self.known.update(self._encode_words(new))
+        ids = [self.known[word] + self.known[marks] for word, marks in parted]
         index = words.indices.to_numpy(zero_copy_only=False).tolist()
         ends = np.cumsum(pc.list_value_length(split).to_numpy(zero_copy_only=False)).tolist()
         return [b"".join([ids[k] for k in index[a:b]]) for a, b in itertools.pairwise([0, *ends])]
@@ -108,8 +139,8 @@ def write_tokens(
         name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}-{uuid.uuid4().hex[:8]}"
         with files.open_output_stream(f"{folder}/{name}.bin") as out:
             for batch in batches:
-                for at in range(0, batch.num_rows, 1000):
-                    part = batch.slice(at, 1000)
+                for at in range(0, batch.num_rows, 2000):
+                    part = batch.slice(at, 2000)
                     for tokens in encode(part.column(1)):
                         out.write(tokens + end)
                         lengths.append(len(tokens) // encode.width + 1)
