@@ -62,6 +62,13 @@ class SizeClasses:
         largest = int(self.starts[k + 1]) - 1
         return 2 * largest * (100 - self.percent) // (100 + self.percent)
 
+    def blocks(self, k: int, attempt: int) -> int:
+        """Column blocks for sets of class ``k``: more than the shingles in which they may differ, with room
+        for the blocks that the smallest of them leaves empty, and more at each further attempt."""
+        least = self.differences(k) + 1
+        smallest = self.percent * int(self.starts[k]) / 100
+        return int((least + int(2 * least * np.exp(-smallest / least) + 0.5)) * 1.5**attempt) + attempt
+
     def of(self, size: int) -> list[int]:
         """The set's own class, and those of larger sets that it may be linked with."""
         k = int(np.searchsorted(self.starts, size, side="right")) - 1
@@ -74,21 +81,22 @@ class SizeClasses:
 def block_keys(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
     """Keys of the non-empty column blocks of a set. Any two sets that reach the similarity share one.
 
-    Of ``differences + 1 + extra`` blocks, more than ``extra`` agree. If that many may be empty, blocks
-    are cut again with a larger ``extra`` until a filled block must agree.
+    Blocks that hold a differing shingle are at most ``differences``, so a set with more filled blocks has one
+    that agrees. A set with fewer is cut again into more blocks. Of two sets, the one that needs
+    fewer attempts finds the other, which has made them all.
     """
     keys = []
     for k in classes.of(len(shingles)) if len(shingles) else []:
-        most, extra = classes.differences(k), 0
+        most, attempt = classes.differences(k), 0
         while True:
-            n_blocks = np.uint64(most + 1 + extra)
+            n_blocks = np.uint64(classes.blocks(k, attempt))
             block = ((shingles >> np.uint64(32)) * n_blocks) >> np.uint64(32)
             first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
             content = np.add.reduceat(mix(shingles), first)
-            keys.append(mix(content + mix(block[first] + np.uint64((k << 40) + (extra << 32) + 1))))
+            keys.append(mix(content + mix(block[first] + np.uint64((k << 40) + (attempt << 32) + 1))))
             if len(first) > most:
                 break
-            extra += 1
+            attempt += 1
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 

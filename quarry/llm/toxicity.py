@@ -23,7 +23,7 @@ LENGTHS = (4, 6)
 FEATURE_BITS = 20  # the model is an array of this size, whatever the corpus
 SMOOTHING = 20  # texts added to both classes in proportion to their sizes
 LEAST_RATIO = 0.7  # n-grams that say less about a class are left out
-SAMPLE_TEXTS = 10_000  # labelled texts, at most, that the regression learns from
+SAMPLE_TEXTS = 6_000  # labelled texts, at most, that the regression learns from
 
 
 def features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,9 +63,9 @@ def log_count_ratios(labelled: DataFrame) -> np.ndarray:
                     feature, text = distinct(*found)
                     np.add.at(totals, (labels[at + text], feature), 1)
         label, feature = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(feature), pa.array(totals[label, feature])], ["label", "feature", "n"])
+        yield pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int32)) for x in (label, feature, totals[label, feature]))], ["label", "feature", "n"])
 
-    rows = labelled.mapInArrow(count, "label bigint, feature bigint, n bigint").groupBy("label", "feature").agg(F.sum("n").alias("n")).toPandas()
+    rows = labelled.mapInArrow(count, "label int, feature int, n int").groupBy("label", "feature").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros((2, (1 << FEATURE_BITS) + 1))
     counts[rows["label"], rows["feature"]] = rows["n"]
     texts = np.maximum(counts[:, -1:], 1)
@@ -126,18 +126,18 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "toxic") ->
                     feature, text = distinct(feature[told], text[told])
                     for i, found in enumerate(np.split(feature, np.searchsorted(text, np.arange(1, len(part))))):
                         out[at + i] += found.tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(out, pa.list_(pa.int64()))], ["label", "features"])
+            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(out, pa.list_(pa.int32()))], ["label", "features"])
 
     # the sample takes the rows of least hash, so it is the same on every run
-    sample = labelled.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).mapInArrow(sparse, "label bigint, features array<bigint>").toPandas()
+    sample = labelled.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).mapInArrow(sparse, "label bigint, features array<int>").toPandas()
     labels = sample["label"].to_numpy(float)
     if len(set(labels)) < 2:
         share = labels.mean() if len(labels) else 0.0
         return Classifier(np.zeros_like(ratios), 60.0 * share - 30)
-    row = np.repeat(np.arange(len(labels)), sample["features"].map(len))
-    told, column = np.unique(np.concatenate([np.asarray(f, np.int64) for f in sample["features"]]), return_inverse=True)
+    row = np.repeat(np.arange(len(labels), dtype=np.int32), sample["features"].map(len))
+    told, column = np.unique(np.concatenate([np.asarray(f, np.int32) for f in sample["features"]]), return_inverse=True)
     weights = np.zeros_like(ratios)
-    learned, bias = fit_logistic(row, column, ratios[told][column].astype(float), labels)
+    learned, bias = fit_logistic(row, column, ratios[told][column], labels)
     weights[told] = learned[: len(told)] * ratios[told]
     return Classifier(weights, bias)
 

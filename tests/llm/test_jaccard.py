@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from quarry.llm import jaccard
@@ -66,3 +67,15 @@ def test_long_path_is_one_component(spark):
 
 def test_empty_table(make_docs):
     assert similar_groups(make_docs([])).collect() == []
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_keys_grow_in_proportion_and_link_similar_sets(percent):
+    rng, classes = np.random.default_rng(3), jaccard.SizeClasses(percent)
+    for size in (3, 10, 40, 300, 20_000):
+        for _ in range(20 if size < 1000 else 2):
+            a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+            differ = size * (100 - percent) // (100 + percent)  # replaced on either side
+            b = np.unique(np.concatenate([a[rng.permutation(size)[differ:]], rng.integers(0, 1 << 63, differ, dtype=np.uint64)]))
+            keys = jaccard.block_keys(a, classes), jaccard.block_keys(b, classes)
+            assert len(np.intersect1d(*keys)) and len(keys[0]) <= 3 * size + 3
