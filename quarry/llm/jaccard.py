@@ -3,11 +3,12 @@
 Documents are the rows and n-grams the columns of a sparse incidence matrix; its product with its own
 transpose holds the overlap of every pair. Most of that product is never formed:
 
-1. Two sets of ``a <= b`` shingles that reach the similarity differ in a bounded number of
-   shingles, which depends on ``b`` alone. With more column blocks than that bound, at least one
-   block of the two rows is identical. Each row therefore emits one key per column block of its
-   size class, and only rows that share a key can be linked. A passage that many documents share
-   mixes with their other words inside the blocks, so it makes no hot key.
+1. Two rows of the similarity ``t`` have at least ``t`` times the larger row's columns in common. With
+   the columns of each row ordered from rare to frequent, they then share one of the first
+   ``1 - t`` of both. Only rows that share such a column can be linked. A passage that many documents
+   share is frequent, so it comes after their own words and brings them together only where it is most of both.
+   The order comes from counts over all rows, in counters of a fixed number that shingles share; how well
+   they tell shingles apart decides the work, never the result.
 2. Rows that share keys, directly or through others, form a cluster. Within a cluster the product is
    computed tile by tile: a dense block of rows times another, adding up overlaps over the columns, with
    pairs below the size-derived bound discarded. A large cluster is spread over many tasks, one
@@ -33,6 +34,9 @@ from quarry.llm.wordhash import mix, shingle_hashes, text_bytes, word_hashes
 
 TILE_ROWS = 512
 COLUMNS_AT_ONCE = 4096
+CELLS = 1 << 25  # counters of shingles, a byte each: what a task and a broadcast hold
+CELL_SHIFT = np.uint64(64 - 25)
+SLICE = 1 << 14
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -47,57 +51,53 @@ def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
         at = end
 
 
-class SizeClasses:
-    """Set sizes in classes, and for each class the number of shingles in which two linked sets may
-    differ when the larger one belongs to it. ``percent`` is the least similarity in percent."""
+def shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """How many rows hold each shingle, as ``CELLS`` counters that shingles share by their hash.
 
-    def __init__(self, percent: int):
-        self.percent = percent
-        starts = [1]
-        while starts[-1] < 1 << 40:
-            starts.append(max(starts[-1] + 1, starts[-1] * 7 // 5))
-        self.starts = np.array(starts)
+    Every counter is at least the number of rows of each of its shingles, up to a ceiling. Tasks send
+    their counters in slices, which are added up where they meet.
+    """
 
-    def differences(self, k: int) -> int:
-        largest = int(self.starts[k + 1]) - 1
-        return 2 * largest * (100 - self.percent) // (100 + self.percent)
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(CELLS, np.uint8)
+        for batch in batches:
+            for s in shingle_sets(batch.column(0), words):
+                cells, n = np.unique(s >> CELL_SHIFT, return_counts=True)
+                counts[cells] = np.minimum(counts[cells] + n, 255)
+        slices = counts.reshape(-1, SLICE)
+        used = np.flatnonzero(slices.any(axis=1))
+        for at in range(0, len(used), 256):
+            part = used[at : at + 256]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(part, pa.int32()), pa.array([slices[i].tobytes() for i in part], pa.binary())], ["slice", "counts"]
+            )
 
-    def blocks(self, k: int, attempt: int) -> int:
-        """Column blocks for sets of class ``k``: more than the shingles in which they may differ, with room
-        for the blocks that the smallest of them leaves empty, and more at each further attempt."""
-        least = self.differences(k) + 1
-        smallest = self.percent * int(self.starts[k]) / 100
-        return int((least + int(2 * least * np.exp(-smallest / least) + 0.5)) * 1.5**attempt) + attempt
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total = sums.setdefault(i, np.zeros(SLICE, np.uint32))
+                total += np.frombuffer(counts.as_buffer(), np.uint8)
+        levels = [np.ceil(8 * np.log2(np.maximum(total, 1))).astype(np.uint8).tobytes() for total in sums.values()]
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array(levels, pa.binary())], ["slice", "counts"])
 
-    def of(self, size: int) -> list[int]:
-        """The set's own class, and those of larger sets that it may be linked with."""
-        k = int(np.searchsorted(self.starts, size, side="right")) - 1
-        out = [k]
-        while size * 100 >= self.percent * int(self.starts[out[-1] + 1]):
-            out.append(out[-1] + 1)
-        return out
+    schema = "slice int, counts binary"
+    out = np.zeros((CELLS // SLICE, SLICE), np.uint8)
+    for i, levels in texts.select("text").mapInArrow(counted, schema).repartition("slice").mapInArrow(added, schema).collect():
+        out[i] = np.frombuffer(levels, np.uint8)
+    return out.reshape(-1)
 
 
-def block_keys(shingles: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """Keys of the non-empty column blocks of a set. Any two sets that reach the similarity share one.
+def rare_shingles(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
+    """The rarest shingles of a set, as many as it takes for any two sets that reach the similarity to share one.
 
-    Blocks that hold a differing shingle are at most ``differences``, so a set with more filled blocks has one
-    that agrees. A set with fewer is cut again into more blocks. Of two sets, the one that needs
-    fewer attempts finds the other, which has made them all.
+    Linked sets have at least ``percent`` percent of the larger one in common, so the first common shingle in
+    the order of rarity comes before that many last ones. Shingles of one row alone are left out.
     """
-    keys = []
-    for k in classes.of(len(shingles)) if len(shingles) else []:
-        most, attempt = classes.differences(k), 0
-        while True:
-            n_blocks = np.uint64(classes.blocks(k, attempt))
-            block = ((shingles >> np.uint64(32)) * n_blocks) >> np.uint64(32)
-            first = np.flatnonzero(np.concatenate([[True], block[1:] != block[:-1]]))
-            content = np.add.reduceat(mix(shingles), first)
-            keys.append(mix(content + mix(block[first] + np.uint64((k << 40) + (attempt << 32) + 1))))
-            if len(first) > most:
-                break
-            attempt += 1
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+    level = levels[shingles >> CELL_SHIFT]
+    rarest = np.argsort((level.astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)), kind="stable")
+    rarest = rarest[: len(shingles) - -(-percent * len(shingles) // 100) + 1]
+    return shingles[rarest[level[rarest] > 0]]
 
 
 def linked_rows(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,7 +142,8 @@ def similar_groups(
     equal ids are linked only by their texts. A row without an id joins the component of a row with the same
     shingles, and is linked with nothing if there is none.
     """
-    classes = SizeClasses(percent)
+    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
+    levels = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, words))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,13 +151,12 @@ def similar_groups(
             for s in shingle_sets(batch.column(1), words):
                 size.append(len(s))
                 set_id.append(int((mix(s).sum(dtype=np.uint64) + np.uint64(len(s))).view(np.int64)) if len(s) else None)
-                keys.append(block_keys(s, classes).view(np.int64))
+                keys.append(rare_shingles(s, levels.value, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(set_id, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
                 ["id", "n_shingles", "set_id", "keys"],
             )
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     rows = stored(
         texts.mapInArrow(keyed, "id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"), "shingle-keys"
     )

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import jaccard
@@ -70,12 +71,22 @@ def test_empty_table(make_docs):
 
 
 @pytest.mark.parametrize("percent", [80, 90])
-def test_keys_grow_in_proportion_and_link_similar_sets(percent):
-    rng, classes = np.random.default_rng(3), jaccard.SizeClasses(percent)
-    for size in (3, 10, 40, 300, 20_000):
+def test_linked_sets_share_a_rare_shingle(percent):
+    rng = np.random.default_rng(3)
+    levels = rng.integers(1, 9, jaccard.CELLS, dtype=np.uint8)
+    for size in (1, 3, 10, 40, 300, 20_000):
         for _ in range(20 if size < 1000 else 2):
             a = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
             differ = size * (100 - percent) // (100 + percent)  # replaced on either side
             b = np.unique(np.concatenate([a[rng.permutation(size)[differ:]], rng.integers(0, 1 << 63, differ, dtype=np.uint64)]))
-            keys = jaccard.block_keys(a, classes), jaccard.block_keys(b, classes)
-            assert len(np.intersect1d(*keys)) and len(keys[0]) <= 3 * size + 3
+            keys = jaccard.rare_shingles(a, levels, percent), jaccard.rare_shingles(b, levels, percent)
+            assert len(np.intersect1d(*keys)) and len(keys[0]) <= size * (100 - percent) / 100 + 1
+
+
+def test_shared_passage_does_not_bring_documents_together(make_docs):
+    rng = random.Random(5)
+    passage = " ".join(f"p{i}" for i in range(50))
+    texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(30)) + " " + passage for _ in range(60)]
+    levels = jaccard.shingle_counts(make_docs(list(enumerate(texts))), 5)
+    for shingles in jaccard.shingle_sets(pa.array(texts), 5):
+        assert not len(jaccard.rare_shingles(shingles, levels, 80))
