@@ -4,13 +4,15 @@ per-dataset folders, and Parquet with a given schema."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quarry.functions.accounts import ACCOUNT_SCHEMA_DDL, CSV_OPTIONS, dataset_name
-from quarry.sinks.tables import CSV_READ_OPTIONS
 from quarry.sources.files import source_path
 
 
@@ -24,19 +26,44 @@ def scan_delimited(spark: SparkSession, path: str, names: list[str], sep: str =
     return lines.select(*[F.get(parts, i).alias(n) for i, n in enumerate(names)])
 
 
-def scan_csv(spark: SparkSession, folder: str, schema: StructType | str, pattern: str = "*.csv") -> DataFrame:
+def without_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop the first line of every file from ``(path, first_split, value)`` rows in reading order."""
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        first_split = batch.column(1)
+        file = pc.if_else(first_split, batch.column(0), pa.scalar(None, batch.column(0).type))
+        before = pa.concat_arrays([pa.array([last], file.type), file.slice(0, len(file) - 1)])
+        opens_file = pc.and_(first_split, pc.fill_null(pc.not_equal(file, before), True))
+        last = file[-1].as_py()
+        yield batch.filter(pc.invert(opens_file))
+
+
+def csv_records(lines: DataFrame, root: str, schema: str) -> DataFrame:
+    """Records of CSV files read with the text source, batch or stream: the fields of ``schema`` by position, plus
+    ``path`` relative to ``root``.
+
+    The first line of each file is its header, whatever it holds. (Spark's CSV reader takes the first
+    line that isn't blank, and so loses a record of a file that starts with an empty line.) Other blank lines
+    are no records. Large files are split over tasks.
+    """
+    rows = lines.select(source_path(root).alias("path"), (F.col("_metadata.file_block_start") == 0).alias("first_split"), "value")
+    rows = rows.mapInArrow(without_first_lines, "path string, first_split boolean, value string")
+    rows = rows.filter(F.col("value").rlike(r"[^\x00-\x20]"))
+    return rows.select(F.inline(F.array(F.from_csv("value", schema, CSV_OPTIONS))), "path")
+
+
+def scan_csv(spark: SparkSession, folder: str, schema: str, pattern: str = "*.csv") -> DataFrame:
     """``folder/<pattern>`` CSV files with a header line each, fields by position under a fixed
     schema, plus ``path`` relative to ``folder``.
 
-    Standard double-quote quoting; empty fields are NULL. Spark drops the first line of every
-    file as its header.
+    Standard double-quote quoting; empty fields are NULL.
     """
-    reader = spark.read.schema(schema).options(**{**CSV_READ_OPTIONS, "header": "true", "enforceSchema": "true"})
-    df = reader.csv(f"{folder.rstrip('/')}/{pattern}")
-    return df.select("*", source_path(folder).alias("path"))
+    return csv_records(spark.read.text(f"{folder.rstrip('/')}/{pattern}"), folder, schema)
 
 
-def scan_csv_nested(spark: SparkSession, root: str, schema: StructType | str) -> DataFrame:
+def scan_csv_nested(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """``root/<dataset>/<file>.csv``: one folder per dataset, several CSV files in each."""
     return scan_csv(spark, root, schema, "*/*.csv")
 
@@ -51,9 +78,8 @@ def scan_account_files(spark: SparkSession, root: str, pattern: str = "*/*.csv",
     """Leaked-account records of the CSV files under ``root`` (``<dataset>/<file>.csv`` by
     default): the nine fields, ``path`` and ``database_name``.
 
-    Spark's CSV reader drops the first line of every file as its header and splits large files
-    over several tasks, so this path scales with the data, not with the size of one file.
+    Large files are split over several tasks, so this path scales with the data, not with the size of
+    one file.
     """
-    reader = spark.read.schema(ACCOUNT_SCHEMA_DDL).options(**CSV_OPTIONS, header="true")
-    records = reader.csv(f"{root.rstrip('/')}/{pattern}").select("*", source_path(root).alias("path"))
+    records = scan_csv(spark, root, ACCOUNT_SCHEMA_DDL, pattern)
     return records.withColumn("database_name", dataset_name(F.col("path"), naming))

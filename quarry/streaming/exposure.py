@@ -1,9 +1,8 @@
 """Streaming exposure index: keep the email and password indexes current as leaked-account
 files arrive.
 
-Arriving files are read by Spark's CSV source with a header per file (its first line is
-dropped, whatever it holds) and the same quoting rules as the batch indexer; the source splits
-large files over several tasks. Datasets are named by file stem. Two queries run at the same
+Arriving files have a header each (the first line is dropped, whatever it holds) and the same
+quoting rules as in the batch indexer; large files are split over several tasks. Datasets are named by file stem. Two queries run at the same
 time, one per index, each appending Parquet with its own checkpoint. The Parquet file sink
 commits files through its own log, so readers see each file's rows once, and a restart picks up
 only files that no committed batch took.
@@ -15,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quarry.functions.accounts import ACCOUNT_SCHEMA_DDL, CSV_OPTIONS, INDEX_FIELDS, dataset_name
-from quarry.sources.files import source_path
+from quarry.functions.accounts import ACCOUNT_SCHEMA_DDL, INDEX_FIELDS, dataset_name
+from quarry.sources.delimited import csv_records
 from quarry.streaming.wordcount import MAX_FILE_AGE
 
 
@@ -26,13 +25,11 @@ def stream_account_records(
     """Streaming account records of CSV files arriving under ``in_dir`` (a folder or a glob such
     as ``leaks/*``): the nine fields, ``path`` relative to ``root`` and ``database_name`` by file
     stem."""
-    reader = spark.readStream.schema(ACCOUNT_SCHEMA_DDL).options(**CSV_OPTIONS, header="true", maxFileAge=MAX_FILE_AGE)
+    reader = spark.readStream.option("maxFileAge", MAX_FILE_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    path = source_path(root or in_dir)
-    return reader.csv(in_dir).select("*", path.alias("path")).withColumn(
-        "database_name", dataset_name(F.col("path"), "stem")
-    )
+    records = csv_records(reader.text(in_dir), root or in_dir, ACCOUNT_SCHEMA_DDL)
+    return records.withColumn("database_name", dataset_name(F.col("path"), "stem"))
 
 
 def start_exposure_index_streams(

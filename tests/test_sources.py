@@ -98,3 +98,20 @@ def test_text_pairs_read_back_unchanged(spark, tmp_dir):
     for name, sink, read in (("tsv", sink_text_tsv, read_text_tsv), ("tuple", sink_text_tuple, read_text_tuple)):
         sink(df, "k", "v", f"{tmp_dir}/{name}")
         assert {(r.key, r.value) for r in read(spark, f"{tmp_dir}/{name}").collect()} == {(k, str(i)) for i, k in enumerate(keys)}
+
+
+def test_only_the_first_line_of_a_csv_file_is_its_header(spark, tmp_dir):
+    from quarry.sources.delimited import scan_account_files
+
+    # made-up accounts: a file that starts with an empty line, one with a header alone, and one of several splits
+    write(f"{tmp_dir}/in/a/blank.csv", "\nAnn,ann@x.test\n\nBo,bo@x.test\n")
+    write(f"{tmp_dir}/in/a/header.csv", "name,email\n")
+    write(f"{tmp_dir}/in/b/long.csv", "name,email\n" + "".join(f"n{i},e{i}@x.test\n" for i in range(5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        got = scan_account_files(spark, f"{tmp_dir}/in").select("database_name", "email").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    expected = [("blank", "ann@x.test"), ("blank", "bo@x.test")] + [("long", f"e{i}@x.test") for i in range(5000)]
+    assert sorted(map(tuple, got)) == sorted(expected)
