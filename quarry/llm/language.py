@@ -1,11 +1,12 @@
 """Language identification by character language models, one per language.
 
 Each model is an interpolated Kneser-Ney model over letters and word boundaries. Its character n-grams are
-counted over all training texts by Spark; the models are small tables by nature, since letters
-combine in few ways. A text gets the language whose model has the lowest cross-entropy per character. Texts that
+counted over all training texts by Spark. Letters of most scripts combine in few ways, so the models are mostly
+small enough to send to every task. Larger ones stay in Spark's tables, and the texts ask them for the n-grams that
+they hold; both ways give the same result. A text gets the language whose model has the lowest cross-entropy per character. Texts that
 fit no model as well as nearly all training texts fit theirs are marked as not accepted.
 
-The tables are arrays sorted by hash, searched from an index over the leading bits. All languages share one
+Models in memory are arrays sorted by hash, searched from an index over the leading bits. All languages share one
 table for each n-gram length, with one column of log probabilities per language.
 """
 
@@ -18,16 +19,18 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from quarry.llm.common import held_out, read_table
+from quarry.llm.common import held_out, read_table, stored
 from quarry.llm.wordhash import mix
 
 ORDER = 4
-# N-grams kept in the models, the most frequent ones of all languages together; about 100 MB of tables.
+# Models of up to so many n-grams are held in memory, about 100 MB; larger ones stay in tables.
 MODEL_GRAMS = 2_000_000
-CALIBRATION_TEXTS = 4_000  # training texts, at most, that set the limit of acceptance
+FOUND = "lang_pred string, score double, entropy double, accepted boolean"
 CHARACTERS_AT_ONCE = 1 << 20
 BOUNDARY, START = 1, 2  # symbols for a run of characters other than letters, and for what is before a text
 
@@ -183,47 +186,125 @@ def gram_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang")
     return rows.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
-def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Models | None:
-    """Models of all languages of ``docs``, or None if no text has a language and a letter."""
-    counts = gram_counts(docs, text_col, lang_col).orderBy(F.desc("n"), "lang", "gram").limit(MODEL_GRAMS).toPandas()
-    if counts.empty:
-        return None
-    models = Models.fit(counts)
-    sample = docs.select(F.col(text_col).alias("text")).filter("text is not null").limit(CALIBRATION_TEXTS)
+@dataclass
+class ModelTables:
+    """The same models as ``Models`` for any number of n-grams, in stored tables."""
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_arrays([pa.array(models.entropies(batch.column(0).to_pylist()).min(axis=1))], ["entropy"])
+    languages: list[str]
+    levels: list[tuple[DataFrame, DataFrame, DataFrame]]  # n-grams, contexts and discounts, by n-gram length from 1
+    floor: float
+    limit: float = float("inf")
 
-    fits = sample.mapInArrow(best, "entropy double").filter("not isnan(entropy)").agg(F.percentile("entropy", 0.995)).first()[0]
+    @classmethod
+    def fit(cls, counts: DataFrame) -> ModelTables:
+        """Models from a stored table of ``lang``, ``gram`` and ``n``."""
+        levels = []
+        for length in range(ORDER, 0, -1):
+            once, twice = (F.greatest(F.lit(1), F.count_if(F.col("n") == k)) for k in (1, 2))
+            discounts = stored(counts.groupBy("lang").agg((once / (once + 2 * twice)).alias("discount")), "gram-discounts")
+            contexts = counts.groupBy("lang", F.shiftrightunsigned("gram", 16).alias("context"))
+            contexts = stored(contexts.agg(F.sum("n").alias("total"), F.count("n").alias("followers")), "gram-contexts")
+            levels.insert(0, (counts, contexts, discounts))
+            if length > 1:
+                # a shorter n-gram counts the different symbols before it
+                shorter = F.col("gram").bitwiseAND((1 << 16 * (length - 1)) - 1)
+                counts = stored(counts.groupBy("lang", shorter.alias("gram")).agg(F.count("n").alias("n")), "shorter-grams")
+        languages = sorted(row.lang for row in levels[0][2].collect())
+        return cls(languages, levels, -float(np.log(counts.select("gram").distinct().count() + 1)))
+
+    def log_probabilities(self, asked: DataFrame) -> DataFrame:
+        """``(gram, logs)`` for every different ``gram`` of ``asked``: the log probability of its last symbol in each language."""
+        lower = None
+        for length, (counts, contexts, discounts) in enumerate(self.levels, 1):
+            gram = F.col("gram") if length == ORDER else F.col("gram").bitwiseAND((1 << 16 * length) - 1)
+            keys = asked.select(gram.alias("gram")).distinct().crossJoin(F.broadcast(discounts))
+            keys = keys.withColumn("context", F.shiftrightunsigned("gram", 16)).join(counts, ["lang", "gram"], "left")
+            keys = keys.join(contexts, ["lang", "context"], "left")
+            if lower is None:
+                keys = keys.withColumn("lower", F.lit(float(np.exp(self.floor))))
+            else:
+                keys = keys.withColumn("shorter", F.col("gram").bitwiseAND((1 << 16 * (length - 1)) - 1))
+                keys = keys.join(lower.select("lang", F.col("gram").alias("shorter"), F.col("share").alias("lower")), ["lang", "shorter"])
+            own = F.greatest(F.coalesce("n", F.lit(0)) - F.col("discount"), F.lit(0.0)) / F.coalesce("total", F.lit(1))
+            weight = F.coalesce(F.col("discount") * F.col("followers") / F.col("total"), F.lit(1.0))
+            lower = stored(keys.select("lang", "gram", (own + weight * F.col("lower")).alias("share")), "gram-shares")
+        logs = F.array_sort(F.collect_list(F.struct("lang", F.log("share").cast("float").alias("log"))))
+        return lower.groupBy("gram").agg(logs["log"].alias("logs"))
+
+    def identify(self, docs: DataFrame) -> DataFrame:
+        """``(kept, found)`` for every row of ``(kept, text)``. Texts are taken in blocks, and a block asks once for each of
+        its n-grams."""
+
+        def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            first, size = TaskContext.get().partitionId() << 32, 0
+            for batch in batches:
+                ends = size + np.cumsum([len(t or "") for t in batch.column(1).to_pylist()], dtype=np.int64)
+                size = int(ends[-1]) if len(ends) else size
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(first + ends // CHARACTERS_AT_ONCE)], ["kept", "text", "block"])
+
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows = pd.DataFrame({"block": batch.column(0).to_pylist(), "text": batch.column(1).to_pylist()})
+                for block, group in rows.groupby("block"):
+                    for _, part in slices(group["text"].tolist()):
+                        keys = np.unique(grams(part)[0]).view(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), block, np.int64)), pa.array(keys)], ["block", "gram"])
+
+        languages, floor, limit = self.languages, self.floor, self.limit
+
+        def answer(texts: pa.Table, told: pa.Table) -> pa.Table:
+            logs = told["logs"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, len(languages))
+            table = HashTable(told["gram"].to_numpy().view(np.uint64), logs)
+            models = Models(languages, [table] * ORDER, [], floor, limit)  # only whole n-grams are looked up, and all are there
+            return pa.table({"kept": texts["kept"], "found": judged(models, texts["text"].to_pylist())})
+
+        rows = stored(docs.mapInArrow(dealt, StructType([*docs.schema.fields]).add("block", LongType())), "text-blocks")
+        asked = stored(rows.select("block", "text").mapInArrow(ask, "block bigint, gram bigint").distinct(), "asked-grams")
+        told = asked.join(self.log_probabilities(asked), "gram")
+        schema = StructType([docs.schema["kept"]]).add("found", StructType.fromDDL(FOUND))
+        return rows.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(answer, schema)
+
+
+def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Models | ModelTables | None:
+    """Models of all languages of ``docs``, or None if no text has a language and a letter."""
+    counts = stored(gram_counts(docs, text_col, lang_col), "language-grams")
+    size = counts.count()
+    if not size:
+        return None
+    models = Models.fit(counts.toPandas()) if size <= MODEL_GRAMS else ModelTables.fit(counts)
+    # entropies in steps of 0.0001, so that the percentile of any number of texts comes from a short table
+    fits = identify(docs.filter(F.col(text_col).isNotNull()).limit(4_000), models, [lang_col], text_col).filter("entropy is not null").groupBy(F.round("entropy", 4).alias("entropy")).count()
+    fits = fits.agg(F.percentile("entropy", 0.995, F.col("count"))).first()[0]
     models.limit = 1.1 * fits if fits is not None else models.limit
     return models
 
 
-def identify(docs: DataFrame, models: Models | None, keep: list[str], text_col: str = "text") -> DataFrame:
+def judged(models: Models | None, texts: list[str | None]) -> pa.StructArray:
+    """The columns ``FOUND`` of each text."""
+    found = models.entropies(texts) if models else np.full((len(texts), 1), np.nan)
+    none = np.isnan(found[:, 0])
+    found[none] = 0
+    least = found.min(axis=1)
+    score = 1 / np.exp(10 * (least[:, None] - found)).sum(axis=1)
+    names = [None if n else models.languages[k] for n, k in zip(none, found.argmin(axis=1), strict=True)]
+    return pa.StructArray.from_arrays(
+        [
+            pa.array([n or "und" for n in names], pa.string()),
+            pa.array(np.where(none, 0.0, score)),
+            pa.array(least, mask=none),
+            pa.array(~none & (least <= (models.limit if models else 0))),
+        ],
+        ["lang_pred", "score", "entropy", "accepted"],
+    )
+
+
+def identify(docs: DataFrame, models: Models | ModelTables | None, keep: list[str], text_col: str = "text") -> DataFrame:
     """The columns ``keep`` with ``lang_pred``, ``score`` (0 to 1: the best language's share when all are weighted by
     their fit), ``entropy`` and ``accepted``. NULL and texts without letters are ``und`` with a score of 0, as is
     everything if there are no models. Of equally good languages the first by name wins."""
-
-    @F.arrow_udf("lang_pred string, score double, entropy double, accepted boolean")
-    def judge(texts: pa.Array) -> pa.Array:
-        values = texts.to_pylist()
-        found = models.entropies(values) if models else np.full((len(values), 1), np.nan)
-        none = np.isnan(found[:, 0])
-        found[none] = 0
-        least = found.min(axis=1)
-        score = 1 / np.exp(10 * (least[:, None] - found)).sum(axis=1)
-        names = [None if n else models.languages[k] for n, k in zip(none, found.argmin(axis=1), strict=True)]
-        return pa.StructArray.from_arrays(
-            [
-                pa.array([n or "und" for n in names], pa.string()),
-                pa.array(np.where(none, 0.0, score)),
-                pa.array(least, mask=none),
-                pa.array(~none & (least <= (models.limit if models else 0))),
-            ],
-            ["lang_pred", "score", "entropy", "accepted"],
-        )
-
+    if isinstance(models, ModelTables):
+        return models.identify(docs.select(F.struct(*keep).alias("kept"), F.col(text_col).alias("text"))).select("kept.*", "found.*")
+    judge = F.arrow_udf(lambda texts: judged(models, texts.to_pylist()), FOUND)
     return docs.select(*keep, judge(F.col(text_col)).alias("_found")).select(*keep, "_found.*")
 
 

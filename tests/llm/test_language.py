@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from quarry.llm import language
 from quarry.llm.language import ORDER, Models, document_languages, gram_counts, grams, identify, train
 
 
@@ -59,3 +60,24 @@ def test_held_out_accuracy(spark, sf001):
     rows = got.filter("held_out and lang is not null").collect()
     assert len(rows) > 100 and sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.97
     assert all(0 <= r.score <= 1 for r in rows)
+
+
+def made_up_texts(rng, letters, n):
+    return ["".join(rng.choice(letters) for _ in range(30)) for _ in range(n)]
+
+
+def test_models_of_any_size_count_every_gram(spark, monkeypatch):
+    rng = random.Random(2)
+    rows = [(i, t, lang) for lang, letters, n in (("aa", "abcde ", 60), ("bb", "cdefg ", 40), ("cc", "日本語中文 ", 3)) for i, t in enumerate(made_up_texts(rng, letters, n))]
+    docs = spark.createDataFrame([*rows, (900, None, "aa"), (901, "12", None), (902, "xyz", None)], "doc_id bigint, text string, lang string").repartition(3)
+
+    def found():
+        return sorted(identify(docs, train(docs), ["doc_id", "lang"]).collect(), key=repr)
+
+    whole = found()
+    monkeypatch.setattr(language, "MODEL_GRAMS", 20)
+    monkeypatch.setattr(language, "CHARACTERS_AT_ONCE", 500)
+    got = found()
+    assert [r[:3] + r[5:] for r in got] == [r[:3] + r[5:] for r in whole]
+    assert [r.entropy for r in got] == [r.entropy and pytest.approx(r.entropy, rel=1e-4) for r in whole]
+    assert {r.lang_pred for r in got if r.lang == "cc"} == {"cc"}
