@@ -273,7 +273,7 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> Mo
         return None
     models = Models.fit(counts.toPandas()) if size <= MODEL_GRAMS else ModelTables.fit(counts)
     # entropies in steps of 0.0001, so that the percentile of any number of texts comes from a short table
-    fits = identify(docs.filter(F.col(text_col).isNotNull()).limit(4_000), models, [lang_col], text_col).filter("entropy is not null").groupBy(F.round("entropy", 4).alias("entropy")).count()
+    fits = identify(docs, models, [lang_col], text_col).filter("entropy is not null").groupBy(F.round("entropy", 4).alias("entropy")).count()
     fits = fits.agg(F.percentile("entropy", 0.995, F.col("count"))).first()[0]
     models.limit = 1.1 * fits if fits is not None else models.limit
     return models

@@ -81,3 +81,11 @@ def test_models_of_any_size_count_every_gram(spark, monkeypatch):
     assert [r[:3] + r[5:] for r in got] == [r[:3] + r[5:] for r in whole]
     assert [r.entropy for r in got] == [r.entropy and pytest.approx(r.entropy, rel=1e-4) for r in whole]
     assert {r.lang_pred for r in got if r.lang == "cc"} == {"cc"}
+
+
+def test_all_texts_set_the_limit_of_acceptance(spark):
+    rng = random.Random(3)
+    rows = [("aaaa aaaa", "aa")] * 4100 + [(t, "bb") for t in made_up_texts(rng, "bcdefghijklmnop ", 300)]
+    docs = spark.createDataFrame(rows, "text string, lang string").coalesce(1)
+    got = identify(docs, train(docs), ["lang"]).filter("lang = 'bb'")
+    assert got.filter("accepted").count() > 290
