@@ -3,8 +3,8 @@
 ``run(spark, data_dir)`` reads the tables ``documents``, ``labels`` and ``benchmark`` of a folder and applies ``STAGES`` in
 order. Each stage gets the documents that the one before it kept; its result is written once and read
 back, so a lost executor costs no finished stage. The filtering stages return the rows they keep with all
-their columns as they are. They decide by document id: rows that repeat an id stay or go together, and
-only the first stage, which judges rows by themselves, removes rows without an id.
+their columns as they are. They decide about each row by itself, also if its id is missing or repeated. Of copies the one with the
+smallest id stays, and of rows with equal ids any one.
 """
 
 from __future__ import annotations
@@ -22,9 +22,22 @@ from quarry.llm.pieces import encoded_documents
 from quarry.llm.quality import labelled_training_rows, score, train
 
 
-def without(docs: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
-    """``docs`` without the ids of ``rejected``."""
-    return join_counted(docs, stored(rejected.select("doc_id").distinct(), name), "doc_id", "left_anti")
+def keyed(docs: DataFrame) -> DataFrame:
+    """``(key, text, row)`` for every row: a key of its own, in the order of the ids, and all its columns.
+
+    Ids that are all there and differ are the keys. Otherwise the rows are numbered in their order, those without an id last, and stored
+    with their numbers.
+    """
+    rows = docs.select(F.col("doc_id").alias("key"), "text", F.struct("*").alias("row"))
+    if rows.groupBy("key").count().filter("key is null or count > 1").isEmpty():
+        return rows
+    ordered = rows.orderBy(F.col("key").asc_nulls_last(), F.xxhash64("text"))
+    return stored(ordered.withColumn("key", F.monotonically_increasing_id()), "numbered-documents")
+
+
+def without(rows: DataFrame, rejected: DataFrame, name: str) -> DataFrame:
+    """The documents of ``rows`` without the keys of ``rejected``."""
+    return join_counted(rows, stored(rejected.select("key"), name), "key", "left_anti").select("row.*")
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -36,18 +49,21 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first of all documents with equal texts."""
-    return without(docs, exact_duplicates(docs).filter("not kept"), "exact-copies")
+    rows = keyed(docs)
+    return without(rows, exact_duplicates(rows, "key").filter("not kept"), "exact-copies")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the first document of each group that shares most of its five-word sequences."""
-    return without(docs, similar_groups(docs, words=5, percent=80).filter("doc_id != component_id"), "near-copies")
+    rows = keyed(docs)
+    return without(rows, similar_groups(rows, "key", words=5, percent=80).filter("key != component_id"), "near-copies")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents without any benchmark passage."""
-    report, _ = contamination(docs, read_table(spark, data_dir, "benchmark"))
-    return without(docs, report.filter("contaminated"), "contaminated")
+    rows = keyed(docs)
+    report, _ = contamination(rows, read_table(spark, data_dir, "benchmark"), id_col="key")
+    return without(rows, report.filter("contaminated"), "contaminated")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
