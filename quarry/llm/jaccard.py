@@ -145,12 +145,15 @@ def similar_groups(
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
     levels = docs.sparkSession.sparkContext.broadcast(shingle_counts(texts, words))
 
+    def named(s: np.ndarray) -> int | None:
+        return int((mix(s).sum(dtype=np.uint64) + np.uint64(len(s))).view(np.int64)) if len(s) else None
+
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size, set_id, keys = [], [], []
             for s in shingle_sets(batch.column(1), words):
                 size.append(len(s))
-                set_id.append(int((mix(s).sum(dtype=np.uint64) + np.uint64(len(s))).view(np.int64)) if len(s) else None)
+                set_id.append(named(s))
                 keys.append(rare_shingles(s, levels.value, percent).view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), pa.array(set_id, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
@@ -186,16 +189,15 @@ def similar_groups(
 
     def with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.schema.get_field_index("text")
-            sets = pa.array((s.view(np.int64) for s in shingle_sets(batch.column(at), words)), pa.list_(pa.int64()))
+            sets = list(shingle_sets(batch.column("text"), words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index(c)) for c in ("set_id", "cluster", "parts", "part")] + [sets],
-                ["set_id", "cluster", "parts", "part", "shingles"],
+                [batch.column("id"), pa.array(map(named, sets), pa.int64()), pa.array((s.view(np.int64) for s in sets), pa.list_(pa.int64()))],
+                ["id", "set_id", "shingles"],
             )
 
-    incidence = join_counted(texts, members, "id", "inner").mapInArrow(
-        with_sets, "set_id bigint, cluster bigint, parts bigint, part bigint, shingles array<bigint>"
-    )
+    # an id may stand at several texts, so ids only choose the texts to read and the sets themselves are joined
+    incidence = join_counted(texts, members.select("id"), "id", "left_semi").mapInArrow(with_sets, "id bigint, set_id bigint, shingles array<bigint>")
+    incidence = join_counted(incidence, members, ["id", "set_id"], "inner")
     incidence = incidence.select(
         "set_id", "cluster", "shingles", F.explode(tiles).alias("tile"),
         F.when(small, F.pmod(F.xxhash64("cluster"), F.lit(n_packs))).otherwise(F.col("cluster")).alias("pack"),

@@ -90,3 +90,11 @@ def test_shared_passage_does_not_bring_documents_together(make_docs):
     levels = jaccard.shingle_counts(make_docs(list(enumerate(texts))), 5)
     for shingles in jaccard.shingle_sets(pa.array(texts), 5):
         assert not len(jaccard.rare_shingles(shingles, levels, 80))
+
+
+def test_rows_that_repeat_an_id_are_compared_by_their_own_texts(make_docs):
+    rng = random.Random(8)
+    families = [made_up_family(rng, 2, 1) for _ in range(30)]
+    pairs = [(5, first) for first, _ in families] + [(10 + k, second) for k, (_, second) in enumerate(families)]
+    got = similar_groups(make_docs(pairs), words=3, percent=80)
+    assert sorted(map(tuple, got.collect()), key=repr) == expected(pairs, 3, 80)
