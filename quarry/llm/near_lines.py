@@ -83,7 +83,7 @@ def some(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, Lines]]:
         at = end
 
 
-def within_one_edit(a: list[str], b: list[str]) -> bool:
+def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
     """Whether two word lists differ by at most one word replaced, inserted or deleted."""
     if abs(len(a) - len(b)) > 1:
         return False
@@ -154,8 +154,9 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
     pairs = join_counted(variants, least, "key", "inner").select("line", "first", other.alias("kept")).filter("kept.first < first")
     pairs = pairs.select("line", "kept").distinct()
 
+    # bytes know only ASCII white space and letters, as the keys do
     verify = F.arrow_udf(
-        lambda a, b: pa.array([within_one_edit(x.lower().split(), y.lower().split()) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]), "boolean"
+        lambda a, b: pa.array([within_one_edit(x.encode().lower().split(), y.encode().lower().split()) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]), "boolean"
     )
     pairs = pairs.join(lines.select("line", "words"), "line").join(lines.select(F.col("line").alias("other"), F.col("words").alias("other_words")), F.col("kept.line") == F.col("other"))
     edited = pairs.filter(verify("words", "other_words")).groupBy("line").agg(F.min("kept.first").alias("near"))

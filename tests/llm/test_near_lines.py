@@ -48,3 +48,9 @@ def test_matches_brute_force(make_docs):
     got = repeated_lines(make_docs(pairs), min_words=5)
     assert sorted(((r.doc_id, r.start, r.edits) for r in got.collect()), key=repr) == expected(pairs, 5)
     assert repeated_lines(make_docs([])).collect() == []
+
+
+def test_only_ascii_white_space_parts_words(make_docs):
+    pairs = [(1, "the road is 10\u00a0km long"), (2, "the road is 12\u00a0m long"), (3, "the road is 12\u3000m Long")]
+    got = {(r.doc_id, r.edits, r.kept_id) for r in repeated_lines(make_docs(pairs)).collect()}
+    assert got == {(2, 1, 1), (3, 1, 1)}
