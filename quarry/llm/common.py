@@ -38,3 +38,13 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     """Whether a row is kept from training: the CRC-32 of its id as text falls into ``fold`` of ``folds``.
     A row without an id is kept from training too."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(True))
+
+
+def training_sample(labelled: DataFrame, rows: int) -> DataFrame:
+    """At most ``rows`` rows of ``(label, text)``, one for each different pair: those of least text hash, in its order, so the
+    sample is the same on every run."""
+    hashed = labelled.select("label", "text", F.xxhash64("text").alias("hash"))
+    least = hashed.select("hash", "label").distinct().orderBy("hash", "label").limit(rows)
+    # copies are left out by their hashes first, so no text is moved that the sample does not hold
+    chosen = hashed.join(F.broadcast(least), ["hash", "label"]).dropDuplicates(["hash", "label"])
+    return chosen.orderBy("hash", "label").limit(rows).select("label", "text")

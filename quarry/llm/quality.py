@@ -16,12 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import held_out, read_table
+from quarry.llm.common import held_out, join_counted, read_table, training_sample
 from quarry.llm.wordhash import mix, placed_words, text_bytes
 
 PASSAGE_BYTES = 800
 BYTES_AT_ONCE = 1 << 20
-SAMPLE_TEXTS = 6_000  # labelled documents, at most, that the network learns from
+SAMPLE_TEXTS = 6_000  # different labelled documents, at most, that the network learns from
 SAMPLE_BYTES = 100_000  # longer documents are scored whole but not learned from
 HIDDEN = 24
 
@@ -157,8 +157,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality") -
                 rows += [features[a:b].ravel() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float32()))], ["label", "features"])
 
-    # the sample takes the rows of least hash, so it is the same on every run
-    sample = labelled.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).mapInArrow(encode, "label int, features array<float>").toPandas()
+    sample = training_sample(labelled, SAMPLE_TEXTS).mapInArrow(encode, "label int, features array<float>").toPandas()
     labels = sample["label"].to_numpy(float)
     if len(set(labels)) < 2:
         return None
@@ -179,7 +178,7 @@ def score(docs: DataFrame, network: Network | None, keep: list[str], threshold:
 
 def labelled_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled documents that may be learned from: two thirds of them, by id."""
-    return docs.filter(~held_out("doc_id", 3, 1)).join(labels.select("doc_id", "quality"), "doc_id")
+    return join_counted(docs.filter(~held_out("doc_id", 3, 1)), labels.select("doc_id", "quality"), "doc_id", "inner")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

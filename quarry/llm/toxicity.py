@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import held_out, read_table
+from quarry.llm.common import held_out, join_counted, read_table, training_sample
 from quarry.llm.language import letter_symbols, slices
 from quarry.llm.wordhash import mix
 
@@ -23,7 +23,7 @@ LENGTHS = (4, 6)
 FEATURE_BITS = 20  # the model is an array of this size, whatever the corpus
 SMOOTHING = 20  # texts added to both classes in proportion to their sizes
 LEAST_RATIO = 0.7  # n-grams that say less about a class are left out
-SAMPLE_TEXTS = 6_000  # labelled texts, at most, that the regression learns from
+SAMPLE_TEXTS = 6_000  # different labelled texts, at most, that the regression learns from
 
 
 def features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -128,8 +128,7 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "toxic") ->
                         out[at + i] += found.tolist()
             yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(out, pa.list_(pa.int32()))], ["label", "features"])
 
-    # the sample takes the rows of least hash, so it is the same on every run
-    sample = labelled.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).mapInArrow(sparse, "label bigint, features array<int>").toPandas()
+    sample = training_sample(labelled, SAMPLE_TEXTS).mapInArrow(sparse, "label bigint, features array<int>").toPandas()
     labels = sample["label"].to_numpy(float)
     if len(set(labels)) < 2:
         share = labels.mean() if len(labels) else 0.0
@@ -154,4 +153,4 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out("doc_id", 3, 1))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    return score(docs, train(docs.filter("not held_out").join(labels, "doc_id")), ["doc_id", "held_out"])
+    return score(docs, train(join_counted(docs.filter("not held_out"), labels, "doc_id", "inner")), ["doc_id", "held_out"])

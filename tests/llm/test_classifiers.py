@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import quality, toxicity
+from quarry.llm.common import training_sample
 
 
 def area_under_curve(rows, label) -> float:
@@ -43,6 +44,24 @@ def test_odd_rows(make_docs, module, label):
     assert module.score(docs.filter("false"), module.train(labelled), ["doc_id"]).collect() == []
 
 
+@pytest.mark.parametrize("module,label", [(toxicity, "toxic"), (quality, "quality")])
+def test_copies_do_not_fill_the_sample(make_docs, monkeypatch, module, label):
+    monkeypatch.setattr(module, "SAMPLE_TEXTS", 100)
+    # made-up insults and shouting, labelled 1 and 0; the text of least hash has more copies than the sample has rows
+    pairs = [(i, f"you are a kind reader {i}. " * 3 if i % 2 else f"YOU UTTER FOOL {i}!! " * 3) for i in range(60)]
+    first = make_docs(pairs).orderBy(F.xxhash64("text")).first()
+    labelled = make_docs(pairs + [(first.doc_id, first.text)] * 150).withColumn(label, F.col("doc_id") % 2)
+    rows = module.score(make_docs(pairs), module.train(labelled), ["doc_id"]).collect()
+    assert all(r.predicted == r.doc_id % 2 for r in rows)
+
+
+def test_sample_has_each_text_once_for_each_label(spark):
+    rows = [(k % 2, f"text {k % 7}") for k in range(700)]
+    labelled = spark.createDataFrame(rows, "label int, text string")
+    assert sorted(map(tuple, training_sample(labelled, 50).collect())) == sorted(set(rows))
+    assert training_sample(labelled, 5).collect() == training_sample(labelled.repartition(5), 5).collect()
+
+
 def test_attention_gradient():
     rng = np.random.default_rng(0)
     features, bounds, labels = rng.normal(size=(7, quality.N_FEATURES)), np.array([0, 3, 4, 7]), np.array([1.0, 0, 1])
