@@ -1,12 +1,10 @@
-"""Shared fixtures: one local Spark session, the input-table folders and a DuckDB comparison."""
+"""Shared fixtures: one local Spark session and the input-table folders."""
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
@@ -41,21 +39,3 @@ def sf001(data_root) -> str:
 @pytest.fixture()
 def tmp_dir():
     return tempfile.mkdtemp(prefix="quarry-test-")
-
-
-def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return sorted((tuple(_norm(x) for x in r) for r in df.collect()), key=repr)
-
-
-def duck_rows(data_dir: str, sql: str) -> list[tuple]:
-    con = duckdb.connect()
-    for f in os.listdir(data_dir):
-        if f.endswith(".parquet"):
-            con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{data_dir}/{f}')")
-    return sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=repr)

@@ -6,7 +6,7 @@ import csv
 
 import pyarrow.parquet as pq
 import pytest
-from conftest import duck_rows, rows_of
+from tables import duck_rows, rows_of
 from pyspark.sql import functions as F
 
 from quarry.operators import exposure as ops

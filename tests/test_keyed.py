@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import duck_rows, rows_of
+from tables import duck_rows, rows_of
 
 from quarry.plans import keyvalue
 from quarry.sinks.keyed import sink_upsert, sink_wide_column, upsert

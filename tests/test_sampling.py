@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import duck_rows, rows_of
+from tables import duck_rows, rows_of
 
 from quarry.operators import sampling as ops
 from quarry.plans import sampling

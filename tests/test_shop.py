@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck_rows, rows_of
+from tables import duck_rows, rows_of
 
 from quarry.operators import shop as ops
 from quarry.plans import shop
