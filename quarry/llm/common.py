@@ -9,6 +9,7 @@ from quarry.session import new_output_dir
 
 # Rows of a few fixed-width columns that one broadcast may hold: tens of MB at most.
 BROADCAST_ROWS = 1_000_000
+HOT_ROWS = 500  # rows of one key that are too many to bring together without need
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,6 +35,24 @@ def join_counted(large: DataFrame, keys: DataFrame, on: str | list[str], how: st
     return large.join(keys, on, how)
 
 
+def join_hot(rows: DataFrame, groups: DataFrame, on: list[str], size_col: str) -> DataFrame:
+    """Left join of ``rows`` with one row per key of ``groups``, in which ``size_col`` is the number of rows with that key.
+
+    A key of many rows would bring them all to one task. The keys of at least ``HOT_ROWS`` rows are therefore broadcast,
+    and only the others are shuffled. At most one key in ``HOT_ROWS`` rows is hot; where even those are too many to
+    broadcast, the bar is raised. ``groups`` should be stored, and ``rows`` cheap to read twice. ``size_col`` is not returned.
+    """
+    n_hot, bar = BROADCAST_ROWS + 1, HOT_ROWS
+    while n_hot > BROADCAST_ROWS:
+        hot = groups.filter(F.col(size_col) >= bar).drop(size_col)
+        n_hot, bar = hot.count(), bar * 10
+    if not n_hot:
+        return rows.join(groups.drop(size_col), on, "left")
+    hot = F.broadcast(hot)
+    cold = rows.join(hot.select(on), on, "left_anti").join(groups.filter(F.col(size_col) < bar // 10).drop(size_col), on, "left")
+    return rows.join(hot, on, "inner").unionByName(cold)
+
+
 def held_out(id_col: str, folds: int, fold: int) -> Column:
     """Whether a row is kept from training: the CRC-32 of its id as text falls into ``fold`` of ``folds``.
     A row without an id is kept from training too."""
