@@ -24,7 +24,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.stored_at = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete what :func:`stored` wrote for ``table``, once nothing will read it again."""
+    path = table.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(table.stored_at)
+    path.getFileSystem(table.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def join_counted(large: DataFrame, keys: DataFrame, on: str | list[str], how: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.common import stored
+from quarry.llm.common import discard, stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -37,7 +37,8 @@ def components(links: DataFrame) -> DataFrame:
     edges = stored(ordered.distinct(), "links")
     before = state(edges)
     while before[0]:
-        edges = stored(relink(relink(edges, True), False), "links")
+        edges, old = stored(relink(relink(edges, True), False), "links"), edges
+        discard(old)
         now = state(edges)
         if now == before:
             break
