@@ -9,17 +9,20 @@ transpose holds the overlap of every pair. Most of that product is never formed:
    share is frequent, so it comes after their own words and brings them together only where it is most of both.
    The order comes from counts over all rows, in counters of a fixed number that shingles share; how well
    they tell shingles apart decides the work, never the result.
-2. Rows that share keys, directly or through others, form a cluster. Within a cluster the product is
-   computed tile by tile: a dense block of rows times another, adding up overlaps over the columns, with
-   pairs below the size-derived bound discarded. A large cluster is spread over many tasks, one
+2. Linked rows also differ little in size. Rows are dealt to classes of size such that only rows of the same class or
+   of neighbouring ones can be linked. Rows of two neighbouring classes that share keys, directly or through others, form a cluster,
+   so that no chain of keys brings short and long documents together.
+3. Within a cluster the product is computed tile by tile: a dense block of rows times another, adding up overlaps over the
+   columns, with pairs below the size-derived bound discarded. A large cluster is spread over many tasks, one
    per tile, and a tile returns at most one link per row, not all its pairs.
-3. The links' connected components are the result.
+4. The links' connected components are the result.
 
 Identical sets are one row of the matrix, whatever their number. Sets are identified by 64-bit hashes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -165,11 +168,21 @@ def similar_groups(
     )
 
     # keys of at least two different sets, and the sets that hold them
-    postings = rows.select("set_id", F.explode("keys").alias("key"))
+    postings = rows.select("set_id", "n_shingles", F.explode("keys").alias("key"))
     shared = postings.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b")
-    shared = stored(shared.select("key", "a"), "shared-keys")
-    near = join_counted(postings, shared, "key", "inner").select("a", F.col("set_id").alias("b"))
-    clusters = stored(components(near), "clusters").withColumnRenamed("node", "set_id").withColumnRenamed("root", "cluster")
+    shared = stored(shared.select("key"), "shared-keys")
+    # sizes of linked sets lie in the same class or in neighbouring ones; slot k holds the classes k - 1 and k
+    width = max(math.log(100 / percent), 1e-9) * (1 + 1e-9)
+    size_class = F.floor(F.log("n_shingles") / width)
+    slots = join_counted(postings, shared, "key", "inner").select("set_id", "key", size_class.alias("class")).distinct()
+    slots = slots.select("*", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("slot"))
+    slots = stored(slots.select("set_id", "key", "slot", (F.col("class") == F.col("slot")).alias("upper"), F.xxhash64("set_id", "slot").alias("node")), "slots")
+    # two sets of one class are compared in that class's own slot
+    first = slots.groupBy("key", "slot").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.max("upper").alias("upper"))
+    first = stored(first.filter("a != b and upper").select("key", "slot", "a"), "slot-keys")
+    near = join_counted(slots, first, ["key", "slot"], "inner").select("a", F.col("node").alias("b"))
+    clusters = components(near).withColumnRenamed("root", "cluster")
+    clusters = stored(clusters.join(slots.select("node", "set_id").distinct(), "node").select("cluster", "set_id"), "clusters")
 
     # tiles: a cluster of up to TILE_ROWS sets is one, a larger one has a tile for each pair of its parts;
     # small clusters share a task's batch
@@ -205,7 +218,7 @@ def similar_groups(
 
     def tile_links(rows: pd.DataFrame) -> pd.DataFrame:
         a, b = [], []
-        rows = rows.drop_duplicates("set_id")
+        rows = rows.drop_duplicates(["cluster", "set_id"])
         for _, group in rows.groupby("cluster", sort=False):
             ids = group["set_id"].to_numpy()
             left, right = linked_rows([np.asarray(s, np.int64) for s in group["shingles"]], percent)
