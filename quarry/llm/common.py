@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +69,15 @@ def held_out(id_col: str, folds: int, fold: int) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == fold, F.lit(True))
 
 
-def training_sample(labelled: DataFrame, rows: int) -> DataFrame:
+def training_sample(labelled: DataFrame, rows: int, encode: Callable, schema: str) -> DataFrame:
     """At most ``rows`` rows of ``(label, text)``, one for each different pair: those of least text hash, in its order, so the
-    sample is the same on every run."""
-    hashed = labelled.select("label", "text", F.xxhash64("text").alias("hash"))
+    sample is the same on every run.
+
+    Tasks turn the texts into features by ``encode``, a function for ``mapInArrow`` that gets ``(hash, label, text)`` and returns
+    ``schema``, which starts with hash and label. So only features meet in one place, however long the texts are.
+    """
+    hashed = labelled.select(F.xxhash64("text").alias("hash"), "label", "text")
     least = hashed.select("hash", "label").distinct().orderBy("hash", "label").limit(rows)
     # copies are left out by their hashes first, so no text is moved that the sample does not hold
-    chosen = hashed.join(F.broadcast(least), ["hash", "label"]).dropDuplicates(["hash", "label"])
-    return chosen.orderBy("hash", "label").limit(rows).select("label", "text")
+    chosen = hashed.join(F.broadcast(least), ["hash", "label"]).dropDuplicates(["hash", "label"]).select("hash", "label", "text")
+    return chosen.mapInArrow(encode, schema).orderBy("hash", "label")

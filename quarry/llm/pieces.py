@@ -13,6 +13,7 @@ space; it returns the text exactly, including any literal ``▁``, which is enco
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 from quarry.llm.common import read_table
 from quarry.llm.wordhash import text_bytes
 
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 20  # of different words
+STRETCH_BYTES = 1 << 22  # of text; bounds the working arrays, not the texts
 CHARACTER_BYTES = np.array([1] * 192 + [2] * 32 + [3] * 16 + [4] * 16)  # by first byte
 
 
@@ -162,17 +164,9 @@ def split_words(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray) -
     return ids.astype(np.int32), np.searchsorted(places, offsets)
 
 
-def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The piece ids of each text as a list array."""
-    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
-    data, offsets = text_bytes(spaced)
-    if not len(data):
-        return pa.array([None if t is None else [] for t in texts.to_pylist()], pa.list_(pa.int32()))
-    cut = data == 32
-    cut[1:] &= data[:-1] != 32
-    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
-    starts = np.append(np.flatnonzero(cut), len(data))
-    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts.astype(np.int64)), pa.py_buffer(data)])
+def encode_words(vocabulary: Vocabulary, data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(ids, counts)`` of the words that begin at ``starts``, each up to the next; the last start ends the last word."""
+    words = pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts - starts[0]), pa.py_buffer(data[starts[0] : starts[-1]])])
     words = words.dictionary_encode()
     sizes = pc.binary_length(words.dictionary).to_numpy()
     order = np.argsort(sizes, kind="stable")  # words of like length advance together
@@ -185,18 +179,53 @@ def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
     at = np.zeros(len(order), np.int64)
     at[order] = np.cumsum(counts[order]) - counts[order]
     index = words.indices.to_numpy()
-    ids = np.concatenate(parts)[ragged(at[index], counts[index])]
-    ends = np.concatenate([[0], np.cumsum(counts[index])])[np.searchsorted(starts, offsets)]
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids), mask=pc.is_null(texts).combine_chunks() if isinstance(texts, pa.ChunkedArray) else pc.is_null(texts))
+    return np.concatenate(parts)[ragged(at[index], counts[index])], counts[index]
+
+
+def stretches(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Ranges of neighbouring items that hold about ``most`` in all; item ``i`` ends at ``ends[i + 1]``."""
+    at = 0
+    while at < len(ends) - 1:
+        end = max(at + 1, int(np.searchsorted(ends, ends[at] + most)))
+        end = min(end, len(ends) - 1)
+        yield at, end
+        at = end
+
+
+def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
+    """The piece ids of each text as a list array, worked out a few megabytes at a time, also within a text."""
+    spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
+    data, offsets = text_bytes(spaced)
+    if not len(data):
+        return pa.array([None if t is None else [] for t in texts.to_pylist()], pa.list_(pa.int32()))
+    cut = data == 32
+    cut[1:] &= data[:-1] != 32
+    cut[offsets[:-1][offsets[:-1] < len(data)]] = True
+    starts = np.append(np.flatnonzero(cut), len(data))
+    ids, ends = [], np.zeros(len(offsets), np.int64)  # ends: the number of ids before each text
+    inside, total = np.searchsorted(starts, offsets), 0
+    for lo, hi in stretches(starts, STRETCH_BYTES):
+        found, counts = encode_words(vocabulary, data, starts[lo : hi + 1])
+        ids.append(found)
+        here = (inside > lo) & (inside <= hi)
+        ends[here] = total + np.cumsum(counts)[inside[here] - lo - 1]
+        total += len(found)
+    ends = np.maximum.accumulate(ends)
+    mask = pc.is_null(texts)
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids)), mask=mask.combine_chunks() if isinstance(texts, pa.ChunkedArray) else mask)
 
 
 def decode_texts(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
     """The texts of lists of piece ids."""
     lengths = pc.fill_null(pc.list_value_length(ids), 0).to_numpy()
     flat = ids.flatten().to_numpy()
-    sizes = np.diff(vocabulary.piece_bounds)[flat]
-    data = vocabulary.piece_bytes[ragged(vocabulary.piece_bounds[flat], sizes)]
-    bounds = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(lengths)])]
+    ends = np.concatenate([[0], np.cumsum(np.diff(vocabulary.piece_bounds)[flat])])
+    data = [np.zeros(0, np.uint8)]
+    for lo, hi in stretches(ends, STRETCH_BYTES):
+        part = flat[lo:hi]
+        data.append(vocabulary.piece_bytes[ragged(vocabulary.piece_bounds[part], np.diff(ends[lo : hi + 1]))])
+    data = np.concatenate(data)
+    bounds = ends[np.concatenate([[0], np.cumsum(lengths)])]
     # each text starts behind its leading space
     keep = np.ones(len(data), bool)
     keep[bounds[:-1][np.diff(bounds) > 0]] = False
@@ -216,7 +245,11 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
 
 
 def encoded_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, n_tokens, ids, decoded)`` of every row: its piece ids and the text that they decode to."""
+    """``(id, n_tokens, ids, decoded)`` of every row: its piece ids and the text that they decode to.
+
+    A NULL text has no ids and no decoded text, the empty text has an empty list. Rows are encoded each by itself, so repeated ones,
+    those without an id and an empty table need no rule of their own.
+    """
     vocabulary = Vocabulary.load(model)
     ids = docs.select(F.col(id_col), encode(F.col(text_col), vocabulary).alias("ids"))
     return ids.select(id_col, F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", decode(F.col("ids"), vocabulary).alias("decoded"))

@@ -1,8 +1,8 @@
 """Document quality by attention-based multiple-instance learning.
 
 A document is a bag of passages, and only the bag has a label: one bad passage can spoil a document that reads well
-elsewhere. Every passage is encoded from what it is made of: its kinds of characters and how far its words
-repeat. A gated attention layer weighs the passages, and the weighted mean of their encodings gives the score.
+elsewhere. Every passage is encoded from what it is made of: its kinds of characters, its words by their hashes, and how far
+they repeat. A gated attention layer weighs the passages, and the weighted mean of their encodings gives the score.
 The network is small and learns from a bounded sample of labelled documents; scoring reads every
 passage of every text.
 """
@@ -22,7 +22,7 @@ from quarry.llm.wordhash import mix, placed_words, text_bytes
 PASSAGE_BYTES = 800
 BYTES_AT_ONCE = 1 << 20
 SAMPLE_TEXTS = 6_000  # different labelled documents, at most, that the network learns from
-SAMPLE_BYTES = 100_000  # longer documents are scored whole but not learned from
+WORD_KINDS = 128  # words are counted by their hash in so many kinds
 HIDDEN = 24
 
 
@@ -39,7 +39,7 @@ def _byte_kinds() -> np.ndarray:
 
 KINDS = _byte_kinds()
 N_KINDS = int(KINDS.max()) + 1
-N_FEATURES = N_KINDS + 5
+N_FEATURES = N_KINDS + WORD_KINDS + 5
 
 
 def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -69,7 +69,9 @@ def passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     rows = passage[starts]
     words = np.bincount(rows, minlength=bounds[-1])
     share = [np.bincount(rows, flags, bounds[-1]) / np.maximum(words, 1) for flags in (again, seen_before(hashes), seen_before(pair))]
-    told = [*share, size / np.maximum(words, 1) / 10, np.log1p(np.repeat(sizes, counts)) / 10]
+    kind = np.bincount(rows * WORD_KINDS + (hashes >> np.uint64(57)).astype(np.int64), minlength=bounds[-1] * WORD_KINDS)
+    kind = np.sqrt(kind.reshape(-1, WORD_KINDS) / np.maximum(words, 1)[:, None])
+    told = [kind, *share, size / np.maximum(words, 1) / 10, np.log1p(np.repeat(sizes, counts)) / 10]
     return np.column_stack([np.sqrt(kinds / size[:, None]), *told]).astype(np.float32), bounds
 
 
@@ -147,17 +149,17 @@ class Network:
 def train(docs: DataFrame, text_col: str = "text", label_col: str = "quality") -> Network | None:
     """Learn from the rows of ``docs`` whose label is 0 or 1; None if they don't have both."""
     labelled = docs.select(F.col(label_col).cast("int").alias("label"), F.coalesce(text_col, F.lit("")).alias("text"))
-    labelled = labelled.filter("label in (0, 1)").filter(F.octet_length("text") <= SAMPLE_BYTES)
+    labelled = labelled.filter("label in (0, 1)")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for part in parts(batch.column(1)):
+            for part in parts(batch.column("text")):
                 features, bounds = passages(part)
                 rows += [features[a:b].ravel() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float32()))], ["label", "features"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(rows, pa.list_(pa.float32()))], ["hash", "label", "features"])
 
-    sample = training_sample(labelled, SAMPLE_TEXTS).mapInArrow(encode, "label int, features array<float>").toPandas()
+    sample = training_sample(labelled, SAMPLE_TEXTS, encode, "hash bigint, label int, features array<float>").toPandas()
     labels = sample["label"].to_numpy(float)
     if len(set(labels)) < 2:
         return None
@@ -178,11 +180,11 @@ def score(docs: DataFrame, network: Network | None, keep: list[str], threshold:
 
 def labelled_training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The labelled documents that may be learned from: two thirds of them, by id."""
-    return join_counted(docs.filter(~held_out("doc_id", 3, 1)), labels.select("doc_id", "quality"), "doc_id", "inner")
+    return join_counted(docs.filter(~held_out("doc_id", 3, 1)).select("doc_id", "text"), labels.select("doc_id", "quality"), "doc_id", "inner")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of every document, learned from two thirds of the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
     network = train(labelled_training_rows(docs, read_table(spark, data_dir, "labels")))
-    return score(docs.withColumn("held_out", held_out("doc_id", 3, 1)), network, ["doc_id", "held_out"])
+    return score(docs.select("doc_id", "text", held_out("doc_id", 3, 1).alias("held_out")), network, ["doc_id", "held_out"])

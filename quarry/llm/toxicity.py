@@ -22,8 +22,8 @@ from quarry.llm.wordhash import mix
 LENGTHS = (4, 6)
 FEATURE_BITS = 20  # the model is an array of this size, whatever the corpus
 SMOOTHING = 20  # texts added to both classes in proportion to their sizes
-LEAST_RATIO = 0.7  # n-grams that say less about a class are left out
-SAMPLE_TEXTS = 6_000  # different labelled texts, at most, that the regression learns from
+SLICE = 1 << 14  # counts that are sent together
+SAMPLE_TEXTS = 3_000  # different labelled texts, at most, that the regression learns from
 
 
 def features(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -51,27 +51,40 @@ def distinct(feature: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def log_count_ratios(labelled: DataFrame) -> np.ndarray:
-    """The ratio of every feature over all rows of ``(label, text)``."""
+    """The ratio of every feature over all rows of ``(label, text)``.
+
+    Tasks send their counts in slices, which are added up where they meet; the driver gets one number a feature and class.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((2, (1 << FEATURE_BITS) + 1), np.int64)  # the last column counts texts
+        totals = np.zeros((2, 1 << FEATURE_BITS), np.int64)
         for batch in batches:
             labels, texts = np.array(batch.column(0).to_pylist(), int), batch.column(1).to_pylist()
-            totals[:, -1] += np.bincount(labels, minlength=2)
             for at, part in slices(texts):
                 for found in features(part):
                     feature, text = distinct(*found)
                     np.add.at(totals, (labels[at + text], feature), 1)
-        label, feature = np.nonzero(totals)
-        yield pa.RecordBatch.from_arrays([*(pa.array(x.astype(np.int32)) for x in (label, feature, totals[label, feature]))], ["label", "feature", "n"])
+        parts = totals.reshape(-1, SLICE)
+        used = np.flatnonzero(parts.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array([parts[i].tobytes() for i in used], pa.binary())], ["slice", "counts"])
 
-    rows = labelled.mapInArrow(count, "label int, feature int, n int").groupBy("label", "feature").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros((2, (1 << FEATURE_BITS) + 1))
-    counts[rows["label"], rows["feature"]] = rows["n"]
-    texts = np.maximum(counts[:, -1:], 1)
-    rates = (counts[:, :-1] + SMOOTHING * texts / texts.sum()) / texts
-    ratios = np.log(rates[1] / rates[0])
-    return np.where(np.abs(ratios) >= LEAST_RATIO, ratios, 0).astype(np.float32)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for i, counts in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                sums[i] = sums.get(i, 0) + np.frombuffer(counts.as_buffer(), np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(sums, pa.int32()), pa.array([s.tobytes() for s in sums.values()], pa.binary())], ["slice", "counts"])
+
+    schema = "slice int, counts binary"
+    counts = np.zeros((2 << FEATURE_BITS) // SLICE * SLICE, np.int64).reshape(-1, SLICE)
+    for i, part in labelled.mapInArrow(count, schema).repartition("slice").mapInArrow(add, schema).toLocalIterator():
+        counts[i] = np.frombuffer(part, np.int64)
+    counts = counts.reshape(2, -1)
+    texts = np.ones((2, 1))
+    for label, n in labelled.groupBy("label").count().collect():
+        texts[label] = n
+    rates = (counts + SMOOTHING * texts / texts.sum()) / texts
+    return np.log(rates[1] / rates[0]).astype(np.float32)
 
 
 class Classifier:
@@ -84,13 +97,13 @@ class Classifier:
         total = np.full(len(texts), self.bias)
         for at, part in slices(texts):
             for feature, text in features(part):
-                told = self.weights[feature] != 0
+                told = self.weights[feature] != 0  # a feature of no training text has no weight
                 feature, text = distinct(feature[told], text[told])
                 total[at : at + len(part)] += np.bincount(text, self.weights[feature], len(part))
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def fit_logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, labels: np.ndarray, steps: int = 800, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+def fit_logistic(row: np.ndarray, column: np.ndarray, value: np.ndarray, labels: np.ndarray, steps: int = 150, decay: float = 1e-4) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on a sparse matrix, by accelerated gradient descent. Both
     classes weigh the same in all, however rare one is."""
     share = labels.mean()
@@ -119,24 +132,27 @@ def train(docs: DataFrame, text_col: str = "text", label_col: str = "toxic") ->
 
     def sparse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            for at, part in slices(batch.column(1).to_pylist()):
-                for feature, text in features(part):
-                    told = ratios[feature] != 0
-                    feature, text = distinct(feature[told], text[told])
-                    for i, found in enumerate(np.split(feature, np.searchsorted(text, np.arange(1, len(part))))):
-                        out[at + i] += found.tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0).cast(pa.int64()), pa.array(out, pa.list_(pa.int32()))], ["label", "features"])
-
-    sample = training_sample(labelled, SAMPLE_TEXTS).mapInArrow(sparse, "label bigint, features array<int>").toPandas()
-    labels = sample["label"].to_numpy(float)
+            rows: list[list[np.ndarray]] = [[] for _ in range(batch.num_rows)]
+            for at, part in slices(batch.column("text").to_pylist()):
+                for found in features(part):
+                    feature, text = distinct(*found)
+                    for i, own in enumerate(np.split(feature.astype(np.int32), np.searchsorted(text, np.arange(1, len(part))))):
+                        rows[at + i].append(own)
+            packed = [b"".join(own.tobytes() for own in row) for row in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(packed, pa.binary())], ["hash", "label", "features"])
+
+    sample = training_sample(labelled, SAMPLE_TEXTS, sparse, "hash bigint, label int, features binary").collect()
+    labels = np.array([r.label for r in sample], float)
     if len(set(labels)) < 2:
         share = labels.mean() if len(labels) else 0.0
         return Classifier(np.zeros_like(ratios), 60.0 * share - 30)
-    row = np.repeat(np.arange(len(labels), dtype=np.int32), sample["features"].map(len))
-    told, column = np.unique(np.concatenate([np.asarray(f, np.int32) for f in sample["features"]]), return_inverse=True)
+    found = [np.frombuffer(r.features, np.int32) for r in sample]
+    row, found = np.repeat(np.arange(len(labels), dtype=np.int32), [len(f) for f in found]), np.concatenate(found)
+    seen = np.zeros(len(ratios), bool)
+    seen[found] = True
+    told, column = np.flatnonzero(seen), (np.cumsum(seen, dtype=np.int32) - 1)[found]
     weights = np.zeros_like(ratios)
-    learned, bias = fit_logistic(row, column, ratios[told][column], labels)
+    learned, bias = fit_logistic(row, column, ratios[found], labels)
     weights[told] = learned[: len(told)] * ratios[told]
     return Classifier(weights, bias)
 
@@ -151,6 +167,6 @@ def score(docs: DataFrame, model: Classifier, keep: list[str], threshold: float
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learned from two thirds of the labelled ones."""
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out("doc_id", 3, 1))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", held_out("doc_id", 3, 1).alias("held_out"))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     return score(docs, train(join_counted(docs.filter("not held_out"), labels, "doc_id", "inner")), ["doc_id", "held_out"])

@@ -58,8 +58,36 @@ def test_copies_do_not_fill_the_sample(make_docs, monkeypatch, module, label):
 def test_sample_has_each_text_once_for_each_label(spark):
     rows = [(k % 2, f"text {k % 7}") for k in range(700)]
     labelled = spark.createDataFrame(rows, "label int, text string")
-    assert sorted(map(tuple, training_sample(labelled, 50).collect())) == sorted(set(rows))
-    assert training_sample(labelled, 5).collect() == training_sample(labelled.repartition(5), 5).collect()
+
+    def sample(table, n):
+        return [(r.label, r.text) for r in training_sample(table, n, lambda batches: batches, "hash bigint, label int, text string").collect()]
+
+    assert sorted(sample(labelled, 50)) == sorted(set(rows))
+    assert sample(labelled, 5) == sample(labelled.repartition(5), 5)
+
+
+def test_ratios_count_every_text(make_docs):
+    # made-up texts; each class has its own words, and one word is in all
+    texts = [f"both {'good' if k % 3 else 'awful'} words" for k in range(90)]
+    labelled = make_docs(list(enumerate(texts))).select(F.when(F.col("doc_id") % 3 == 0, 1).otherwise(0).alias("label"), "text")
+    ratios = toxicity.log_count_ratios(labelled)
+    expected = np.zeros((2, len(ratios)))
+    for k, text in enumerate(texts):
+        for feature in {int(f) for found in toxicity.features([text]) for f in found[0]}:
+            expected[int(k % 3 == 0), feature] += 1
+    n = np.array([[60], [30]])
+    rates = (expected + toxicity.SMOOTHING * n / 90) / n
+    assert np.allclose(ratios, np.log(rates[1] / rates[0]), atol=1e-5)
+
+
+@pytest.mark.parametrize("job", [toxicity.document_toxicity, quality.document_quality])
+def test_extra_columns_with_the_names_of_labels(make_docs, spark, tmp_path, job):
+    pairs = [(i, "you are a kind reader. " * 3 if i % 2 else "YOU UTTER FOOL!! " * 3) for i in range(60)]  # made up
+    docs = make_docs(pairs).withColumns({c: F.lit(5) for c in ("toxic", "quality", "label", "score", "held_out", "hash")})
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    labels = spark.range(60).select(F.col("id").alias("doc_id"), *((F.col("id") % 2).alias(c) for c in ("quality", "toxic")), F.lit("x").alias("text"))
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    assert all(r.predicted == r.doc_id % 2 for r in job(spark, str(tmp_path)).collect())
 
 
 def test_attention_gradient():

@@ -6,6 +6,7 @@ import random
 import pyarrow as pa
 import pytest
 
+from quarry.llm import pieces
 from quarry.llm.pieces import Vocabulary, encode_texts, encoded_documents
 
 # made-up texts: runs of spaces, literal markers, control and rare characters
@@ -59,3 +60,12 @@ def test_round_trip(make_docs, model):
     assert sorted(((r.doc_id, r.decoded) for r in rows), key=repr) == sorted(pairs, key=repr)
     assert all(r.n_tokens == len(r.ids or []) for r in rows)
     assert encoded_documents(make_docs([]), model).collect() == []
+
+
+def test_long_texts_are_cut_without_a_trace(model, monkeypatch):
+    vocabulary = Vocabulary.load(model)
+    texts = pa.array(["The end and, often. " * 300, None, "", "x" * 500 + "  y", " ", "é à  " * 200, "last"])
+    whole = encode_texts(vocabulary, texts)
+    monkeypatch.setattr(pieces, "STRETCH_BYTES", 50)
+    assert encode_texts(vocabulary, texts).equals(whole)
+    assert pieces.decode_texts(vocabulary, whole).to_pylist() == texts.to_pylist()
