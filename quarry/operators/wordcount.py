@@ -7,7 +7,7 @@ very common word costs one row per task in the exchange, not one per occurrence.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokenizer as get_tokenizer
@@ -41,6 +41,23 @@ def document_frequency(files: DataFrame, id_col: str = "path", text_col: str = "
     return per_file.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"), F.sum("n").cast("bigint").alias("n"))
 
 
+def file_keywords(files: DataFrame, id_cols: list[str], text_col: str = "body", n_words: int = 10) -> DataFrame:
+    """``(id..., rank, word, n, n_files, score)``: the words that best set each file apart from the others.
+
+    The score is a word's occurrences in the file times the logarithm of all files over those that hold the word. Words of every
+    file have no score. Words come from the ``split`` rule, with tabs and the quotes “ and ’ as further marks. Scores are
+    compared after rounding to nine places, ties by word.
+    """
+    marked = files.select(*id_cols, F.translate(text_col, "\t“’", "   ").alias("text"))
+    counts = count_words_by(marked, id_cols, "text", "split")
+    held = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    held = held.crossJoin(F.broadcast(files.agg(F.count(F.lit(1)).alias("all_files")))).where("n_files < all_files")  # one row is added to each
+    score = F.col("n") * F.ln(F.col("all_files") / F.col("n_files"))
+    best = Window.partitionBy(*id_cols).orderBy(F.desc(F.round("score", 9)), "word")
+    ranked = counts.join(held, "word").withColumn("score", score).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= n_words).select(*id_cols, "rank", "word", "n", "n_files", "score")
+
+
 def token_occurrences(files: DataFrame, id_col: str = "book_id", text_col: str = "body", tokenizer: str = "split") -> DataFrame:
     """``(id, token_no, word)``: every token with its 1-based place in its file's text."""
     tokens = files.select(id_col, F.posexplode(get_tokenizer(tokenizer)(F.col(text_col))).alias("pos", "word"))

@@ -24,6 +24,9 @@ JOBS = {
     "daily_event_counts": shop.daily_event_counts,
     "late_shop_lines": shop.late_shop_lines,
     "shop_line_quarantine": shop.shop_line_quarantine,
+    "clean_shop_events": shop.clean_shop_events,
+    "related_products": shop.related_products,
+    "weekly_user_retention": shop.weekly_user_retention,
     # word counts
     "word_count": words.word_count,
     "word_count_stripped": words.word_count_stripped,
@@ -32,6 +35,7 @@ JOBS = {
     "word_count_per_file": words.word_count_per_file,
     "word_frequency_ranking": words.word_frequency_ranking,
     "document_frequency": words.document_frequency,
+    "file_keywords": words.file_keywords,
     "token_occurrences": words.token_occurrences,
     "line_offsets": words.line_offsets,
     "word_count_to_keyed_table": words.word_count_to_keyed_table,
@@ -61,8 +65,12 @@ JOBS = {
     "dataset_landing_timeline": exposure.dataset_landing_timeline,
     "password_reuse": exposure.password_reuse,
     "exposed_domains": exposure.exposed_domains,
+    "leak_novelty": exposure.leak_novelty,
+    "exposure_notices": exposure.exposure_notices,
+    "password_range_index": exposure.password_range_index,
     # key/value store
     "kv_upsert": keyvalue.kv_upsert,
+    "keyed_store_history": keyvalue.keyed_store_history,
     "kv_table_summary": keyvalue.kv_table_summary,
     # sampling and ratios
     "generate_sample_points": sampling.generate_sample_points,

@@ -9,6 +9,7 @@ both indexes (emails and passwords) under an output folder and return them read
 
 from __future__ import annotations
 
+import hashlib
 
 from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.accounts import ACCOUNT_FIELDS, INDEX_FIELDS
 from quarry.operators import exposure as ops
+from quarry.operators import leaks
 from quarry.plans.common import derived_dir, is_complete, read_table
 from quarry.session import new_output_dir
 from quarry.sinks.keyed import CELL_COLUMNS, last_write_per_cell, sink_upsert_set, to_cells
@@ -399,3 +401,36 @@ def exposed_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 def password_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Email and password pairs found together in two or more dataset folders."""
     return ops.password_reuse(ops.account_records(dump_lines(spark, data_dir), "directory"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reports for account owners and new passwords
+
+
+def leak_novelty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each leaked file, how many of its emails no earlier file held."""
+    return leaks.leak_novelty(dump_lines(spark, data_dir))
+
+
+def exposure_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One notice per leaked address: since when, in which datasets, and which other fields leaked."""
+    return leaks.exposure_notices(dump_lines(spark, data_dir))
+
+
+def run_password_range_index(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the hashes of leaked passwords so that each prefix stands in one file, sorted; return them read back."""
+    ranges = leaks.password_ranges(lines).repartitionByRange("prefix").sortWithinPartitions("prefix", "suffix")
+    ranges.write.mode("errorifexists").option("maxRecordsPerFile", 0).parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def password_range_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaked passwords by the first digits of their hash, with the number of records that hold each."""
+    return run_password_range_index(spark, dump_lines(spark, data_dir), new_output_dir(spark, "password_range_index"))
+
+
+def times_leaked(index: DataFrame, password: str) -> int:
+    """How many leaked records hold a password. Only its prefix reaches the index; the suffix is compared with what comes back."""
+    digest = hashlib.sha1(password.encode()).hexdigest().upper()
+    found = index.where(F.col("prefix") == digest[: leaks.PREFIX_DIGITS]).select("suffix", "n_records")
+    return {r.suffix: r.n_records for r in found.collect()}.get(digest[leaks.PREFIX_DIGITS :], 0)

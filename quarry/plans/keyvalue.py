@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.history import value_history
 from quarry.plans.common import read_table
 from quarry.session import new_output_dir
 from quarry.sinks.keyed import sink_upsert
@@ -52,6 +53,19 @@ def kv_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_kv_upsert(spark, base, incoming, new_output_dir(spark, "kv_upsert"))
 
 
+def run_keyed_store_history(spark: SparkSession, base: DataFrame, incoming: DataFrame, out_dir: str) -> DataFrame:
+    """Write the history to ``out_dir/versions`` and the writes without a key to ``out_dir/rejected``; return the versions read back."""
+    incoming.where("key IS NULL").write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    value_history(base, incoming).write.mode("errorifexists").parquet(f"{out_dir}/versions")
+    return spark.read.parquet(f"{out_dir}/versions")
+
+
+def keyed_store_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that each key has held, and from which write to which."""
+    base, incoming = read_table(spark, data_dir, "kv_base"), read_table(spark, data_dir, "kv_incoming")
+    return run_keyed_store_history(spark, base, incoming, new_output_dir(spark, "keyed_store_history"))
+
+
 def table_summary(table: DataFrame) -> DataFrame:
     """``(n, total, first_key, first_value)`` of a keyed table in one pass."""
     return table.agg(

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import shop as ops
+from quarry.operators import shop_cleaning, shop_users
 from quarry.plans.common import derived_dir, is_complete, read_table
 from quarry.session import new_output_dir
-from quarry.sinks.tables import sink_table
+from quarry.sinks.tables import sink_parquet, sink_table
 from quarry.sources.catalog import register_default_names_table, register_delimited_table, register_shop_events_table
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
 
@@ -416,3 +417,30 @@ def run_shop_line_quarantine(spark: SparkSession, lines: DataFrame, out_dir: str
 def shop_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validation report: each malformed shop line with the first reason it fails."""
     return run_shop_line_quarantine(spark, shop_lines(spark, data_dir), new_output_dir(spark, "shop_line_quarantine"))
+
+
+# ---------------------------------------------------------------------------------------------
+# Clean events and users
+
+
+def run_clean_shop_events(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
+    """Write the clean events to the table ``out_dir/events`` and the lines that are none to ``out_dir/quarantine``, replacing earlier
+    ones; return the events read back."""
+    sink_parquet(shop_cleaning.clean_events(lines), f"{out_dir}/events")
+    sink_parquet(shop_cleaning.quarantined_lines(lines), f"{out_dir}/quarantine")
+    return spark.read.parquet(f"{out_dir}/events")
+
+
+def clean_shop_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One typed event for each different line, split prices repaired, with the number of its copies."""
+    return run_clean_shop_events(spark, shop_lines(spark, data_dir), new_output_dir(spark, "clean_shop_events"))
+
+
+def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each product, the ten products most alike in their users."""
+    return shop_users.related_products(shop_lines(spark, data_dir))
+
+
+def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many users come back in the weeks after their first, per weekly cohort."""
+    return shop_users.weekly_retention(shop_lines(spark, data_dir))

@@ -98,6 +98,11 @@ def document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.document_frequency(book_texts(spark, data_dir), "path", "body", "split")
 
 
+def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten words that best set each file apart from the others."""
+    return wc.file_keywords(book_texts(spark, data_dir), ["book_id", "path"])
+
+
 def word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word counts from the rarest word to the most common, with their position."""
     return wc.frequency_ranking(wc.count_words(book_texts(spark, data_dir), "body", "split"))

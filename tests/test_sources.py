@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+import random
 
 from quarry.operators import shop as shop_ops
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_csv
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
 from quarry.sources.catalog import register_default_names_table, register_shop_events_table
+from quarry.sources import files
 from quarry.sources.files import scan_files, scan_lines, scan_lines_with_path, scan_text_recursive
 
 
@@ -115,3 +117,27 @@ def test_only_the_first_line_of_a_csv_file_is_its_header(spark, tmp_dir):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     expected = [("blank", "ann@x.test"), ("blank", "bo@x.test")] + [("long", f"e{i}@x.test") for i in range(5000)]
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+def test_numbered_lines_of_files_read_in_splits(spark, tmp_path):
+    rng = random.Random(3)
+    bodies = {}
+    for name, n in (("long one.txt", 400), ("sub/b.txt", 90), ("c.txt", 0), ("d.txt", 1)):
+        lines = ["x" * rng.choice((0, 3, 40)) + str(i) * (rng.random() < 0.9) for i in range(n)]
+        bodies[name] = [lines, rng.choice(("\n", "\r\n")).join(lines) + "\n" * bool(n)]
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(bodies[name][1].encode())
+    for hidden in (".d.txt", "_drafts/e.txt"):
+        (tmp_path / hidden).parent.mkdir(exist_ok=True)
+        (tmp_path / hidden).write_text("made up")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")
+    spark.conf.set("spark.sql.files.openCostInBytes", "10")
+    try:
+        found = files.scan_numbered_lines(spark, str(tmp_path))
+        assert spark.read.text(str(tmp_path / "long one.txt")).rdd.getNumPartitions() > 3
+        got = sorted(tuple(r) for r in found.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert got == sorted((name, i + 1, line) for name, (lines, _) in bodies.items() for i, line in enumerate(lines))
+    assert files.skipped_files(spark, str(tmp_path)) == [".d.txt", "_drafts/e.txt"]
