@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import join_counted, read_table, stored
+from quarry.llm.common import join_counted, join_hot, read_table, stored
 
 CHUNK_CHARS = 65_536
 MODULUS = 5770110290958575038932551330149687819  # a prime without special form; 16 bytes hold a fingerprint
@@ -135,7 +135,8 @@ def exact_duplicates(
         rows = rows.drop("variant").join(variants, ["id", *group], "left").fillna("", ["variant"])
     group = [*group, "variant"]
     kept = rows.groupBy(*group).agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
-    return rows.join(kept, group).select(
+    kept = stored(kept.withColumn("n", F.col("group_size")), "copy-groups")
+    return join_hot(rows, kept, group, "n").select(
         F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
 

@@ -31,7 +31,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import join_counted, read_table, stored
+from quarry.llm.common import join_counted, join_hot, read_table, stored
 from quarry.llm.components import components
 from quarry.llm.wordhash import mix, shingle_hashes, text_bytes, word_hashes
 
@@ -228,10 +228,13 @@ def similar_groups(
 
     links = incidence.groupBy("pack", "tile").applyInPandas(tile_links, "a bigint, b bigint")
     roots = stored(components(links), "components")
-    rows = rows.select("id", "n_shingles", "set_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    rows = rows.withColumn("group", F.coalesce("root", "set_id"))
-    least = rows.filter("group is not null").groupBy("group").agg(F.min("id").alias("component_id"))
-    return rows.join(least, "group", "left").select(
+    # one row a set first, so that neither many copies nor a large component meet in one task
+    sets = rows.filter("set_id is not null").groupBy("set_id").agg(F.min("id").alias("least"), F.count(F.lit(1)).alias("n_rows"))
+    sets = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn("group", F.coalesce("root", "set_id"))
+    sets = stored(sets.drop("root"), "linked-sets")
+    least = stored(sets.groupBy("group").agg(F.min("least").alias("component_id"), F.count(F.lit(1)).alias("n_sets")), "groups")
+    sets = stored(join_hot(sets.drop("least"), least, ["group"], "n_sets").drop("group"), "grouped-sets")
+    return join_hot(rows.select("id", "n_shingles", "set_id"), sets, ["set_id"], "n_rows").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id")
     )
 

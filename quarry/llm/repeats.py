@@ -3,7 +3,7 @@
 Texts are cut into units, sentences and lines, and each unit is normalised to its lower-case words and
 hashed. Equal digests are grouped over the whole corpus; the occurrence that comes first, by document id and then by
 place, stays and all others are repeats. Repeats that follow one another form a passage, and passages
-of at least ``min_words`` words are removed. Shorter ones are phrases that any two texts may share.
+of at least ``min_words`` words are removed: by default all of them.
 
 Copies of a unit are added up before they are shuffled, so a line of any number of copies is one row per task.
 """
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.common import join_counted, read_table, stored
 from quarry.llm.wordhash import mix, placed_words, text_bytes
 
-MIN_WORDS = 30
+DOCUMENT_WORDS = 30  # shorter passages of documents are phrases that any two may share
 BYTES_AT_ONCE = 1 << 20
 NOT_IN_WORDS = tuple(b for b in range(128) if not chr(b).isalnum())
 UNIT_ENDS = tuple(b"\n.!?")
@@ -55,12 +55,12 @@ def units(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
-def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``(id, start, end, n_words, kept_in)``: every passage to remove, with its place in the original text in characters and
-    the documents in which its units stay.
+def repeated_passages(docs: DataFrame, min_words: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id, text_hash, start, end, n_words, kept_in)``: every passage of at least ``min_words`` words to remove, with its place in the
+    original text in characters and the documents in which its units stay.
 
-    NULL and texts without words have no passages. Rows that repeat an id and its text are one occurrence, and
-    rows without an id come after all others.
+    NULL and texts without words have no passages. Texts are told apart by their id and hash: rows that repeat both are one
+    occurrence, and different texts with one id, or without any, are documents of their own. Rows without an id come after all others.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -69,31 +69,33 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str =
             while at < batch.num_rows:
                 end = max(at + 1, int(np.searchsorted(ends, ends[at] + BYTES_AT_ONCE)) - 1)
                 found = units(batch.column(1)[at:end])
-                ids = batch.column(0)[at:end].take(pa.array(found.pop("text")))
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, found.values())], ["id", *found])
+                of = pa.array(found.pop("text"))
+                names = [batch.column(c)[at:end].take(of) for c in ("id", "text_hash")]
+                yield pa.RecordBatch.from_arrays([*names, *map(pa.array, found.values())], ["id", "text_hash", *found])
                 at = end
 
-    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST)).alias("id"), F.col(text_col).alias("text"))
-    schema = "id bigint, unit bigint, start bigint, end bigint, n_words bigint, h1 bigint, h2 bigint"
+    texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST)).alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    schema = "id bigint, text_hash bigint, unit bigint, start bigint, end bigint, n_words bigint, h1 bigint, h2 bigint"
     rows = stored(texts.mapInArrow(cut, schema), "text-units")
-    groups = rows.groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.min(F.struct("id", "start")).alias("first"), F.count(F.lit(1)).alias("n"))
-    groups = stored(groups.filter("n > 1").select("h1", "h2", "first_id", F.col("first.start").alias("first_start")), "repeated-units")
-    repeats = join_counted(rows, groups, ["h1", "h2"], "inner").filter("id != first_id or start != first_start")
-    repeats = repeats.select("id", "unit", "start", "end", "n_words", "first_id").distinct()
+    place = ["id", "text_hash", "start"]
+    groups = rows.groupBy("h1", "h2").agg(F.min(F.struct(*place)).alias("first"), F.count(F.lit(1)).alias("n"))
+    groups = stored(groups.filter("n > 1").select("h1", "h2", *(F.col(f"first.{c}").alias(f"first_{c}") for c in place)), "repeated-units")
+    repeats = join_counted(rows, groups, ["h1", "h2"], "inner").filter(" or ".join(f"{c} != first_{c}" for c in place))
+    repeats = repeats.select("id", "text_hash", "unit", "start", "end", "n_words", "first_id").distinct()
     # units with consecutive numbers have the same distance to their rank: that numbers the passages of a text
-    passage = F.col("unit") - F.dense_rank().over(Window.partitionBy("id").orderBy("unit"))
+    passage = F.col("unit") - F.dense_rank().over(Window.partitionBy("id", "text_hash").orderBy("unit"))
     return (
         repeats.withColumn("passage", passage)
-        .groupBy("id", "passage")
+        .groupBy("id", "text_hash", "passage")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("n_words").alias("n_words"), F.array_sort(F.collect_set(F.nullif("first_id", F.lit(LAST)))).alias("kept_in"))
         .filter(F.col("n_words") >= min_words)
-        .select(F.nullif("id", F.lit(LAST)).alias(id_col), "start", "end", "n_words", "kept_in")
+        .select(F.nullif("id", F.lit(LAST)).alias(id_col), "text_hash", "start", "end", "n_words", "kept_in")
     )
 
 
 def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the passages cut out of their texts; all other columns stay."""
-    spans = passages.groupBy(F.col(id_col).alias("_id")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
+    spans = passages.groupBy(F.col(id_col).alias("_id"), F.col("text_hash").alias("_hash")).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("_spans"))
     text = F.col(text_col)
     kept = F.aggregate(
         "_spans",
@@ -101,10 +103,10 @@ def without_passages(docs: DataFrame, passages: DataFrame, id_col: str = "doc_id
         lambda a, s: F.struct(F.concat(a["text"], F.substring(text, a["at"] + 1, s["start"] - a["at"])).alias("text"), s["end"].alias("at")),
         lambda a: F.concat(a["text"], F.substring(text, a["at"] + 1, F.length(text))),
     )
-    joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]), "left")
+    joined = docs.join(spans, docs[id_col].eqNullSafe(spans["_id"]) & (F.xxhash64(docs[text_col]) == spans["_hash"]), "left")
     return joined.withColumn(text_col, F.when(F.col("_spans").isNull(), text).otherwise(kept)).select(docs.columns)
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every passage of the documents that an earlier one holds."""
-    return repeated_passages(read_table(spark, data_dir, "documents"))
+    """Every passage of 30 words or more of the documents that an earlier one holds."""
+    return repeated_passages(read_table(spark, data_dir, "documents"), DOCUMENT_WORDS)

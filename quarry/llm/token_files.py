@@ -88,7 +88,8 @@ class Encoder:
         if word.isascii() and "<" not in word:
             word = word.lower()
         stem = word.rstrip(SENTENCE_MARKS)
-        return (stem, word[len(stem) :]) if stem and stem[-1].isalnum() else (word, "")
+        # a letter whose lower-case form ends in a combining mark, such as İ, belongs with the marks behind it
+        return (stem, word[len(stem) :]) if stem and stem[-1].lower()[-1].isalnum() else (word, "")
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         texts = texts.fill_null("")

@@ -47,3 +47,11 @@ def test_passages_are_cut_out(make_docs):
     assert cut.columns == docs.columns
     assert {(r.doc_id, r.text) for r in cut.collect()} == {(1, f"Own. {text}End"), (2, "é start. Tail."), (3, None), (None, "")}
     assert repeated_passages(make_docs([])).collect() == []
+
+
+def test_texts_with_one_id_or_none_are_cut_by_themselves(make_docs):
+    shared = "Alpha beta gamma delta epsilon. "
+    alone = "Second text that nobody else has at all, kept whole."
+    docs = make_docs([(1, shared), (5, f"{shared}Tail."), (5, alone), (None, f"{shared}x"), (None, f"{shared}y")])
+    cut = without_passages(docs, repeated_passages(docs, min_words=4))
+    assert sorted(r.text for r in cut.collect()) == sorted([shared, "Tail.", alone, "x", "y"])
