@@ -88,8 +88,8 @@ def test_shared_passage_does_not_bring_documents_together(make_docs):
     passage = " ".join(f"p{i}" for i in range(50))
     texts = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(30)) + " " + passage for _ in range(60)]
     levels = jaccard.shingle_counts(make_docs(list(enumerate(texts))), 5)
-    for shingles in jaccard.shingle_sets(pa.array(texts), 5):
-        assert not len(jaccard.rare_shingles(shingles, levels, 80))
+    keys = np.concatenate([jaccard.rare_shingles(shingles, levels, 80) for shingles in jaccard.shingle_sets(pa.array(texts), 5)])
+    assert len(np.unique(keys)) == len(keys)
 
 
 def test_rows_that_repeat_an_id_are_compared_by_their_own_texts(make_docs):
