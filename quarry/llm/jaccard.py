@@ -95,6 +95,7 @@ def rare_shingles(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.
     """The rarest shingles of a set, as many as it takes for any two sets that reach the similarity to share one.
 
     Linked sets have at least ``percent`` percent of the larger one in common, so the first common shingle in
+    the order of rarity comes before that many last ones.
     """
     level = levels[shingles >> CELL_SHIFT]
     rarest = np.argsort((level.astype(np.uint64) << np.uint64(56)) | (shingles >> np.uint64(8)), kind="stable")
