@@ -95,11 +95,15 @@ class Classifier:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         total = np.full(len(texts), self.bias)
+        last = np.zeros(1 << FEATURE_BITS, np.int32)  # where a text has a feature last: it counts there alone
         for at, part in slices(texts):
             for feature, text in features(part):
-                told = self.weights[feature] != 0  # a feature of no training text has no weight
-                feature, text = distinct(feature[told], text[told])
-                total[at : at + len(part)] += np.bincount(text, self.weights[feature], len(part))
+                bounds = np.searchsorted(text, np.arange(len(part) + 1))
+                for i in np.flatnonzero(np.diff(bounds)):
+                    own = feature[bounds[i] : bounds[i + 1]]
+                    places = np.arange(len(own), dtype=np.int32)
+                    last[own] = places
+                    total[at + i] += self.weights[own[last[own] == places]].sum(dtype=float)
         return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
