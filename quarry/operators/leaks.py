@@ -6,13 +6,14 @@ that repeats it; every other line is a record.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.accounts import ACCOUNT_FIELDS, HEADER_LINE
+from quarry.functions.accounts import ACCOUNT_FIELDS, HEADER_LINE, parse_account
 from quarry.operators.exposure import account_records
 
 PREFIX_DIGITS = 5
+LINES_AT_ONCE = 100_000
 
 
 def leaked_records(lines: DataFrame) -> DataFrame:
@@ -67,3 +68,41 @@ def password_ranges(lines: DataFrame) -> DataFrame:
     digest = F.upper(F.sha1("password"))
     found = leaked_records(lines).where("password IS NOT NULL").groupBy(digest.alias("digest")).agg(F.count(F.lit(1)).alias("n_records"))
     return found.select(F.substring("digest", 1, PREFIX_DIGITS).alias("prefix"), F.substring("digest", PREFIX_DIGITS + 1, 40).alias("suffix"), "n_records")
+
+
+def same_address(email: Column | str) -> Column:
+    """An email without outer spaces and in lower case: addresses are equal if this is."""
+    return F.lower(F.trim(email))
+
+
+def erasure_requests(checks: DataFrame) -> DataFrame:
+    """``(check_id, address)`` of the requests ``(check_id, field, value)`` that name an email."""
+    return checks.where("field = 'email'").select("check_id", same_address("value").alias("address")).where("address != ''")
+
+
+def addressed_lines(lines: DataFrame) -> DataFrame:
+    """``(path, line_no, line, address)`` of every line, the first of a file too. Header lines have no address."""
+    address = F.when(F.col("line") != HEADER_LINE, same_address(parse_account(F.col("line")).email))
+    return lines.select("path", "line_no", "line", F.explode(F.array(address)).alias("address"))
+
+
+def without_requested(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(path, line_no, line)`` of the lines whose address nobody asked to erase, numbered anew from 1 in each file.
+
+    Lines are numbered in stretches of a file, and then moved up by what stays of the stretches before, so that one huge file is
+    the work of many tasks.
+    """
+    stays = addressed_lines(lines).join(requests.select("address").distinct(), "address", "left_anti")
+    stays = stays.withColumn("stretch", F.floor(F.col("line_no") / LINES_AT_ONCE))
+    before = Window.partitionBy("path").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    stretches = stays.groupBy("path", "stretch").agg(F.count(F.lit(1)).alias("n"))
+    stretches = stretches.select("path", "stretch", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("n_before"))
+    place = F.row_number().over(Window.partitionBy("path", "stretch").orderBy("line_no", "line"))
+    numbered = stays.withColumn("place", place).join(stretches, ["path", "stretch"])
+    return numbered.select("path", (F.col("place") + F.col("n_before")).alias("line_no"), "line")
+
+
+def erasure_receipts(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(check_id, n_erased)``: for each request, the number of lines with its address, 0 included."""
+    held = addressed_lines(lines).groupBy("address").agg(F.count(F.lit(1)).alias("n_erased"))
+    return requests.join(held, "address", "left").select("check_id", F.coalesce("n_erased", F.lit(0)).alias("n_erased"))

@@ -64,6 +64,37 @@ def token_occurrences(files: DataFrame, id_col: str = "book_id", text_col: str =
     return tokens.select(id_col, (F.col("pos") + 1).cast("bigint").alias("token_no"), "word")
 
 
+def word_lines(lines: DataFrame, id_cols: list[str]) -> DataFrame:
+    """``(word, id..., n_lines, line_nos)``: for each word of a file, the numbers of the lines that hold it, ascending and joined by commas.
+
+    Takes ``(id..., line_no, line)``, so the lines of a large file can come from many tasks.
+    """
+    words = lines.select(*id_cols, "line_no", F.explode(F.array_distinct(get_tokenizer("split")("line"))).alias("word"))
+    found = words.groupBy("word", *id_cols).agg(F.sort_array(F.collect_list("line_no")).alias("numbers"))
+    return found.select("word", *id_cols, F.size("numbers").cast("bigint").alias("n_lines"), F.array_join(F.col("numbers").cast("array<string>"), ",").alias("line_nos"))
+
+
+def collocations(files: DataFrame, text_col: str = "body", min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+    """``(first, second, n, score)``: pairs of words that follow each other far more often than chance.
+
+    The score is the log-likelihood ratio of the pair's two-by-two table against independent words; 10.83 is exceeded by chance
+    once in a thousand pairs. Pairs run across lines and punctuation, but not from file to file.
+    """
+    words = files.select(get_tokenizer("split")(text_col).alias("words"))
+    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    follow = F.arrays_zip(F.slice("words", 1, n_pairs).alias("first"), F.slice("words", 2, n_pairs).alias("second"))
+    pairs = words.select(F.inline(follow).alias("first", "second")).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+    firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("a"))
+    seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("b"))
+    found = pairs.where(F.col("n") >= min_count).join(firsts, "first").join(seconds, "second")
+    found = found.withColumn("total", pairs.agg(F.sum("n").cast("double")).scalar())
+    n, a, b, total = (F.col(c) for c in ("n", "a", "b", "total"))
+    cells = [(n, a * b), (a - n, a * (total - b)), (b - n, (total - a) * b), (total - a - b + n, (total - a) * (total - b))]
+    score = 2 * sum(F.when(seen > 0, seen * F.ln(seen * total / expected)).otherwise(0.0) for seen, expected in cells)
+    found = found.where(n * total > a * b).select("first", "second", "n", score.alias("score"))
+    return found.where(F.round("score", 6) >= min_score)
+
+
 def sort_by_count(counts: DataFrame) -> DataFrame:
     """Word counts in ascending count order, ties by word (a range-partitioned global sort)."""
     return counts.orderBy(F.col("n").asc(), F.col("word").asc())

@@ -36,6 +36,8 @@ JOBS = {
     "word_frequency_ranking": words.word_frequency_ranking,
     "document_frequency": words.document_frequency,
     "file_keywords": words.file_keywords,
+    "word_line_index": words.word_line_index,
+    "word_collocations": words.word_collocations,
     "token_occurrences": words.token_occurrences,
     "line_offsets": words.line_offsets,
     "word_count_to_keyed_table": words.word_count_to_keyed_table,
@@ -68,6 +70,7 @@ JOBS = {
     "leak_novelty": exposure.leak_novelty,
     "exposure_notices": exposure.exposure_notices,
     "password_range_index": exposure.password_range_index,
+    "erase_leaked_accounts": exposure.erase_leaked_accounts,
     # key/value store
     "kv_upsert": keyvalue.kv_upsert,
     "keyed_store_history": keyvalue.keyed_store_history,

@@ -434,3 +434,21 @@ def times_leaked(index: DataFrame, password: str) -> int:
     digest = hashlib.sha1(password.encode()).hexdigest().upper()
     found = index.where(F.col("prefix") == digest[: leaks.PREFIX_DIGITS]).select("suffix", "n_records")
     return {r.suffix: r.n_records for r in found.collect()}.get(digest[leaks.PREFIX_DIGITS :], 0)
+
+
+def run_erase_leaked_accounts(spark: SparkSession, lines: DataFrame, checks: DataFrame, out_dir: str) -> DataFrame:
+    """Write the lines that stay to ``out_dir/lines``, one folder per old path, and a receipt per request to ``out_dir/receipts``.
+
+    Returns the lines read back. The input isn't changed: whoever keeps it replaces it once the receipts are there.
+    """
+    requests = leaks.erasure_requests(checks)
+    stays = leaks.without_requested(lines, requests).repartitionByRange("path", "line_no").sortWithinPartitions("path", "line_no")
+    stays.write.mode("errorifexists").partitionBy("path").parquet(f"{out_dir}/lines")
+    leaks.erasure_receipts(lines, requests).write.mode("errorifexists").parquet(f"{out_dir}/receipts")
+    return spark.read.schema("line_no BIGINT, line STRING, path STRING").parquet(f"{out_dir}/lines").select("path", "line_no", "line")
+
+
+def erase_leaked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaked lines that stay once everyone who asked for it is erased."""
+    checks = read_table(spark, data_dir, "exposure_checks")
+    return run_erase_leaked_accounts(spark, dump_lines(spark, data_dir), checks, new_output_dir(spark, "erase_leaked_accounts"))

@@ -19,7 +19,7 @@ from quarry.session import new_output_dir
 from quarry.sinks.keyed import sink_upsert, sink_wide_column
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_compacted
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
-from quarry.sources.files import scan_files
+from quarry.sources.files import lines_of_files, scan_files
 
 BOOK_TABLE = "book_texts"
 
@@ -103,6 +103,27 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
     return wc.file_keywords(book_texts(spark, data_dir), ["book_id", "path"])
 
 
+def run_word_line_index(spark: SparkSession, lines: DataFrame, id_cols: list[str], out_dir: str) -> DataFrame:
+    """Write the lines of each word, sorted by word, so that a lookup reads only the files and row groups that can hold it.
+
+    ``lines`` come from whole files (:func:`lines_of_files`) or, for files of any size, from ``scan_numbered_lines``.
+    """
+    found = wc.word_lines(lines, id_cols).repartitionByRange("word", *id_cols).sortWithinPartitions("word", *id_cols)
+    found.write.mode("errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
+def word_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of the text files with the numbers of the lines that hold it."""
+    lines = lines_of_files(book_texts(spark, data_dir), keep=["book_id", "path"])
+    return run_word_line_index(spark, lines, ["book_id", "path"], new_output_dir(spark, "word_line_index"))
+
+
+def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of words that follow each other far more often than chance."""
+    return wc.collocations(book_texts(spark, data_dir))
+
+
 def word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """All word counts from the rarest word to the most common, with their position."""
     return wc.frequency_ranking(wc.count_words(book_texts(spark, data_dir), "body", "split"))

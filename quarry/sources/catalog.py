@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.functions.shop import SHOP_FIELDS
-from quarry.operators.shop import typed_shop_events
+from quarry.functions.shop import DECIMAL_NUMBER, EVENT_TIME_CORE, SHOP_FIELDS
 
 # The nine fields of a shop file with the default names of a headerless CSV.
 DEFAULT_NAMES_DDL = ", ".join(f"_c{i} STRING" for i in range(len(SHOP_FIELDS)))
@@ -43,12 +42,20 @@ def register_shop_events_table(spark: SparkSession, name: str, location: str) ->
     """Typed nine-column view ``name`` over comma-separated shop files at any depth under
     ``location``, one row per non-empty line, split on every comma.
 
+    The catalog keeps both the view and the table of raw lines below it, ``<name>_lines``, so every session reads them by name.
     Absent or empty fields are NULL; extra fields are ignored; event times with a space or 'T' and an
     optional ' UTC' are read as UTC; prices that are not numbers are NULL. These are the library's own
     rules: a typed file table would also take texts such as '12d' for numbers.
     """
-    lines = spark.read.option("recursiveFileLookup", "true").text(location)
-    typed_shop_events(lines.withColumnRenamed("value", "line")).createOrReplaceTempView(name)
+    spark.sql(f"DROP TABLE IF EXISTS {name}_lines")
+    spark.sql(f"CREATE TABLE {name}_lines (value STRING) USING text OPTIONS (recursiveFileLookup 'true') LOCATION {_quote(location)}")
+    typed = {
+        "event_time": f"try_cast(concat(regexp_extract(get(parts, 0), r'{EVENT_TIME_CORE}', 1), 'Z') AS TIMESTAMP)",
+        "price": f"try_cast(regexp_extract(get(parts, 6), r'^\\s*({DECIMAL_NUMBER.strip('^$')})\\s*$', 1) AS DOUBLE)",
+    }
+    columns = ", ".join(f"{typed.get(field, f"nullif(get(parts, {i}), '')")} AS {field}" for i, field in enumerate(SHOP_FIELDS))
+    lines = f"SELECT split(value, ',', -1) AS parts FROM {name}_lines WHERE value <> ''"
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {columns} FROM ({lines})")
     return spark.table(name)
 
 

@@ -45,12 +45,11 @@ def csv_records(lines: DataFrame, root: str, schema: str) -> DataFrame:
     ``path`` relative to ``root``.
 
     The first line of each file is its header, whatever it holds. (Spark's CSV reader takes the first
-    line that isn't blank, and so loses a record of a file that starts with an empty line.) Other blank lines
-    are no records. Large files are split over tasks.
+    line that isn't blank, and so loses a record of a file that starts with an empty line.) Any other blank line
+    is a record without values, as in the index of numbered lines. Large files are split over tasks.
     """
     rows = lines.select(source_path(root).alias("path"), (F.col("_metadata.file_block_start") == 0).alias("first_split"), "value")
     rows = rows.mapInArrow(without_first_lines, "path string, first_split boolean, value string")
-    rows = rows.filter(F.col("value").rlike(r"[^\x00-\x20]"))
     return rows.select(F.inline(F.array(F.from_csv("value", schema, CSV_OPTIONS))), "path")
 
 

@@ -19,17 +19,14 @@ def source_rows(spark: SparkSession, rows: list[tuple], schema: str) -> DataFram
 def write_pairs_sequence_file(df: DataFrame, key: str, value: str, path: str) -> None:
     """Write two integer columns as an uncompressed Hadoop SequenceFile.
 
-    Python integers reach the JVM as 32- or 64-bit values depending on their size, and a
-    SequenceFile needs one writable class per file, so both numbers are stored as decimal text
-    (``Text`` writables) holding the full 64-bit value.
+    Each number is a ``BytesWritable`` of its eight bytes, highest first, as Java's ``DataInput.readLong`` takes them.
     """
-    pairs = df.select(F.col(key).cast("string"), F.col(value).cast("string")).rdd.map(tuple)
-    pairs.saveAsSequenceFile(path)
+    pairs = df.select(*(F.unhex(F.lpad(F.hex(F.col(c).cast("bigint")), 16, "0")) for c in (key, value)))
+    pairs.rdd.map(tuple).saveAsSequenceFile(path)
 
 
 def read_pairs_sequence_file(spark: SparkSession, path: str, key: str, value: str) -> DataFrame:
     """Read a SequenceFile written by :func:`write_pairs_sequence_file` as two BIGINT columns."""
-    rdd = spark.sparkContext.sequenceFile(path, "org.apache.hadoop.io.Text", "org.apache.hadoop.io.Text")
-    return spark.createDataFrame(rdd, f"{key} STRING, {value} STRING").select(
-        F.col(key).cast("bigint").alias(key), F.col(value).cast("bigint").alias(value)
-    )
+    eight_bytes = "org.apache.hadoop.io.BytesWritable"
+    pairs = spark.createDataFrame(spark.sparkContext.sequenceFile(path, eight_bytes, eight_bytes), f"{key} BINARY, {value} BINARY")
+    return pairs.select(*(F.conv(F.hex(c), 16, -10).cast("bigint").alias(c) for c in (key, value)))

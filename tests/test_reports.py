@@ -16,8 +16,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.text import WORD_MARKS
-from quarry.operators import history, shop_users
+from quarry.operators import history, leaks, shop_users, wordcount
 from quarry.plans import exposure, keyvalue, shop, words
+from quarry.session import new_output_dir
+from quarry.sources.files import scan_numbered_lines
 
 FIELDS = ["name", "email", "phone", "password", "card_number", "address", "city", "postal_code", "country"]
 
@@ -211,3 +213,83 @@ def test_keyed_store_history(spark, folder, monkeypatch, at_once):
     if "odd" not in folder:
         now = {(r.key, r.value) for r in found.where("to_seq IS NULL").collect()}
         assert now == {(r.key, r.value) for r in keyvalue.kv_upsert(spark, folder).collect()}
+
+
+def split_words(text):
+    return [w.lower() for w in re.split("[ \r\n" + re.escape("".join(WORD_MARKS)) + "]+", text.replace("…", "")) if w]
+
+
+def test_word_line_index(spark, folder):
+    expected = defaultdict(list)
+    for f in table(folder, "book_texts"):
+        for k, line in enumerate(re.split("\r\n|\r|\n", f["body"])):
+            for word in set(split_words(line)):
+                expected[word, f["book_id"], f["path"]].append(k + 1)
+    found = words.word_line_index(spark, folder).collect()
+    assert sorted(map(tuple, found)) == sorted((*key, len(at), ",".join(map(str, at))) for key, at in expected.items())
+
+
+def test_word_lines_of_a_file_read_in_splits(spark, tmp_path):
+    lines = [f"made up line {i % 7}, line" for i in range(500)]
+    (tmp_path / "long.txt").write_text("\n".join(lines))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "900")
+    try:
+        found = words.run_word_line_index(spark, scan_numbered_lines(spark, str(tmp_path)), ["path"], new_output_dir(spark, "word-lines"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    at = {r.word: r.line_nos for r in found.collect()}
+    assert at["line"] == ",".join(str(i + 1) for i in range(500)) and at["3"] == ",".join(str(i + 1) for i in range(3, 500, 7))
+
+
+def expected_collocations(bodies):
+    pairs, a, b = Counter(), Counter(), Counter()
+    for body in bodies:
+        found = split_words(body)
+        pairs.update(zip(found, found[1:], strict=False))
+    for (first, second), n in pairs.items():
+        a[first] += n
+        b[second] += n
+    total, out = sum(pairs.values()), {}
+    for (x, y), n in pairs.items():
+        row, column = {True: a[x], False: total - a[x]}, {True: b[y], False: total - b[y]}
+        seen = {(True, True): n, (True, False): a[x] - n, (False, True): b[y] - n, (False, False): total - a[x] - b[y] + n}
+        score = 2 * sum(o * math.log(o * total / (row[i] * column[j])) for (i, j), o in seen.items() if o)
+        if n >= 5 and n * total > a[x] * b[y] and round(score, 6) >= 10.83:
+            out[x, y] = (n, pytest.approx(score, abs=1e-5))
+    return out
+
+
+def test_word_collocations(spark, folder):
+    found = words.word_collocations(spark, folder).collect()
+    expected = expected_collocations(f["body"] for f in table(folder, "book_texts"))
+    assert {(r.first, r.second): (r.n, r.score) for r in found} == expected and len(found) == len(expected)
+
+
+def test_collocations_of_few_words(spark):
+    # made-up texts: none, one word, the same pair throughout
+    files = spark.createDataFrame([("",), (None,), ("one",), ("so far " * 9,)], "body string")
+    found = {(r["first"], r["second"]): r["n"] for r in wordcount.collocations(files).collect()}
+    assert found == {("so", "far"): 9, ("far", "so"): 8}
+    assert wordcount.collocations(files.limit(0)).collect() == []
+
+
+@pytest.mark.parametrize("at_once", [100_000, 50])
+def test_erase_leaked_accounts(spark, folder, monkeypatch, at_once):
+    monkeypatch.setattr(leaks, "LINES_AT_ONCE", at_once)
+    lines, checks = table(folder, "dump_lines"), table(folder, "exposure_checks")
+    asked = {c["check_id"]: c["value"].strip(" ").lower() for c in checks if c["field"] == "email" and (c["value"] or "").strip(" ")}
+    stays, erased = defaultdict(list), Counter()
+    for r in sorted(lines, key=lambda r: (r["path"], r["line_no"])):
+        values = next(csv.reader([r["line"]]), [])
+        email = values[1].strip(" ").lower() if len(values) > 1 else None
+        if r["line"] != ",".join(FIELDS) and email in asked.values():
+            erased[email] += 1
+        else:
+            stays[r["path"]].append(r["line"])
+    out = new_output_dir(spark, "erased")
+    inputs = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("dump_lines", "exposure_checks")]
+    found = exposure.run_erase_leaked_accounts(spark, *inputs, out)
+    assert sorted(map(tuple, found.collect())) == [(path, k + 1, line) for path in sorted(stays) for k, line in enumerate(stays[path])]
+    receipts = {r.check_id: r.n_erased for r in spark.read.parquet(f"{out}/receipts").collect()}
+    assert receipts == {check: erased[address] for check, address in asked.items()} and sum(erased.values()) > 0
+    assert exposure.run_erase_leaked_accounts(spark, found, inputs[1], f"{out}-again").exceptAll(found).count() == 0

@@ -6,6 +6,7 @@ import os
 import random
 
 from quarry.operators import shop as shop_ops
+from quarry.operators.exposure import account_records
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_csv
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
 from quarry.sources.catalog import register_default_names_table, register_shop_events_table
@@ -63,6 +64,7 @@ def test_catalog_tables_over_shop_files(spark, tmp_dir):
     table_rows = sorted(map(tuple, typed.collect()), key=repr)
     df = spark.createDataFrame([("p", i + 1, s) for i, s in enumerate(lines)], "path string, line_no long, line string")
     assert table_rows == sorted(map(tuple, shop_ops.typed_shop_events(df).collect()), key=repr)
+    assert sorted(map(tuple, spark.newSession().table("test_shop_typed").collect()), key=repr) == table_rows
     raw = register_default_names_table(spark, "test_shop_raw", f"{tmp_dir}/shop")
     got = {r.key: r.value for r in shop_ops.category_totals_table(raw).collect()}
     # the empty code is NULL so the brand (spaces kept) is the key; '.misc' gives the key ''
@@ -115,8 +117,10 @@ def test_only_the_first_line_of_a_csv_file_is_its_header(spark, tmp_dir):
         got = scan_account_files(spark, f"{tmp_dir}/in").select("database_name", "email").collect()
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
-    expected = [("blank", "ann@x.test"), ("blank", "bo@x.test")] + [("long", f"e{i}@x.test") for i in range(5000)]
-    assert sorted(map(tuple, got)) == sorted(expected)
+    expected = [("blank", "ann@x.test"), ("blank", None), ("blank", "bo@x.test")] + [("long", f"e{i}@x.test") for i in range(5000)]
+    assert sorted(map(tuple, got), key=repr) == sorted(expected, key=repr)
+    numbered = account_records(files.scan_lines(spark, f"{tmp_dir}/in")).select("database_name", "email").collect()
+    assert sorted(map(tuple, numbered), key=repr) == sorted(expected, key=repr)
 
 
 def test_numbered_lines_of_files_read_in_splits(spark, tmp_path):
