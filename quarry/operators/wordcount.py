@@ -74,16 +74,20 @@ def word_lines(lines: DataFrame, id_cols: list[str]) -> DataFrame:
     return found.select("word", *id_cols, F.size("numbers").cast("bigint").alias("n_lines"), F.array_join(F.col("numbers").cast("array<string>"), ",").alias("line_nos"))
 
 
-def collocations(files: DataFrame, text_col: str = "body", min_count: int = 5, min_score: float = 10.83) -> DataFrame:
+def word_pairs(files: DataFrame, text_col: str = "body") -> DataFrame:
+    """``(first, second, n)``: how often a word follows another, across lines and punctuation, but not from file to file."""
+    words = files.select(get_tokenizer("split")(text_col).alias("words"))
+    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    follow = F.arrays_zip(F.slice("words", 1, n_pairs).alias("first"), F.slice("words", 2, n_pairs).alias("second"))
+    return words.select(F.inline(follow).alias("first", "second")).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
+
+
+def collocations(pairs: DataFrame, min_count: int = 5, min_score: float = 10.83) -> DataFrame:
     """``(first, second, n, score)``: pairs of words that follow each other far more often than chance.
 
     The score is the log-likelihood ratio of the pair's two-by-two table against independent words; 10.83 is exceeded by chance
-    once in a thousand pairs. Pairs run across lines and punctuation, but not from file to file.
+    once in a thousand pairs. ``pairs`` are those of :func:`word_pairs`, written first, as they are read several times.
     """
-    words = files.select(get_tokenizer("split")(text_col).alias("words"))
-    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
-    follow = F.arrays_zip(F.slice("words", 1, n_pairs).alias("first"), F.slice("words", 2, n_pairs).alias("second"))
-    pairs = words.select(F.inline(follow).alias("first", "second")).groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
     firsts = pairs.groupBy("first").agg(F.sum("n").cast("double").alias("a"))
     seconds = pairs.groupBy("second").agg(F.sum("n").cast("double").alias("b"))
     found = pairs.where(F.col("n") >= min_count).join(firsts, "first").join(seconds, "second")

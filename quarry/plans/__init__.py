@@ -27,6 +27,8 @@ JOBS = {
     "clean_shop_events": shop.clean_shop_events,
     "related_products": shop.related_products,
     "weekly_user_retention": shop.weekly_user_retention,
+    "forecast_category_demand": shop.forecast_category_demand,
+    "product_stock_levels": shop.product_stock_levels,
     # word counts
     "word_count": words.word_count,
     "word_count_stripped": words.word_count_stripped,

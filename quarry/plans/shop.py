@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import shop as ops
-from quarry.operators import shop_cleaning, shop_users
-from quarry.plans.common import derived_dir, is_complete, read_table
+from quarry.operators import shop_cleaning, shop_demand, shop_users
+from quarry.plans.common import derived_dir, is_complete, read_table, written
 from quarry.session import new_output_dir
 from quarry.sinks.tables import sink_parquet, sink_table
 from quarry.sources.catalog import register_default_names_table, register_delimited_table, register_shop_events_table
@@ -444,3 +444,13 @@ def related_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def weekly_user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users come back in the weeks after their first, per weekly cohort."""
     return shop_users.weekly_retention(shop_lines(spark, data_dir))
+
+
+def forecast_category_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily purchases per category or brand in the last week, as expected from the weeks before, beside the actual ones."""
+    return shop_demand.forecast_demand(written(spark, shop_demand.category_purchases(shop_lines(spark, data_dir)), "category_purchases"))
+
+
+def product_stock_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly stock of each product that lasts in 95 of 100 weeks simulated from past sales."""
+    return shop_demand.stock_levels(written(spark, shop_demand.product_purchases(shop_lines(spark, data_dir)), "product_purchases"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import lines as line_ops
 from quarry.operators import wordcount as wc
 from quarry.operators.relational import spread
-from quarry.plans.common import read_table
+from quarry.plans.common import read_table, written
 from quarry.session import new_output_dir
 from quarry.sinks.keyed import sink_upsert, sink_wide_column
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_compacted
@@ -121,7 +121,7 @@ def word_line_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def word_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of words that follow each other far more often than chance."""
-    return wc.collocations(book_texts(spark, data_dir))
+    return wc.collocations(written(spark, wc.word_pairs(book_texts(spark, data_dir)), "word_pairs"))
 
 
 def word_frequency_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

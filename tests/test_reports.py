@@ -268,9 +268,9 @@ def test_word_collocations(spark, folder):
 def test_collocations_of_few_words(spark):
     # made-up texts: none, one word, the same pair throughout
     files = spark.createDataFrame([("",), (None,), ("one",), ("so far " * 9,)], "body string")
-    found = {(r["first"], r["second"]): r["n"] for r in wordcount.collocations(files).collect()}
+    found = {(r["first"], r["second"]): r["n"] for r in wordcount.collocations(wordcount.word_pairs(files)).collect()}
     assert found == {("so", "far"): 9, ("far", "so"): 8}
-    assert wordcount.collocations(files.limit(0)).collect() == []
+    assert wordcount.collocations(wordcount.word_pairs(files.limit(0))).collect() == []
 
 
 @pytest.mark.parametrize("at_once", [100_000, 50])
