@@ -6,23 +6,24 @@ A line has a variant for each of its words, too many to shuffle for every line.
 steps, and both are complete:
 
 1. Variants with a quarter of the line deleted, a few per line. Lines that are one edit apart share one of them.
-2. For the lines that share one with another line, the variants with one word deleted. Per variant only the first line is
+2. For the lines that share one with another line, the variants with one word deleted. Per variant only the first lines are
    joined with the others, never all pairs, and the edit distance of each pair is verified on its words.
 
-The earliest line, by document id and then by place, stays. A line goes if any earlier one is equal or one edit
-away, so of a chain of ever more edited lines only the first stays.
+The earliest line, by document id and then by place, stays. A line goes if an earlier one that stays is equal or one edit
+away. Of a chain of ever more edited lines the second therefore goes, and the third stays unless it is also close to the first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import join_counted, read_table, stored
+from quarry.llm.common import discard, join_counted, read_table, stored
 from quarry.llm.wordhash import INVERSE, MULTIPLIER, mix, placed_words, powers, text_bytes
 
 BLOCKS = 4
@@ -91,13 +92,52 @@ def within_one_edit(a: list[bytes], b: list[bytes]) -> bool:
     return a[same + (len(a) >= len(b)) :] == b[same + (len(b) >= len(a)) :]
 
 
+def lines_near_kept_ones(variants: DataFrame) -> DataFrame:
+    """``(at, kept)``: every line that is one edit away from an earlier line that stays, with such a line.
+
+    ``variants`` holds ``(at, key, role)``: the rank of a line, and its variants. Two lines face each other at a key if both
+    have role 0, or one has role 1 and the other role 2. Lines are decided in steps. A line goes once it faces an earlier one that
+    stays, and stays once it faces no earlier one that is open. Both need only the first line of each kind per key. The first
+    open line of all can always be decided, so the steps end; decided lines leave the tables.
+    """
+    role = F.col("role")
+    n = [F.count_if(role == k) for k in range(3)]
+    shared = variants.groupBy("key").agg((n[0] > 1).alias("same"), ((n[1] > 0) & (n[2] > 0)).alias("longer")).filter("same or longer")
+    shared = stored(shared.select("key"), "shared-line-variants")
+    rows = stored(join_counted(variants, shared, "key", "left_semi").withColumn("stays", F.lit(False)), "open-lines")
+
+    def first_facing(state: str) -> Column:
+        first = F.when(role == 0, F.col(f"{state}0")).when(role == 1, F.col(f"{state}2")).otherwise(F.col(f"{state}1"))
+        return F.when(first < F.col("at"), first)
+
+    removed = []
+    while True:
+        kinds = {f"{state}{k}": (role == k) & (F.col("stays") == (state == "kept")) for state in ("kept", "open") for k in range(3)}
+        least = stored(rows.groupBy("key").agg(*(F.min(F.when(kind, F.col("at"))).alias(name) for name, kind in kinds.items())), "first-variants")
+        seen = join_counted(rows.filter("not stays"), least, "key", "inner")
+        lines = seen.groupBy("at").agg(F.min(first_facing("kept")).alias("kept"), (F.count(first_facing("open")) == 0).alias("stays"))
+        lines = stored(lines, "decided-lines")
+        removed.append(lines.filter("kept is not null").select("at", "kept"))
+        left = lines.filter("kept is null").select("at", "stays")
+        done = left.filter("not stays").isEmpty()
+        if not done:
+            # a line that stays is needed for one more step, in which all that it removes go
+            following = stored(rows.filter("not stays").drop("stays").join(left, "at"), "open-lines")
+        discard(least)
+        discard(rows)
+        if done:
+            return reduce(DataFrame.unionByName, removed)
+        rows = following
+
+
 def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, start, end, edits, kept_id, kept_start)``: every line to remove, with its place in characters, the edits (0 or 1)
-    between it and an earlier line, and the place of that line.
+    between it and an earlier line that stays, and the place of that line.
 
     Words are runs of characters other than ASCII white space, with A-Z lower-cased. Lines of fewer than ``min_words``
     words are removed only if they are equal, and lines without words never. Rows that repeat an id and its text are
-    one occurrence, and rows without an id come after all others.
+    one occurrence, and rows without an id come after all others. Rows that repeat an id with another text are compared like
+    any others; of their lines that start at the same place, the one with the smaller hash counts as earlier.
     """
     texts = docs.select(F.coalesce(F.col(id_col).cast("bigint"), F.lit(LAST)).alias("id"), F.col(text_col).alias("text"))
 
@@ -146,29 +186,27 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS, id_col: str = "d
                 yield pa.RecordBatch.from_arrays([part.column("id").take(pa.array(found.text[of])), pa.array(key.view(np.int64)), pa.array(role)], ["line", "key", "role"])
 
     variants = lines.select("line", "words").mapInArrow(one_less, "line bigint, key bigint, role bigint")
-    variants = stored(variants.join(lines.select("line", "first"), "line"), "line-variants")
-    kept = F.struct("first", "line")
-    least = variants.groupBy("key").agg(*(F.min(F.when(F.col("role") == k, kept)).alias(f"m{k}") for k in range(3)), F.count(F.lit(1)).alias("n"))
-    least = stored(least.filter("n > 1").drop("n"), "first-variants")
-    other = F.when(F.col("role") == 0, F.col("m0")).when(F.col("role") == 1, F.col("m2")).otherwise(F.col("m1"))
-    pairs = join_counted(variants, least, "key", "inner").select("line", "first", other.alias("kept")).filter("kept.first < first")
-    pairs = pairs.select("line", "kept").distinct()
+    ranks = lines.select("line", F.struct("first.id", "first.start", "line").alias("at"))
+    variants = stored(variants.join(ranks, "line").select("at", "key", "role"), "line-variants")
+    pairs = lines_near_kept_ones(variants)
 
     # bytes know only ASCII white space and letters, as the keys do
     verify = F.arrow_udf(
         lambda a, b: pa.array([within_one_edit(x.encode().lower().split(), y.encode().lower().split()) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]), "boolean"
     )
-    pairs = pairs.join(lines.select("line", "words"), "line").join(lines.select(F.col("line").alias("other"), F.col("words").alias("other_words")), F.col("kept.line") == F.col("other"))
-    edited = pairs.filter(verify("words", "other_words")).groupBy("line").agg(F.min("kept.first").alias("near"))
+    pairs = pairs.select(F.col("at.line").alias("line"), "kept", F.col("kept.line").alias("other"))
+    pairs = pairs.join(lines.select("line", "words"), "line").join(lines.select(F.col("line").alias("other"), F.col("words").alias("other_words")), "other")
+    edited = pairs.filter(verify("words", "other_words")).select("line", F.col("kept.id").alias("near_id"), F.col("kept.start").alias("near_start"))
 
-    gone = firsts.join(edited, "line", "left").filter("n > 1 or near is not null")
-    gone = stored(gone.select("line", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"), F.col("near.id").alias("near_id"), F.col("near.start").alias("near_start")), "repeated-lines")
+    gone = firsts.join(edited, "line", "left").filter("n > 1 or near_id is not null")
+    gone = stored(gone.select("line", F.col("first.id").alias("first_id"), F.col("first.start").alias("first_start"), "near_id", "near_start"), "repeated-lines")
     again = (F.col("id") != F.col("first_id")) | (F.col("start") != F.col("first_start"))
-    out = join_counted(rows.drop("keys"), gone, "line", "inner").filter(again | F.col("near_id").isNotNull())
+    near = F.col("near_id").isNotNull()
+    out = join_counted(rows.drop("keys"), gone, "line", "inner").filter(again | near)
     return out.select(
-        F.nullif("id", F.lit(LAST)).alias(id_col), "start", "end", F.when(again, 0).otherwise(1).alias("edits"),
-        F.nullif(F.when(again, F.col("first_id")).otherwise(F.col("near_id")), F.lit(LAST)).alias("kept_id"),
-        F.when(again, F.col("first_start")).otherwise(F.col("near_start")).alias("kept_start"),
+        F.nullif("id", F.lit(LAST)).alias(id_col), "start", "end", F.when(near, 1).otherwise(0).alias("edits"),
+        F.nullif(F.when(near, F.col("near_id")).otherwise(F.col("first_id")), F.lit(LAST)).alias("kept_id"),
+        F.when(near, F.col("near_start")).otherwise(F.col("first_start")).alias("kept_start"),
     ).distinct()
 
 

@@ -13,16 +13,13 @@ def expected(pairs, min_words):
             if line.split():
                 lines.append((doc, at + len(line) - len(line.lstrip()), line.lower().split()))
             at += len(line) + 1
-    out = []
-    for k, (doc, start, words) in enumerate(lines):
-        edits = None
-        for _, _, before in lines[:k]:
-            if before == words:
-                edits = 0
-            elif edits is None and min(len(words), len(before)) >= min_words and within_one_edit(words, before):
-                edits = 1
-        if edits is not None:
-            out.append((doc if doc < 1 << 62 else None, start, edits))
+    out, kept = [], []
+    for doc, start, words in lines:
+        near = [b for b in kept if b == words or (min(len(words), len(b)) >= min_words and within_one_edit(words, b))]
+        if near:
+            out.append((doc if doc < 1 << 62 else None, start, int(words not in near)))
+        else:
+            kept.append(words)
     return sorted(out, key=repr)
 
 
@@ -50,6 +47,19 @@ def test_matches_brute_force(make_docs):
     assert repeated_lines(make_docs([])).collect() == []
 
 
+def test_lines_are_compared_only_with_lines_that_stay(make_docs):
+    lines = ["a b c d e", "a b c d X", "a b c Y X", "a b c Y X", "a b Z Y X", "a b c d X"]
+    got = {(r.doc_id, r.edits, r.kept_id) for r in repeated_lines(make_docs(enumerate(lines))).collect()}
+    assert got == {(1, 1, 0), (3, 0, 2), (4, 1, 2), (5, 1, 0)}
+
+
+def test_long_chain_of_edits(make_docs):
+    words = [f"w{i}" for i in range(12)]
+    lines = [" ".join(["X"] * i + words[i:]) for i in range(13)]
+    got = sorted(r.doc_id for r in repeated_lines(make_docs(enumerate(lines))).collect())
+    assert got == [1, 3, 5, 7, 9, 11]
+
+
 def test_only_ascii_white_space_parts_words(make_docs):
     pairs = [(1, "the road is 10\u00a0km long"), (2, "the road is 12\u00a0m long"), (3, "the road is 12\u3000m Long")]
     got = {(r.doc_id, r.edits, r.kept_id) for r in repeated_lines(make_docs(pairs)).collect()}
