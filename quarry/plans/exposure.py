@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.accounts import ACCOUNT_FIELDS, INDEX_FIELDS
 from quarry.operators import exposure as ops
 from quarry.operators import leaks
-from quarry.plans.common import derived_dir, is_complete, read_table
+from quarry.plans.common import derived_dir, is_complete, read_table, written
 from quarry.session import new_output_dir
 from quarry.sinks.keyed import CELL_COLUMNS, last_write_per_cell, sink_upsert_set, to_cells
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_compacted
@@ -72,19 +71,14 @@ def run_build_exposure_index(
     """Write ``out_dir/emails`` and ``out_dir/passwords`` as ``(<field>, database_name)``.
 
     Each index is range-partitioned on its value into at most ``n_files`` files and sorted
-    inside them, so lookups skip whole files and row groups. The parsed three-column projection
-    is kept (memory, then disk) between the two writes so the input is parsed once; a lost
-    executor recomputes its share from the input.
+    inside them, so lookups skip whole files and row groups. The input is parsed once, into a table of
+    three columns from which each index reads its own.
     """
-    records = ops.account_records(lines, naming).select(*INDEX_FIELDS, "database_name")
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        for field, folder in INDEX_FIELDS.items():
-            sink_compacted(
-                ops.field_index(records, field), f"{out_dir}/{folder}", n_files, fmt=fmt, sort_by=[field, "database_name"]
-            )
-    finally:
-        records.unpersist()
+    records = written(spark, ops.account_records(lines, naming).select(*INDEX_FIELDS, "database_name"), "account-fields")
+    for field, folder in INDEX_FIELDS.items():
+        sink_compacted(
+            ops.field_index(records, field), f"{out_dir}/{folder}", n_files, fmt=fmt, sort_by=[field, "database_name"]
+        )
     return read_index(spark, out_dir, fmt)
 
 
@@ -136,7 +130,7 @@ def run_build_exposure_index_keyed(
     With ``existing_dir`` the pairs are merged into those tables; inserting the same input again
     changes nothing. NULL values are left out, since a key cannot be NULL.
     """
-    records = ops.account_records(lines, "directory")
+    records = written(spark, ops.account_records(lines, "directory").select(*INDEX_FIELDS, "database_name"), "account-fields")
     for field, folder in INDEX_FIELDS.items():
         base = spark.read.parquet(f"{existing_dir}/{folder}") if existing_dir else None
         sink_upsert_set(base, ops.keyed_pairs(records, field), [field, "database"], f"{out_dir}/{folder}", n_files)
@@ -162,7 +156,7 @@ def build_exposure_index_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_exposure_index_text(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Positional text indexer: ``value<TAB>dataset`` lines sorted by value, emails and
     passwords in separate folders. Header lines are indexed like any other line."""
-    rows = ops.text_index_rows(lines.select("path", "line_no", "line"))
+    rows = written(spark, ops.text_index_rows(lines.select("path", "line_no", "line")), "text-index-rows", by="field")
     for field, folder in INDEX_FIELDS.items():
         # the dataset and line position break ties, so the range partitioner can spread a value
         # held by a large share of all lines over several sort tasks
@@ -190,7 +184,8 @@ def build_exposure_index_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_build_exposure_cells(spark: SparkSession, lines: DataFrame, out_dir: str) -> DataFrame:
     """Wide-column indexes: per value, cell ``data:database`` holds the dataset of the
     last-written record (write order: landing time, path, line number)."""
-    records = ops.account_records(lines, "stem").withColumn("_order", ops.write_order())
+    records = ops.account_records(lines, "stem").select(*INDEX_FIELDS, "database_name", ops.write_order().alias("_order"))
+    records = written(spark, records, "account-fields-in-order")
     for field, folder in INDEX_FIELDS.items():
         cells = to_cells(records, field, {"database_name": ("data", "database")}, seq="_order")
         last_write_per_cell(cells).write.mode("errorifexists").parquet(f"{out_dir}/{folder}")

@@ -163,6 +163,12 @@ def shop_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 # Flagship: category totals
 
 
+def totals_and_rejected(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(key, value)`` totals and the rejected lines, both from a table that one pass over the lines wrote."""
+    groups = written(spark, ops.category_groups(lines), "category-groups", by="kind")
+    return groups.where("kind = 'total'").select("key", "value"), groups.where("kind = 'rejected'").select("rejected.*")
+
+
 def run_category_totals(spark: SparkSession, inputs: list[DataFrame], out_dir: str) -> DataFrame:
     """Category-or-brand totals over one or more monthly inputs read as one.
 
@@ -170,7 +176,7 @@ def run_category_totals(spark: SparkSession, inputs: list[DataFrame], out_dir: s
     the rejected lines to ``out_dir/rejected`` as Parquet; returns ``(key, value)`` read back.
     """
     lines = reduce(DataFrame.unionByName, inputs)
-    totals, rejected = ops.category_totals(lines)
+    totals, rejected = totals_and_rejected(spark, lines)
     sink_text_tuple(totals.orderBy("key"), "key", "value", f"{out_dir}/totals")
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     back = read_text_tuple(spark, f"{out_dir}/totals")
@@ -188,7 +194,7 @@ def run_category_totals_sharded(spark: SparkSession, lines: DataFrame, out_dir:
     Each key is hashed to one shard and shards are sorted inside; returns ``(shard, key, value)``
     read back, the shard taken from the file name.
     """
-    totals, rejected = ops.category_totals(lines)
+    totals, rejected = totals_and_rejected(spark, lines)
     sharded = totals.repartition(n_shards, "key").sortWithinPartitions("key")
     sink_text_tsv(sharded, "key", "value", f"{out_dir}/totals")
     rejected.write.mode("errorifexists").parquet(f"{out_dir}/rejected")

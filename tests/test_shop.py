@@ -33,13 +33,19 @@ def lines(spark):
     )
 
 
-def test_category_totals_rules(lines):
+def test_category_totals_rules(spark, lines):
     totals, rejected = ops.category_totals(lines)
     got = dict((r.key, r.value) for r in totals.collect())
     assert got == {"ELECTRONICS": 120.75, "KIDS": 0.0, "acme": 6.25, "AUTO": 12.0}
     # the header's price text 'price' is not a number, so the header is rejected like 'abc'
     assert sorted(r.line_no for r in rejected.collect()) == [7, 8]
 
+    # one pass gives the same two results, and a rejected line as often as the input holds it
+    twice = lines.unionByName(lines)
+    both, out = shop.totals_and_rejected(spark, twice)
+    assert sorted(both.collect()) == sorted(ops.category_totals(twice)[0].collect())
+    assert sorted(out.collect()) == sorted(rejected.unionByName(rejected).collect())
+
 
 def test_weighted_counts_count_lines_with_a_price(lines):
     got = {r.key: r.value for r in ops.category_weighted_counts(lines, 1.0).collect()}
