@@ -72,24 +72,6 @@ def category_totals(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return totals.select("key", "value"), rejected_lines(lines)
 
 
-def category_groups(lines: DataFrame) -> DataFrame:
-    """The totals and the rejected lines of :func:`category_totals` from one pass over the lines.
-
-    Returns ``(kind, key, value, rejected)``: per key a row of kind ``total``, and per rejected line a row of kind ``rejected`` with
-    ``path, line_no, line`` in its last column. A rejected line is a group of its own, so both come out of one aggregate.
-    """
-    price, key = S.price_parts(_field("price")), S.key_category_or_brand(_field("category_code"), _field("brand"))
-    rejected = F.when(price.isNull(), F.struct("path", "line_no", "line"))
-    keyed = _parsed(lines).select(
-        rejected.alias("rejected"), F.when(price.isNotNull() & (key != ""), key).alias("key"), price.alias("price")
-    )
-    groups = keyed.groupBy("rejected", "key").agg(S.price_total().alias("value"), F.count(F.lit(1)).cast("int").alias("n"))
-    found = groups.where(F.coalesce("key", "rejected.path").isNotNull())
-    times = F.when(F.col("rejected").isNull(), 1).otherwise(F.col("n"))
-    kind = F.when(F.col("rejected").isNull(), "total").otherwise("rejected")
-    return found.select(kind.alias("kind"), "key", "value", F.explode(F.array_repeat("rejected", times)).alias("rejected"))
-
-
 def category_totals_by_month(lines: DataFrame) -> DataFrame:
     """``(month, key, value)``: the totals kept apart per monthly input folder."""
     keyed = keyed_prices(lines, [S.month_folder(F.col("path")).alias("month")])
