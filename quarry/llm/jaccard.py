@@ -9,9 +9,9 @@ transpose holds the overlap of every pair. Most of that product is never formed:
    share is frequent, so it comes after their own words and brings them together only where it is most of both.
    The order comes from counts over all rows, in counters of a fixed number that shingles share; how well
    they tell shingles apart decides the work, never the result.
-2. Linked rows also differ little in size. Rows are dealt to classes of size such that only rows of the same class or
-   of neighbouring ones can be linked. Rows of two neighbouring classes that share keys, directly or through others, form a cluster,
-   so that no chain of keys brings short and long documents together.
+2. Of the rows that share such a column, most are still far apart. Each row has a sketch of ``SKETCH_BITS`` bits that bounds
+   from above what two rows have in common. Only pairs that the sizes and sketches leave open are joined into clusters. So a cluster
+   holds near copies, however many rows there are, and no chain of shared columns brings unlike documents together.
 3. Within a cluster the product is computed tile by tile: a dense block of rows times another, adding up overlaps over the
    columns, with pairs below the size-derived bound discarded. A large cluster is spread over many tasks, one
    per tile, and a tile returns at most one link per row, not all its pairs.
@@ -22,7 +22,6 @@ Identical sets are one row of the matrix, whatever their number. Sets are identi
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import join_counted, join_hot, read_table, stored
+from quarry.llm.common import discard, join_counted, join_hot, read_table, stored
 from quarry.llm.components import components
 from quarry.llm.wordhash import mix, shingle_hashes, text_bytes, word_hashes
 
@@ -40,6 +39,8 @@ COLUMNS_AT_ONCE = 4096
 CELLS = 1 << 25  # counters of shingles, a byte each: what a task and a broadcast hold
 CELL_SHIFT = np.uint64(64 - 25)
 SLICE = 1 << 14
+SKETCH_BITS = 1024
+MOST_COMPARED = 8192  # sets of one key that are compared by their sketches; more are left to the tiles
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -102,6 +103,79 @@ def rare_shingles(shingles: np.ndarray, levels: np.ndarray, percent: int) -> np.
     return shingles[rarest[: len(shingles) - -(-percent * len(shingles) // 100) + 1]]
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """One bit for each of ``SKETCH_BITS`` groups of shingles: whether the set holds an odd number of them.
+
+    Every differing bit of two sketches takes a shingle that only one of the sets has.
+    """
+    groups = (mix(shingles) % np.uint64(SKETCH_BITS)).astype(np.int64)
+    return np.packbits(np.bincount(groups, minlength=SKETCH_BITS) & 1).tobytes()
+
+
+def open_pairs(
+    keys: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, crowded: np.ndarray, percent: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of rows that join all rows of one key that may be linked; rows are sorted by key and size.
+
+    Each row is compared with the next one, the one after that and so on, until the key ends or the sizes are too far apart. Rows that
+    earlier pairs join already are passed over. A ``crowded`` row is joined with its next one if their sizes allow it.
+    """
+    label, left, right = np.arange(len(keys)), [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    row, step = np.arange(len(keys)), 1
+    while len(row):
+        row = row[row + step < len(keys)]
+        row = row[(keys[row] == keys[row + step]) & (100 * sizes[row] >= percent * sizes[row + step])]
+        a = row[label[row] != label[row + step]]
+        b = a + step
+        apart = np.bitwise_count(sketches[a] ^ sketches[b]).sum(axis=1, dtype=np.int64)
+        near = crowded[a] | ((100 + percent) * apart <= (100 - percent) * (sizes[a] + sizes[b]))
+        a, b = a[near], b[near]
+        if len(a):
+            left.append(a)
+            right.append(b)
+            label[np.maximum(label[a], label[b])] = np.minimum(label[a], label[b])
+            while (label[label] != label).any():
+                label = label[label]
+        row, step = row[~crowded[row]], step + 1
+    return np.concatenate(left), np.concatenate(right)
+
+
+def near_sets(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """``(a, b)`` links that join the sets of each key that may be linked, from ``(key, n_shingles, set_id, sketch)`` in order of
+    key and size. At most ``MOST_COMPARED`` sets of a key and a batch are held at a time."""
+
+    def joined(rows: pa.Table, crowd: int | None) -> tuple[pa.RecordBatch, int | None]:
+        keys, sizes, ids = (rows[c].to_numpy() for c in ("key", "n_shingles", "set_id"))
+        sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), np.uint64).reshape(len(keys), -1)
+        _, group, counts = np.unique(keys, return_inverse=True, return_counts=True)
+        crowded = counts[group] > MOST_COMPARED
+        if crowd is not None:
+            crowded |= keys == crowd
+        a, b = open_pairs(keys, sizes, sketches, crowded, percent)
+        return pa.RecordBatch.from_arrays([pa.array(ids[a]), pa.array(ids[b])], ["a", "b"]), int(keys[-1]) if crowded[-1] else None
+
+    kept, crowd = None, None  # rows of a key that may go on, and that key if it has too many to compare
+    for batch in batches:
+        if not len(batch):
+            continue
+        rows = pa.Table.from_batches([batch])
+        rows = pa.concat_tables([kept, rows]) if kept is not None else rows
+        keys = rows["key"].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if len(keys) - last > MOST_COMPARED or keys[-1] == crowd:
+            found, crowd = joined(rows, crowd)
+            kept = rows.slice(len(keys) - 1)
+            yield found
+        else:
+            kept = rows.slice(last)
+            if last:
+                found, crowd = joined(rows.slice(0, last), crowd)
+                crowd = None
+                yield found
+    if kept is not None:
+        yield joined(kept, crowd)[0]
+
+
 def linked_rows(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of indices that join the linked sets of one tile, one pair per set at most."""
     sizes = np.array([len(s) for s in sets])
@@ -152,36 +226,34 @@ def similar_groups(
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            size, set_id, keys = [], [], []
+            size, set_id, keys, sketches = [], [], [], []
             for s in shingle_sets(batch.column(1), words):
                 size.append(len(s))
                 set_id.append(named(s))
                 keys.append(rare_shingles(s, levels.value, percent).view(np.int64))
+                sketches.append(sketch(s))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(size, pa.int64()), pa.array(set_id, pa.int64()), pa.array(keys, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_id", "keys"],
+                [batch.column(0), pa.array(size, pa.int64()), pa.array(set_id, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(sketches, pa.binary())],
+                ["id", "n_shingles", "set_id", "keys", "sketch"],
             )
 
     rows = stored(
-        texts.mapInArrow(keyed, "id bigint, n_shingles bigint, set_id bigint, keys array<bigint>"), "shingle-keys"
+        texts.mapInArrow(keyed, "id bigint, n_shingles bigint, set_id bigint, keys array<bigint>, sketch binary"), "shingle-keys"
     )
 
-    # keys of at least two different sets, and the sets that hold them
+    # keys of at least two different sets; near copies share many keys, and of all keys with the same holders one is enough
     postings = rows.select("set_id", "n_shingles", F.explode("keys").alias("key"))
-    shared = postings.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).filter("a != b")
-    shared = stored(shared.select("key"), "shared-keys")
-    # sizes of linked sets lie in the same class or in neighbouring ones; slot k holds the classes k - 1 and k
-    width = max(math.log(100 / percent), 1e-9) * (1 + 1e-9)
-    size_class = F.floor(F.log("n_shingles") / width)
-    slots = join_counted(postings, shared, "key", "inner").select("set_id", "key", size_class.alias("class")).distinct()
-    slots = slots.select("*", F.explode(F.array(F.col("class"), F.col("class") + 1)).alias("slot"))
-    slots = stored(slots.select("set_id", "key", "slot", (F.col("class") == F.col("slot")).alias("upper"), F.xxhash64("set_id", "slot").alias("node")), "slots")
-    # two sets of one class are compared in that class's own slot
-    first = slots.groupBy("key", "slot").agg(F.min("node").alias("a"), F.max("node").alias("b"), F.max("upper").alias("upper"))
-    first = stored(first.filter("a != b and upper").select("key", "slot", "a"), "slot-keys")
-    near = join_counted(slots, first, ["key", "slot"], "inner").select("a", F.col("node").alias("b"))
-    clusters = components(near).withColumnRenamed("root", "cluster")
-    clusters = stored(clusters.join(slots.select("node", "set_id").distinct(), "node").select("cluster", "set_id"), "clusters")
+    holder = F.shiftrightunsigned("set_id", 24)  # set ids are hashes, and sums of 40 bits can't overflow
+    shared = postings.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count(F.lit(1)).alias("n"), F.sum(holder).alias("all"))
+    shared = stored(shared.filter("a != b").groupBy("a", "b", "n", "all").agg(F.min("key").alias("key")).select("key"), "shared-keys")
+    # copies of a set are one row, and only sets with such a key need their sketch
+    holders = stored(join_counted(postings, shared, "key", "inner").distinct(), "shared-postings")
+    sketches = rows.filter("set_id is not null").select("set_id", "sketch").dropDuplicates(["set_id"])
+    ordered = holders.join(sketches, "set_id").select("key", "n_shingles", "set_id", "sketch").repartition("key").sortWithinPartitions("key", "n_shingles")
+    near = ordered.mapInArrow(lambda batches: near_sets(batches, percent), "a bigint, b bigint")
+    clusters = stored(components(near).select(F.col("root").alias("cluster"), F.col("node").alias("set_id")), "clusters")
+    discard(shared)
+    discard(holders)
 
     # tiles: a cluster of up to TILE_ROWS sets is one, a larger one has a tile for each pair of its parts;
     # small clusters share a task's batch

@@ -98,3 +98,24 @@ def test_rows_that_repeat_an_id_are_compared_by_their_own_texts(make_docs):
     pairs = [(5, first) for first, _ in families] + [(10 + k, second) for k, (_, second) in enumerate(families)]
     got = similar_groups(make_docs(pairs), words=3, percent=80)
     assert sorted(map(tuple, got.collect()), key=repr) == expected(pairs, 3, 80)
+
+
+@pytest.mark.parametrize("most,batch_rows", [(1000, 1000), (1000, 7), (10, 7), (10, 64)])
+def test_only_near_copies_of_a_key_are_brought_together(monkeypatch, most, batch_rows):
+    monkeypatch.setattr(jaccard, "MOST_COMPARED", most)
+    rng = random.Random(11)
+    texts = [t for _ in range(12) for t in [*made_up_family(rng, 3, 1), *made_up_family(rng, 1, 0)]]
+    sets = list(jaccard.shingle_sets(pa.array(texts), 3))
+    rows = [(key, len(s), i, jaccard.sketch(s)) for key in (-5, 2, 9) for i, s in enumerate(sets) if key == 2 or i % 16 < 4]
+    rows.sort(key=lambda r: r[:2])
+    table = pa.table(dict(zip(("key", "n_shingles", "set_id", "sketch"), map(list, zip(*rows)))))
+    links = [(a, b) for found in jaccard.near_sets(iter(table.to_batches(batch_rows)), 80) for a, b in zip(*found.to_pydict().values())]
+    label = list(range(len(sets)))
+    for a, b in links:
+        label = [label[a] if x == label[b] else x for x in label]
+    for i, j in itertools.combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[i], sets[j]))
+        if 100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common):
+            assert label[i] == label[j]
+        elif most == 1000 and i // 4 != j // 4:
+            assert label[i] != label[j]
