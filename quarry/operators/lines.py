@@ -4,51 +4,61 @@ from __future__ import annotations
 
 import re
 import sys
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.operators.relational import filter_contains
 
 _BREAK = re.compile(rb"\r\n|\r|\n")
+LINES_AT_ONCE = 10_000
+BYTES_AT_ONCE = 1 << 20
 
 # Ship this module's functions to Python workers by value, so executors need no copy of the
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _spans(body: str | None) -> list[tuple[int, str]]:
-    """(byte offset, text) of each line of one file's text."""
-    if not body:
-        return []
-    data = body.encode("utf-8")
-    out = []
+def _spans(data: bytes) -> Iterator[tuple[int, bytes]]:
+    """(byte offset, text) of each line of one file's UTF-8 text."""
     start = 0
     for m in _BREAK.finditer(data):
-        out.append((start, data[start : m.start()].decode("utf-8")))
+        yield start, data[start : m.start()]
         start = m.end()
     if start < len(data):
-        out.append((start, data[start:].decode("utf-8")))
-    return out
+        yield start, data[start:]
 
 
-LINE_SPAN = ArrayType(StructType([StructField("offset", LongType()), StructField("line", StringType())]))
-
-
-@pandas_udf(LINE_SPAN)
-def line_spans(bodies: pd.Series) -> pd.Series:
-    """Lines of each text with the UTF-8 byte offset where they start.
+def line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(path, offset, line)`` from ``(path, body)``, returned every ``LINES_AT_ONCE`` lines or ``BYTES_AT_ONCE`` bytes.
 
     Spark SQL has no running sum over an array, and a window over exploded lines would shuffle
-    every line; this Arrow-batched helper does the per-file scan inside the task instead. Arrow
-    batches are capped by rows and by bytes (``spark.sql.execution.arrow.maxBytesPerBatch``),
-    so a batch of large files stays bounded in memory.
+    every line; this helper does the per-file scan inside the task instead. Beside the files that Spark hands over
+    it holds one file and a few lines, however many files there are.
     """
-    return pd.Series([[{"offset": o, "line": t} for o, t in _spans(b)] for b in bodies])
+    for batch in batches:
+        paths, offsets, lines, size = [], [], [], 0
+        for path, body in zip(batch.column(0), batch.column(1), strict=True):
+            if not body.is_valid:
+                continue
+            name = path.as_py()
+            for offset, line in _spans(body.as_buffer().to_pybytes()):
+                paths.append(name)
+                offsets.append(offset)
+                lines.append(line)
+                size += len(line)
+                if len(lines) >= LINES_AT_ONCE or size >= BYTES_AT_ONCE:
+                    yield _line_batch(paths, offsets, lines)
+                    paths, offsets, lines, size = [], [], [], 0
+        yield _line_batch(paths, offsets, lines)
+
+
+def _line_batch(paths: list, offsets: list[int], lines: list[bytes]) -> pa.RecordBatch:
+    text = pa.array(lines, pa.binary()).cast(pa.string())
+    return pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(offsets, pa.int64()), text], ["path", "offset", "line"])
 
 
 def line_offsets(files: DataFrame, path_col: str = "path", body_col: str = "body") -> DataFrame:
@@ -57,8 +67,7 @@ def line_offsets(files: DataFrame, path_col: str = "path", body_col: str = "body
     Lines end at LF, CR LF or a lone CR; the terminator is not part of the line; a terminator at
     the very end starts no further line; an empty file gives no rows.
     """
-    spans = files.select(F.col(path_col).alias("path"), F.explode(line_spans(F.col(body_col))).alias("s"))
-    return spans.select("path", F.col("s.offset").alias("offset"), F.col("s.line").alias("line"))
+    return files.select(F.col(path_col).alias("path"), F.col(body_col)).mapInArrow(line_batches, "path string, offset bigint, line string")
 
 
 def first_match_per_file(lines: DataFrame, needle: str) -> DataFrame:

@@ -110,3 +110,16 @@ def test_token_occurrences_match_brute_force(spark, sf001, bodies):
     got = sorted((r.book_id, r.token_no, r.word) for r in words.token_occurrences(spark, sf001).collect())
     expected = sorted((b, i + 1, w) for b, t in zip(bodies.book_id, bodies.body) for i, w in enumerate(brute_split(t)))
     assert got == expected
+
+
+def test_lines_of_many_files_are_returned_a_few_at_a_time():
+    import pyarrow as pa
+
+    from quarry.operators import lines
+
+    files = pa.record_batch({"path": ["a", "b", "c"], "body": ["ab\r\nż\n\nlast" * 5000, None, "x" * 100 + "\n"]})
+    found = list(lines.line_batches(iter([files])))
+    assert max(map(len, found)) <= lines.LINES_AT_ONCE and len(found) > 1
+    rows = [tuple(r.values()) for batch in found for r in batch.to_pylist()]
+    assert rows[:4] == [("a", 0, "ab"), ("a", 4, "ż"), ("a", 7, ""), ("a", 8, "lastab")]
+    assert len(rows) == 15_002 and rows[-1] == ("c", 0, "x" * 100)
