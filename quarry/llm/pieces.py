@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from quarry.llm.common import read_table
 from quarry.llm.wordhash import text_bytes
 
-BYTES_AT_ONCE = 1 << 20  # of different words
+BYTES_AT_ONCE = 1 << 18  # of different words
 STRETCH_BYTES = 1 << 22  # of text; bounds the working arrays, not the texts
 CHARACTER_BYTES = np.array([1] * 192 + [2] * 32 + [3] * 16 + [4] * 16)  # by first byte
 
