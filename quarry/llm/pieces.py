@@ -21,12 +21,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from quarry.llm.common import read_table
 from quarry.llm.wordhash import text_bytes
 
-BYTES_AT_ONCE = 1 << 18  # of different words
-STRETCH_BYTES = 1 << 22  # of text; bounds the working arrays, not the texts
+BYTES_AT_ONCE = 1 << 16  # of different words
+STRETCH_BYTES = 1 << 20  # of text; bounds the working arrays, not the texts
 CHARACTER_BYTES = np.array([1] * 192 + [2] * 32 + [3] * 16 + [4] * 16)  # by first byte
 
 
@@ -193,7 +194,7 @@ def stretches(ends: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
 
 
 def encode_texts(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    """The piece ids of each text as a list array, worked out a few megabytes at a time, also within a text."""
+    """The piece ids of each text as a list array, worked out about a megabyte at a time, also within a text."""
     spaced = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
     data, offsets = text_bytes(spaced)
     if not len(data):
@@ -244,6 +245,17 @@ def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     return F.arrow_udf(lambda lists: decode_texts(vocabulary, lists), "string")(ids)
 
 
+def encoded_batches(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id, n_tokens, ids, decoded)`` from ``(id, text)``, returned about every megabyte of text, so that a task holds little at once."""
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(1))
+        for lo, hi in stretches(offsets, STRETCH_BYTES):
+            keys, texts = (column.slice(lo, hi - lo) for column in batch.columns)
+            ids = encode_texts(vocabulary, texts)
+            n_tokens = pc.fill_null(pc.list_value_length(ids), 0)
+            yield pa.RecordBatch.from_arrays([keys, n_tokens, ids, decode_texts(vocabulary, ids)], [batch.schema.names[0], "n_tokens", "ids", "decoded"])
+
+
 def encoded_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, n_tokens, ids, decoded)`` of every row: its piece ids and the text that they decode to.
 
@@ -251,8 +263,9 @@ def encoded_documents(docs: DataFrame, model: str, id_col: str = "doc_id", text_
     those without an id and an empty table need no rule of their own.
     """
     vocabulary = Vocabulary.load(model)
-    ids = docs.select(F.col(id_col), encode(F.col(text_col), vocabulary).alias("ids"))
-    return ids.select(id_col, F.coalesce(F.size("ids"), F.lit(0)).alias("n_tokens"), "ids", decode(F.col("ids"), vocabulary).alias("decoded"))
+    rows = docs.select(id_col, text_col)
+    schema = StructType([rows.schema[0]]).add("n_tokens", IntegerType()).add("ids", ArrayType(IntegerType())).add("decoded", StringType())
+    return rows.mapInArrow(lambda batches: encoded_batches(vocabulary, batches), schema)
 
 
 def document_pieces(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:

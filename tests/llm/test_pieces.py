@@ -69,3 +69,16 @@ def test_long_texts_are_cut_without_a_trace(model, monkeypatch):
     monkeypatch.setattr(pieces, "STRETCH_BYTES", 50)
     assert encode_texts(vocabulary, texts).equals(whole)
     assert pieces.decode_texts(vocabulary, whole).to_pylist() == texts.to_pylist()
+
+
+def test_many_texts_are_returned_a_few_at_a_time(model, monkeypatch):
+    vocabulary = Vocabulary.load(model)
+    texts = [None, *ODD, *(f"text {i} of many" for i in range(200)), None]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(len(texts))), pa.array(texts)], ["id", "text"])
+    monkeypatch.setattr(pieces, "STRETCH_BYTES", 100)
+    parts = list(pieces.encoded_batches(vocabulary, iter([batch])))
+    assert max(len(p) for p in parts) < 20
+    found = pa.Table.from_batches(parts).to_pydict()
+    assert found["id"] == list(range(len(texts))) and found["decoded"] == texts
+    assert found["ids"] == encode_texts(vocabulary, pa.array(texts)).to_pylist()
+    assert found["n_tokens"] == [len(ids or []) for ids in found["ids"]]
