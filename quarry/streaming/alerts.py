@@ -9,6 +9,7 @@ is written. The checkpoint keeps the states, and the file sink's log makes each
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.accounts import INDEX_FIELDS
 from quarry.operators.leaks import leaked_records
+from quarry.session import work_root
 from quarry.streaming.wordcount import MAX_FILE_AGE
 
 LANDED_LINES = "path string, line_no bigint, line string, landed_at timestamp"
@@ -47,16 +49,41 @@ def first_leak(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
         yield pd.DataFrame({"field": [key[0]], "value": [key[1]], "landed": [landed], "database_name": [database]})
 
 
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Within this block, a setting of the session has another value."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def requests_by_value(requests: DataFrame) -> DataFrame:
+    """The requests that can be answered, saved once in the partitions and the order in which a stream joins them.
+
+    So a batch sends none of them between machines or through the driver, however many there are.
+    """
+    spark = requests.sparkSession
+    work_root(spark)  # names the checkpoint folder
+    asked = requests.where(F.col("field").isin(*INDEX_FIELDS) & F.col("value").isNotNull()).select("check_id", "field", "value", "asked_at")
+    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # an adaptive plan does not tell later joins how its rows are partitioned
+    with session_setting(spark, "spark.sql.adaptive.enabled", "false"):
+        return asked.repartition(n_partitions, "field", "value").sortWithinPartitions("field", "value").checkpoint()
+
+
 def exposure_alerts(lines: DataFrame, requests: DataFrame) -> DataFrame:
     """Streaming ``(check_id, exposed_at, database_name)`` from streaming lines and a table of requests.
 
     A request ``(check_id, field, value, asked_at)`` is answered if it names the field ``email`` or ``password`` and has a value, which is
     compared as written.
     """
-    asked = requests.where(F.col("field").isin(*INDEX_FIELDS) & F.col("value").isNotNull()).select("check_id", "field", "value", "asked_at")
+    asked = requests_by_value(requests).hint("merge")
     values = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in INDEX_FIELDS))
     leaks = leaked_records(lines).select(F.inline(values), F.unix_micros("landed_at").alias("landed"), "database_name")
-    leaks = leaks.join(asked.select("field", "value").distinct(), ["field", "value"], "left_semi").mapInPandas(earliest_of_each, LEAK)
+    leaks = leaks.where("value IS NOT NULL").mapInPandas(earliest_of_each, LEAK).join(asked, ["field", "value"], "left_semi")
     first = leaks.groupBy("field", "value").applyInPandasWithState(first_leak, LEAK, "leaked boolean", "append", GroupStateTimeout.NoTimeout)
     alerts = first.join(asked, ["field", "value"]).select("check_id", "asked_at", F.timestamp_micros("landed").alias("exposed_at"), "database_name")
     return alerts.where("asked_at < exposed_at").drop("asked_at")
@@ -65,8 +92,14 @@ def exposure_alerts(lines: DataFrame, requests: DataFrame) -> DataFrame:
 def start_exposure_alerts(
     lines: DataFrame, requests: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = False, trigger_seconds: float = 1.0
 ) -> StreamingQuery:
-    """Append the alerts to the Parquet folder ``out_dir`` as they arise."""
-    writer = exposure_alerts(lines, requests).writeStream.format("parquet").outputMode("append")
-    writer = writer.option("path", out_dir).option("checkpointLocation", checkpoint_dir)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
-    return writer.start()
+    """Append the alerts to the Parquet folder ``out_dir`` as they arise.
+
+    A new stream keeps its states in one partition a core. Each batch runs a task for every partition, which reports on all of them
+    to the driver, so more of them would cost more than the few values of a batch. A restarted stream keeps the partitions it has.
+    """
+    spark = lines.sparkSession
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):
+        writer = exposure_alerts(lines, requests).writeStream.format("parquet").outputMode("append")
+        writer = writer.option("path", out_dir).option("checkpointLocation", checkpoint_dir)
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=f"{trigger_seconds} seconds")
+        return writer.start()

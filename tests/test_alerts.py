@@ -68,3 +68,21 @@ def test_same_alerts_for_any_batches_and_after_a_restart(spark, tmp_path, made_u
         found = run()
     assert found == expected(landings, requests) and len(found) > 9
     assert run() == found
+
+
+def test_batches_move_no_requests(spark, tmp_path, made_up):
+    landings, requests = made_up
+    spark.createDataFrame(landings[0], LANDED_LINES).coalesce(1).write.parquet(f"{tmp_path}/in/0")
+    table = spark.createDataFrame(requests, "check_id bigint, field string, value string, asked_at timestamp")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "50")
+    try:
+        query = start_exposure_alerts(stream_landed_lines(spark, f"{tmp_path}/in"), table, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint", available_now=True)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "50"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    query.awaitTermination()
+    plan = query._jsq.explainInternal(False)
+    # the leaks move once to the states and once from there to the requests
+    assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
+    assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress} == {spark.sparkContext.defaultParallelism}
