@@ -7,12 +7,23 @@ very common word costs one row per task in the exchange, not one per occurrence.
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from quarry.functions.text import tokenizer as get_tokenizer
 from quarry.operators.relational import number_rows
 
+# Ship this module's functions to Python workers by value, so executors need no copy of the
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def explode_tokens(df: DataFrame, text_col: str, tokenizer: str = "split", keep: list[str] | None = None) -> DataFrame:
     """One row per token (``word``) with the ``keep`` columns; text without tokens gives none."""
@@ -64,13 +75,26 @@ def token_occurrences(files: DataFrame, id_col: str = "book_id", text_col: str =
     return tokens.select(id_col, (F.col("pos") + 1).cast("bigint").alias("token_no"), "word")
 
 
+def numbers_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``(id..., word, numbers)`` from ``(id..., line_no, words)``: the lines of each word among those that Spark hands over at once."""
+    for batch in batches:
+        words = batch.column("words")
+        lines = batch.drop_columns(["words"]).take(pc.list_parent_indices(words))
+        table = pa.Table.from_batches([lines]).append_column("word", pc.list_flatten(words))
+        keys = [c for c in table.column_names if c != "line_no"]
+        found = table.group_by(keys, use_threads=False).aggregate([("line_no", "list")])
+        yield from found.select([*keys, "line_no_list"]).rename_columns([*keys, "numbers"]).to_batches()
+
+
 def word_lines(lines: DataFrame, id_cols: list[str]) -> DataFrame:
     """``(word, id..., n_lines, line_nos)``: for each word of a file, the numbers of the lines that hold it, ascending and joined by commas.
 
-    Takes ``(id..., line_no, line)``, so the lines of a large file can come from many tasks.
+    Takes ``(id..., line_no, line)``, so the lines of a large file can come from many tasks. Each task first gathers the lines of a
+    word by Arrow's grouping, as Spark would sort all occurrences to collect them.
     """
-    words = lines.select(*id_cols, "line_no", F.explode(F.array_distinct(get_tokenizer("split")("line"))).alias("word"))
-    found = words.groupBy("word", *id_cols).agg(F.sort_array(F.collect_list("line_no")).alias("numbers"))
+    words = lines.select(*id_cols, "line_no", F.array_distinct(get_tokenizer("split")("line")).alias("words"))
+    gathered = StructType([*(words.schema[c] for c in id_cols), StructField("word", StringType()), StructField("numbers", ArrayType(LongType()))])
+    found = words.mapInArrow(numbers_by_word, gathered).groupBy("word", *id_cols).agg(F.sort_array(F.flatten(F.collect_list("numbers"))).alias("numbers"))
     return found.select("word", *id_cols, F.size("numbers").cast("bigint").alias("n_lines"), F.array_join(F.col("numbers").cast("array<string>"), ",").alias("line_nos"))
 
 

@@ -11,6 +11,7 @@ import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta, timezone
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -241,6 +242,23 @@ def test_word_lines_of_a_file_read_in_splits(spark, tmp_path):
     assert at["line"] == ",".join(str(i + 1) for i in range(500)) and at["3"] == ",".join(str(i + 1) for i in range(3, 500, 7))
 
 
+def test_lines_of_a_word_are_gathered_before_they_move(spark):
+    # made-up lines of two files, one of them without words
+    lines = [(1, n, ["to", "be"] if n % 2 else ["to"]) for n in range(1, 7)] + [(2, 1, []), (2, 2, ["be"])]
+    batch = pa.RecordBatch.from_pylist([dict(zip(("id", "line_no", "words"), line, strict=True)) for line in lines])
+    found = [tuple(r.values()) for b in wordcount.numbers_by_word(iter([batch, batch[:0]])) for r in b.to_pylist()]
+    assert sorted(found) == [(1, "be", [1, 3, 5]), (1, "to", [1, 2, 3, 4, 5, 6]), (2, "be", [2])]
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "4")
+    try:
+        rows = spark.createDataFrame([(i, n, " ".join(w)) for i, n, w in lines], "id bigint, line_no bigint, line string")
+        found = wordcount.word_lines(rows, ["id"]).collect()
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert sorted(map(tuple, found)) == [("be", 1, 3, "1,3,5"), ("be", 2, 1, "2"), ("to", 1, 6, "1,2,3,4,5,6")]
+
+
 def expected_collocations(bodies):
     pairs, a, b = Counter(), Counter(), Counter()
     for body in bodies:
