stream_exposure_alerts: let Spark keep the known leaks

Symptom: the stream took 1,671 CPU seconds per GB of input (0.03 GB), 1,093 of them in Python workers.
Evidence: each leaked value that somebody asked about was a Python call with data frames of its own, in every batch that held it.
Fix: the leaks of a batch become one row per value in large pieces, and Spark's own deduplication remembers which values leaked before. Checkpoints of the old state are refused; such a stream needs a new checkpoint and a new output folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 968 -> 484 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 5147 -> 2329 s, shuffle 4.49 -> 4.54 GB, spill 0.00 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 1 GB of input CPU 798 -> 504 s, shuffle 0.75 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from quarry.functions.accounts import INDEX_FIELDS
 from quarry.operators.leaks import leaked_records
@@ -35,18 +34,29 @@ def stream_landed_lines(spark: SparkSession, in_dir: str, max_files_per_trigger:
 
 
 def earliest_of_each(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The first leak of each value within a batch, so that a value in very many records is few rows."""
+    """The first leak of each value within a batch, so that a value in very many records is few rows.
+
+    Where equal values follow one another, also across batches, each value is one row: the last one is held back until another follows.
+    """
+    held = None
     for batch in batches:
-        yield batch.sort_values(["landed", "database_name"]).drop_duplicates(["field", "value"])
+        if len(batch):
+            last = batch.iloc[-1]
+            found = pd.concat([held, batch]).sort_values(["landed", "database_name"]).drop_duplicates(["field", "value"])
+            is_last = (found["field"] == last["field"]) & (found["value"] == last["value"])
+            held = found[is_last]
+            yield found[~is_last]
+    if held is not None:
+        yield held
 
 
-def first_leak(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The first leak of a value, in the batch that brings it; nothing ever after."""
-    if not state.exists:
-        leaks = (min(zip(batch["landed"], batch["database_name"], strict=True)) for batch in batches if len(batch))
-        landed, database = min(leaks)
-        state.update((True,))
-        yield pd.DataFrame({"field": [key[0]], "value": [key[1]], "landed": [landed], "database_name": [database]})
+def first_leak(leaks: DataFrame) -> DataFrame:
+    """The first leak of each value, in the batch that brings it; nothing ever after.
+
+    In the partitions of ``leaks`` equal values follow one another, as a merge join returns them. So a batch has one row for each
+    value when Spark compares it with the values of earlier batches.
+    """
+    return leaks.mapInPandas(earliest_of_each, LEAK).dropDuplicates(["field", "value"])
 
 
 @contextmanager
@@ -84,8 +94,7 @@ def exposure_alerts(lines: DataFrame, requests: DataFrame) -> DataFrame:
     values = F.array(*(F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in INDEX_FIELDS))
     leaks = leaked_records(lines).select(F.inline(values), F.unix_micros("landed_at").alias("landed"), "database_name")
     leaks = leaks.where("value IS NOT NULL").mapInPandas(earliest_of_each, LEAK).join(asked, ["field", "value"], "left_semi")
-    first = leaks.groupBy("field", "value").applyInPandasWithState(first_leak, LEAK, "leaked boolean", "append", GroupStateTimeout.NoTimeout)
-    alerts = first.join(asked, ["field", "value"]).select("check_id", "asked_at", F.timestamp_micros("landed").alias("exposed_at"), "database_name")
+    alerts = first_leak(leaks).join(asked, ["field", "value"]).select("check_id", "asked_at", F.timestamp_micros("landed").alias("exposed_at"), "database_name")
     return alerts.where("asked_at < exposed_at").drop("asked_at")
 
 
@@ -96,6 +105,8 @@ def start_exposure_alerts(
 
     A new stream keeps its states in one partition a core. Each batch runs a task for every partition, which reports on all of them
     to the driver, so more of them would cost more than the few values of a batch. A restarted stream keeps the partitions it has.
+
+    Spark refuses checkpoints from when Python kept the states. Such a stream starts anew, with a new checkpoint and a new ``out_dir``.
     """
     spark = lines.sparkSession
     with session_setting(spark, "spark.sql.shuffle.partitions", str(spark.sparkContext.defaultParallelism)):

@@ -7,9 +7,10 @@ import random
 import time
 from datetime import datetime, timedelta
 
+import pandas as pd
 import pytest
 
-from quarry.streaming.alerts import LANDED_LINES, start_exposure_alerts, stream_landed_lines
+from quarry.streaming.alerts import LANDED_LINES, earliest_of_each, start_exposure_alerts, stream_landed_lines
 
 START = datetime(2026, 10, 1)
 HEADER = "name,email,phone,password,card_number,address,city,postal_code,country"
@@ -86,3 +87,34 @@ def test_batches_move_no_requests(spark, tmp_path, made_up):
     # the leaks move once to the states and once from there to the requests
     assert plan.count("Exchange hashpartitioning") == 2 and "BroadcastExchange" not in plan
     assert {p["stateOperators"][0]["numShufflePartitions"] for p in query.recentProgress} == {spark.sparkContext.defaultParallelism}
+
+
+def test_a_value_is_one_row_across_batches():
+    # made-up leaks, equal values one after another; a dataset may have no name
+    rows = [("email", "a", 3, "x"), ("email", "a", 2, "y"), ("email", "a", 2, "x"), ("email", "b", 5, None), ("email", "b", 5, None), ("password", "b", 1, "x")]
+    for size in range(1, 7):
+        batches = [pd.DataFrame(rows[k : k + size], columns=["field", "value", "landed", "database_name"]) for k in range(0, 6, size)]
+        found = pd.concat(earliest_of_each(iter([batches[0][:0], *batches])))
+        assert sorted(zip(found["field"], found["value"], found["landed"], strict=True)) == [("email", "a", 2), ("email", "b", 5), ("password", "b", 1)]
+        assert found["database_name"][found["value"] == "a"].tolist() == ["x"]
+    assert list(earliest_of_each(iter([batches[0][:0]]))) == []
+
+
+def test_known_leaks_are_kept_by_spark(spark, tmp_path, made_up):
+    landings, requests = made_up
+    for k, lines in enumerate(landings):
+        spark.createDataFrame(lines, LANDED_LINES).coalesce(1).write.parquet(f"{tmp_path}/in/{k}")
+    table = spark.createDataFrame(requests, "check_id bigint, field string, value string, asked_at timestamp")
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")  # so that the leaks of a value reach Python in several batches
+    try:
+        query = start_exposure_alerts(stream_landed_lines(spark, f"{tmp_path}/in"), table, f"{tmp_path}/alerts", f"{tmp_path}/checkpoint", available_now=True)
+        query.awaitTermination()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/alerts").collect()) == expected(landings, requests)
+    # no Python call for each value, and equal values follow one another where they are made one row
+    assert {p["stateOperators"][0]["operatorName"] for p in query.recentProgress} == {"dedupe"}
+    plan = query._jsq.explainInternal(False)
+    assert plan.count("SortMergeJoin") == 2 and plan.index("SortMergeJoin") < plan.index("MapInPandas") < plan.rindex("SortMergeJoin") < plan.rindex("MapInPandas")
