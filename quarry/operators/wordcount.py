word_line_index: move the lines of each word once

Symptom: the index shuffled 350 MB and read 537 MB back for 0.03 GB of text.
Evidence: rows moved by hash to gather the lines of a word, then by range to lay out the index; to set the ranges, the first shuffle was read and gathered again.
Fix: each task saves what it gathered as a table. Those rows move once, by range of words, and one pass over the sorted rows joins the pieces of large files.
Effect: at 1 GB of input CPU 823 -> 606 s, shuffle 3.97 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.98 GB, longest task 28 -> 23 s, peak JVM execution memory of a task 235 -> 302 MB; at 6 GB of input CPU 4394 -> 2930 s, shuffle 24.14 -> 8.06 GB, spill 12.21 -> 0.00 GB, read 8.51 -> 12.45 GB, longest task 123 -> 91 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 865 -> 578 s, shuffle 3.97 -> 1.34 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 1.98 GB, longest task 35 -> 22 s, peak JVM execution memory of a task 235 -> 302 MB.

@@ -8,12 +8,12 @@ very common word costs one row per task in the exchange, not one per occurrence.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
@@ -86,16 +86,26 @@ def numbers_by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield from found.select([*keys, "line_no_list"]).rename_columns([*keys, "numbers"]).to_batches()
 
 
-def word_lines(lines: DataFrame, id_cols: list[str]) -> DataFrame:
+def joined(numbers: Column) -> Column:
+    """Numbers in ascending order, joined by commas."""
+    return F.array_join(F.sort_array(numbers).cast("array<string>"), ",")
+
+
+def word_lines(lines: DataFrame, id_cols: list[str], save: Callable[[DataFrame], DataFrame] = lambda pieces: pieces) -> DataFrame:
     """``(word, id..., n_lines, line_nos)``: for each word of a file, the numbers of the lines that hold it, ascending and joined by commas.
 
     Takes ``(id..., line_no, line)``, so the lines of a large file can come from many tasks. Each task first gathers the lines of a
-    word by Arrow's grouping, as Spark would sort all occurrences to collect them.
+    word by Arrow's grouping, as Spark would sort all occurrences to collect them. These pieces move once, to the partition of their
+    range of words, where they stay sorted. Spark reads them twice, first to set the ranges; ``save`` can write them, so that the lines
+    are not split into words again.
     """
     words = lines.select(*id_cols, "line_no", F.array_distinct(get_tokenizer("split")("line")).alias("words"))
     gathered = StructType([*(words.schema[c] for c in id_cols), StructField("word", StringType()), StructField("numbers", ArrayType(LongType()))])
-    found = words.mapInArrow(numbers_by_word, gathered).groupBy("word", *id_cols).agg(F.sort_array(F.flatten(F.collect_list("numbers"))).alias("numbers"))
-    return found.select("word", *id_cols, F.size("numbers").cast("bigint").alias("n_lines"), F.array_join(F.col("numbers").cast("array<string>"), ",").alias("line_nos"))
+    pieces = words.mapInArrow(numbers_by_word, gathered).select("word", *id_cols, F.size("numbers").alias("n"), joined(F.col("numbers")).alias("part"))
+    pieces = save(pieces).repartitionByRange("word", *id_cols).sortWithinPartitions("word", *id_cols)
+    found = pieces.groupBy("word", *id_cols).agg(F.sum("n").alias("n_lines"), F.collect_list("part").alias("parts"))
+    merged = joined(F.split(F.array_join("parts", ","), ",").cast("array<bigint>"))
+    return found.select("word", *id_cols, "n_lines", F.when(F.size("parts") == 1, F.col("parts")[0]).otherwise(merged).alias("line_nos"))
 
 
 def word_pairs(files: DataFrame, text_col: str = "body") -> DataFrame:

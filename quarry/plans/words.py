@@ -15,7 +15,7 @@ from quarry.operators import lines as line_ops
 from quarry.operators import wordcount as wc
 from quarry.operators.relational import spread
 from quarry.plans.common import read_table, written
-from quarry.session import new_output_dir
+from quarry.session import new_output_dir, session_setting
 from quarry.sinks.keyed import sink_upsert, sink_wide_column
 from quarry.sinks.tables import CSV_READ_OPTIONS, sink_compacted
 from quarry.sinks.text import read_text_tsv, read_text_tuple, sink_text_tsv, sink_text_tuple
@@ -106,10 +106,12 @@ def file_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_word_line_index(spark: SparkSession, lines: DataFrame, id_cols: list[str], out_dir: str) -> DataFrame:
     """Write the lines of each word, sorted by word, so that a lookup reads only the files and row groups that can hold it.
 
-    ``lines`` come from whole files (:func:`lines_of_files`) or, for files of any size, from ``scan_numbered_lines``.
+    ``lines`` come from whole files (:func:`lines_of_files`) or, for files of any size, from ``scan_numbered_lines``. Each partition of
+    ``word_lines`` is a range of words already, and as its rows are sorted, one pass over them gathers the lines of each word.
     """
-    found = wc.word_lines(lines, id_cols).repartitionByRange("word", *id_cols).sortWithinPartitions("word", *id_cols)
-    found.write.mode("errorifexists").parquet(out_dir)
+    found = wc.word_lines(lines, id_cols, lambda pieces: written(spark, pieces, "word_pieces")).sortWithinPartitions("word", *id_cols)
+    with session_setting(spark, "spark.sql.execution.replaceHashWithSortAgg", "true"):
+        found.write.mode("errorifexists").parquet(out_dir)
     return spark.read.parquet(out_dir)
 
 

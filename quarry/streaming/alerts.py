@@ -9,7 +9,6 @@ is written. The checkpoint keeps the states, and the file sink's log makes each
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.accounts import INDEX_FIELDS
 from quarry.operators.leaks import leaked_records
-from quarry.session import work_root
+from quarry.session import session_setting, work_root
 from quarry.streaming.wordcount import MAX_FILE_AGE
 
 LANDED_LINES = "path string, line_no bigint, line string, landed_at timestamp"
@@ -59,17 +58,6 @@ def first_leak(leaks: DataFrame) -> DataFrame:
     return leaks.mapInPandas(earliest_of_each, LEAK).dropDuplicates(["field", "value"])
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Within this block, a setting of the session has another value."""
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
-
-
 def requests_by_value(requests: DataFrame) -> DataFrame:
     """The requests that can be answered, saved once in the partitions and the order in which a stream joins them.
 

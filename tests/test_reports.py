@@ -259,6 +259,32 @@ def test_lines_of_a_word_are_gathered_before_they_move(spark):
     assert sorted(map(tuple, found)) == [("be", 1, 3, "1,3,5"), ("be", 2, 1, "2"), ("to", 1, 6, "1,2,3,4,5,6")]
 
 
+def test_lines_of_a_word_move_once_into_ranges_of_words(spark):
+    # made-up lines; an id may be missing or come twice, and a line may be empty or missing
+    lines = [(i, n, f"w{n % 50} to w{n % 7}") for i in (1, 1, None) for n in range(1, 200)] + [(2, 1, ""), (2, 2, None)]
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "5"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        table_of_lines = spark.createDataFrame(lines, "id bigint, line_no bigint, line string")
+        plan = wordcount.word_lines(table_of_lines, ["id"])._jdf.queryExecution().executedPlan().toString()
+        index = words.run_word_line_index(spark, table_of_lines, ["id"], new_output_dir(spark, "word-lines"))
+        files = sorted(tuple(r) for r in index.groupBy(F.input_file_name()).agg(F.min("word").alias("low"), F.max("word").alias("high")).select("low", "high").collect())
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert plan.count("Exchange") == plan.count("Exchange rangepartitioning(word") == 1
+    assert len(files) > 2 and all(high <= low for (_, high), (low, _) in itertools.pairwise(files))
+
+    expected = defaultdict(list)
+    for i, n, line in lines:
+        for word in {*(line or "").split()}:
+            expected[word, i].append(n)
+    rows = {(r.word, r.id): (r.n_lines, r.line_nos) for r in index.collect()}
+    assert rows == {key: (len(at), ",".join(map(str, sorted(at)))) for key, at in expected.items()} and index.count() == len(rows)
+
+
 def expected_collocations(bodies):
     pairs, a, b = Counter(), Counter(), Counter()
     for body in bodies:
